@@ -1,0 +1,76 @@
+"""Committed table versions: write-once folders made visible by a commit record.
+
+A table root holds ``data/<version>/`` folders and ``_commits/<version>.json``
+records.  A version becomes visible only when its record exists, and the
+newest record wins, so a stopped write never shows, a rewrite replaces what
+readers see, and no earlier file has to be deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabprep.session import exists, list_names, new_version, read_text, write_text
+
+
+def publish(
+    df: DataFrame,
+    root: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    partition_by: Iterable[str] = (),
+    meta: dict | None = None,
+) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it."""
+    version = new_version()
+    path = f"{root}/data/{version}"
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
+    parts = list(partition_by)
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.save(path)
+    record = {"version": version, "path": path, "format": fmt, "options": options or {},
+              "schema": df.schema.json(), "meta": meta or {}}
+    write_text(df.sparkSession, f"{root}/_commits/{version}.json", json.dumps(record))
+    return path
+
+
+def latest_commit(spark: SparkSession, root: str, meta: dict | None = None) -> dict | None:
+    """The newest commit record of the table, optionally one whose meta matches."""
+    for name in reversed(list_names(spark, f"{root}/_commits")):
+        if not name.endswith(".json"):
+            continue
+        record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
+        if meta is None or all(record.get("meta", {}).get(k) == v for k, v in meta.items()):
+            if exists(spark, record["path"]):
+                return record
+    return None
+
+
+def read_committed(spark: SparkSession, root: str, meta: dict | None = None) -> DataFrame | None:
+    """The current version of the table, or None when nothing was committed."""
+    from pyspark.sql.types import StructType
+
+    record = latest_commit(spark, root, meta)
+    if record is None:
+        return None
+    schema = StructType.fromJson(json.loads(record["schema"]))
+    reader = spark.read.format(record["format"]).options(**record.get("options", {}))
+    df = reader.schema(schema).load(record["path"])
+    return df.select(*schema.fieldNames())
+
+
+def stage_snapshot(df: DataFrame, root: str, fmt: str = "parquet", meta: dict | None = None) -> DataFrame:
+    """Save a stage to ``root`` and carry on with exactly the saved rows.
+
+    The returned DataFrame reads the committed snapshot back, so later stages
+    and the snapshot can never disagree, even if the stage would compute
+    differently on a second evaluation.
+    """
+    publish(df, root, fmt=fmt, meta=meta)
+    out = read_committed(df.sparkSession, root, meta)
+    assert out is not None
+    return out
