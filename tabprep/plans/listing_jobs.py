@@ -281,3 +281,15 @@ SAVED_VOCABULARY_CODES_SQL = (
     "WHERE change = 'edit') SELECT e.id, e.revised_at, e.condition, coalesce(v.code, (SELECT CAST(count(*) AS DOUBLE) "
     "FROM vocab WHERE column_name = 'condition')) AS condition_code FROM edits e "
     "LEFT JOIN vocab v ON v.column_name = 'condition' AND v.value = e.condition")
+
+_FLAG_INTS = ", ".join(f"CAST({q(t.flag)} AS INTEGER) AS {q(t.flag)}" for t in DEFAULT_TERMS)
+_DOUBLES = ", ".join(f"{strict_double(q(c))} AS {q(c)}" for c in
+                     [*NUMERIC_RAW, "publication_Year", "publication_Month", "publication_Day"])
+
+ENCODED_LISTINGS_SQL = (
+    f"WITH featured AS ({featured_select()}), counts AS ({_COUNTS}), vocab AS ({_VOCAB}) SELECT {_DOUBLES}, "
+    "publication_Weekday, Is_Weekend, CAST(Days_since_posted AS DOUBLE) AS Days_since_posted, "
+    f"{_FLAG_INTS}, "
+    + ", ".join(f"(SELECT code FROM vocab v WHERE v.column_name = '{c}' AND v.value = f.{q(c)}) AS {q(c)}"
+                for c in CATEGORICAL)
+    + " FROM featured f")

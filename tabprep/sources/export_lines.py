@@ -90,9 +90,19 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = RAW_COLUMNS, id_colum
     columns = list(columns)
     lines = distinct_lines(lines)
     positions = column_positions(header_names(lines), columns)
+    joined = _with_headers(data_lines(lines), positions)
+    return cells_of(joined, columns, id_column)
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines after the header, with their raw fields."""
     data = lines.filter((F.col("line_no") > 0) & (F.col("line") != ""))
-    data = data.select("batch_id", "line_no", split_fields(F.col("line")).alias("__f"))
-    joined = _with_headers(data, positions)
+    return data.select("batch_id", "line_no", split_fields(F.col("line")).alias("__f"))
+
+
+def cells_of(joined: DataFrame, columns: Iterable[str] = RAW_COLUMNS, id_column: str = "id") -> DataFrame:
+    """Typed cells of data lines joined with their batch's column positions."""
+    columns = list(columns)
     # Pick each column's raw field first, then unquote in a second projection:
     # every unquote reads its field several times, and keeping the pick as its
     # own step keeps the generated code per column small.

@@ -74,3 +74,26 @@ def stage_snapshot(df: DataFrame, root: str, fmt: str = "parquet", meta: dict |
     out = read_committed(df.sparkSession, root, meta)
     assert out is not None
     return out
+
+
+def all_commits(spark: SparkSession, root: str) -> list[dict]:
+    """Every commit record of an append-only table, oldest first."""
+    out = []
+    for name in list_names(spark, f"{root}/_commits"):
+        if name.endswith(".json"):
+            record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
+            if exists(spark, record["path"]):
+                out.append(record)
+    return out
+
+
+def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """Union of every committed version of an append-only table."""
+    from pyspark.sql.types import StructType
+
+    records = all_commits(spark, root)
+    if not records:
+        return None
+    schema = schema or StructType.fromJson(json.loads(records[0]["schema"]))
+    paths = [r["path"] for r in records]
+    return spark.read.schema(schema).format(records[0]["format"]).load(paths).select(*schema.fieldNames())
