@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.config import DEFAULT_TERMS
-from tabprep.functions.columns import qcol
+from tabprep.functions.columns import as_text, qcol, unpivot_pairs
 from tabprep.operators.encoding import category_counts, rank_codes
 from tabprep.plans.listing_jobs import config_for, featured, kept, listings, prepared
 from tabprep.plans.sqlgen import CATEGORICAL, PREPARED, complete_pred, featured_select, prepared_select, q
@@ -102,16 +102,19 @@ def top_brands_per_city(spark: SparkSession, tables_dir: str, k: int = TOP_BRAND
 
 
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct counts of every prepared column and exact NULL counts."""
+    """HyperLogLog++ distinct counts of every prepared column and exact NULL counts.
+
+    Cells are unpivoted to (column_name, value as text) and one sketch runs per
+    column group: a single aggregate buffer per group keeps the generated code
+    small, and per-task partial sketches merge after a 16-key shuffle.
+    """
     df = prepared(spark, tables_dir)
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs += [F.approx_count_distinct(qcol(c), DISTINCT_RSD).alias(f"d__{i}"),
-                 F.count_if(qcol(c).isNull()).alias(f"z__{i}")]
-    one = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"d__{i}").cast("double").alias("approx_distinct"),
-                        F.col(f"z__{i}").alias("exact_nulls")) for i, c in enumerate(df.columns)]
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    names = list(df.columns)
+    pairs = df.select(F.explode(unpivot_pairs(df, names, lambda n: as_text(df, n))).alias("p")).select("p.*")
+    out = pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", DISTINCT_RSD).cast("double").alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).alias("exact_nulls"))
+    return out
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_analytics_on_odd_rows(spark, odd_tables, odd_duck, job, sql):
 
 def test_approx_distinct_within_five_percent(spark, tables, duck):
     got = {r["column_name"]: r for r in A.approx_distinct_per_column(spark, tables).collect()}
-    assert list(got) == PREPARED
+    assert sorted(got) == sorted(PREPARED)
     for c in PREPARED:
         exact, nulls = duck.execute(
             f"SELECT count(DISTINCT {q(c)}), count(*) FILTER (WHERE {q(c)} IS NULL) FROM ({prepared_select()})"
