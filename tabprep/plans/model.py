@@ -57,7 +57,7 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     held = (F.col("id") % HOLDOUT_MODULUS) == 0
     train = materialize(labelled.filter(~held))
     model = fit_price_model(train, features)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     scored = model.transform(labelled.filter(held)).select(
         "id", "price", F.exp(F.col("prediction")).alias("predicted_price"))
     publish(scored, f"{root}/predictions")

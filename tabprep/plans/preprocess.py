@@ -23,7 +23,8 @@ from tabprep.functions.numeric import is_missing
 from tabprep.operators.encoding import fit_vocabulary
 from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
-from tabprep.plans.listing_jobs import config_for, featured, listings
+from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured, listings
+from tabprep.plans.sqlgen import featured_select, prepared_select, q
 from tabprep.session import work_dir
 from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv
 from tabprep.sources.snapshots import (
@@ -168,3 +169,33 @@ def quarantine_split(df: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
     for c in data:
         bad = bad | is_missing(qcol(c), c in floats)
     return df.filter(~bad), df.filter(bad)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FEATURED_SNAPSHOT_SQL = featured_select()
+
+PARTITIONED_EXPORT_SQL = featured_select()
+
+CSV_ROUND_TRIP_SQL = prepared_select()
+
+_ENCODED_TYPES = (
+    [("door_count", "double"), ("fiscal_power", "double"), ("mileage", "double"), ("price", "double"),
+     ("year", "double"), ("publication_Year", "double"), ("publication_Month", "double"),
+     ("publication_Day", "double"), ("publication_Weekday", "int"), ("Is_Weekend", "int"),
+     ("Days_since_posted", "double")]
+    + [(t, "int") for t in ("Alloy_wheels", "Airbags", "Air_conditioning", "Navigation_system", "Sunroof",
+                            "Leather_seats", "Parking_sensors", "Rear_camera", "Electric_windows", "ABS", "ESP",
+                            "Cruise_control", "Speed_limiter", "CD_MP3_Bluetooth", "On_board_computer",
+                            "Central_locking")]
+    + [(c, "double") for c in ("brand", "condition", "fuel_type", "model", "origin", "first_owner", "sector",
+                               "seller_city", "transmission")])
+
+ENCODED_NULL_REPORT_SQL = f"WITH e AS ({ENCODED_LISTINGS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {q(c)} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE isnan({q(c)}))" if t == "double" else "CAST(0 AS BIGINT)") + " AS n_nan FROM e"
+    for c, t in _ENCODED_TYPES)
+
+INCREMENTAL_LOAD_SQL = (
+    f"SELECT * FROM ({featured_select(carry=('batch_id',))}) WHERE batch_id IN (SELECT batch_id FROM "
+    "scrape_batches WHERE format = 'rows' AND status = 'complete')")

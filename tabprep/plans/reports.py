@@ -252,7 +252,8 @@ BATCH_QUALITY_SQL = (
     f"WITH p AS ({prepared_select(('batch_id', 'scraped_at'))}), r AS (SELECT batch_id, "
     + " OR ".join(f"coalesce(contains(lower({q(c)}), lower('\\\"nan\\\"')), false)" for c in STRING_RAW)
     + f" AS sentinel, publication_date IS NOT NULL AND ({parsed()}) IS NULL AS bad_date, "
-    f"coalesce(({parsed()}) < scraped_at - INTERVAL {LATE_DAYS * 24} HOUR, false) AS late FROM car_listings) "
+    f"coalesce(({parsed()}) < timezone('UTC', scraped_at) - INTERVAL {LATE_DAYS * 24} HOUR, false) AS late "
+    "FROM car_listings) "
     f"SELECT a.batch_id, a.n_rows, b.n_kept, a.n_sentinel, a.n_bad_date, a.n_late FROM (SELECT batch_id, "
     "count(*) AS n_rows, count(*) FILTER (WHERE sentinel) AS n_sentinel, count(*) FILTER (WHERE bad_date) AS "
     "n_bad_date, count(*) FILTER (WHERE late) AS n_late FROM r GROUP BY batch_id) a JOIN (SELECT batch_id, "
