@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabprep.config import RAW_COLUMNS
 from tabprep.functions.numeric import to_double
-from tabprep.plans import stages
 from tabprep.plans.listing_jobs import config_for
 from tabprep.sources import export_lines
 from tabprep.tables import read_table
@@ -62,17 +61,23 @@ def typed_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("batch_id", *cols)
 
 
-def preprocess_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def preprocess_csv_exports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """The whole preprocessing job on the rows of the CSV exports.
 
-    Export cells arrive as text; integers and prices are converted with the
-    strict rules (malformed text is NULL) before the usual stages run, so a
-    malformed number drops its row like a missing one.
+    Export rows of the batches logged as CSV deliveries are parsed, converted
+    to the raw listing types with the strict rules (malformed numbers become
+    NULL and so drop their row like a missing value) and written once as a
+    raw snapshot; the standard job then runs on that snapshot with its own
+    featured, vocabulary, encoded and final outputs.
     """
+    from tabprep.plans.preprocess import run_pipeline
+    from tabprep.session import work_dir
+    from tabprep.sources.snapshots import stage_snapshot
+
     cfg = config_for(spark, tables_dir)
-    raw = typed_export_rows(spark, tables_dir).drop("batch_id")
-    featured = stages.feature_stage(stages.prepare_stage(raw, cfg), cfg)
-    return stages.encode_stage(featured, cfg)
+    root = output_root or work_dir(spark, "preprocess_csv_exports")
+    raw = stage_snapshot(typed_export_rows(spark, tables_dir).drop("batch_id"), f"{root}/raw")
+    return run_pipeline(spark, raw, cfg, root)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -59,8 +59,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_names(lines: DataFrame) -> DataFrame:
-    """Per batch: the header's field values, byte order mark removed."""
-    head = lines.filter(F.col("line_no") == 0)
+    """Per batch: the header's field values, byte order mark removed.
+
+    Only line 0 is read (the filter reaches the Parquet scan), and its copies
+    are removed, so headers never wait for a pass over the whole table.
+    """
+    head = lines.filter(F.col("line_no") == 0).select("batch_id", "line").distinct()
     names = F.transform(split_fields(F.col("line")), lambda f: unquote(f))
     names = F.transform(names, lambda n, i: F.when(i == 0, F.regexp_replace(n, "^" + BOM, "")).otherwise(n))
     return head.select("batch_id", names.alias("names"))
@@ -88,9 +92,8 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = RAW_COLUMNS, id_colum
     beyond the header are ignored; fields missing from short lines are NULL.
     """
     columns = list(columns)
-    lines = distinct_lines(lines)
     positions = column_positions(header_names(lines), columns)
-    joined = _with_headers(data_lines(lines), positions)
+    joined = _with_headers(data_lines(distinct_lines(lines)), positions)
     return cells_of(joined, columns, id_column)
 
 
@@ -124,10 +127,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     of the same batch; the first occurrence of each text is found with a
     partially aggregated ``min`` and joined back.
     """
-    lines = distinct_lines(lines)
     n_fields = F.size(split_fields(F.col("line"))).cast("int")
+    headers = lines.filter(F.col("line_no") == 0).select("batch_id", "line").distinct().select(
+        "batch_id", n_fields.alias("header_fields"))
+    lines = distinct_lines(lines)
     counted = lines.select("batch_id", "line_no", "line", n_fields.alias("n_fields"))
-    headers = counted.filter(F.col("line_no") == 0).select("batch_id", F.col("n_fields").alias("header_fields"))
     first = lines.filter(F.col("line_no") > 0).groupBy("batch_id", "line").agg(F.min("line_no").alias("first_no"))
     out = _with_headers(counted, headers).join(first, ["batch_id", "line"], "left")
     status = (F.when(F.col("line_no") == 0, "header").when(F.col("line") == "", "blank")
