@@ -112,13 +112,13 @@ def partitioned_feature_export(spark: SparkSession, tables_dir: str, output_root
 def csv_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the prepared listings as a CSV folder (twice, replacing) and read them back."""
     from tabprep.plans.listing_jobs import prepared
-    from tabprep.sources.csv_files import read_csv
+    from tabprep.sources.csv_files import read_written_csv
 
     df = prepared(spark, tables_dir)
     path = folder or work_dir(spark, "csv_sink")
     write_csv(df, path, mode="overwrite")
     write_csv(df, path, mode="overwrite")
-    return read_csv(spark, path, schema=df.schema)
+    return read_written_csv(spark, path, df.schema)
 
 
 def incremental_feature_load(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
-"""CSV files in and out, in one dialect that survives a round trip.
+"""CSV files in and out.
 
-Values are quoted with double quotes and quotes inside are doubled; backslashes
+``read_csv`` reads foreign files in Spark's default dialect.  ``write_csv`` and
+``read_written_csv`` use a dialect that survives a round trip: values are quoted with double quotes and quotes inside are doubled; backslashes
 are ordinary characters.  NULL is an empty unquoted field and the empty string
 a quoted empty field, so the two stay distinct.  Leading and trailing blanks
 are kept.  NaN and infinities use Spark's default texts.
@@ -28,21 +29,25 @@ READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
-    """Read CSV with a header; with ``schema`` no inference pass is made.
+    """Read CSV files with a header in Spark's default dialect.
 
-    Without a schema, types are inferred with an extra pass over the data, as
-    ``inferSchema`` does.  Extra reader options override the defaults.
+    Without ``schema`` the types are inferred with an extra pass over the data
+    (``inferSchema``); pass a schema to read in one pass.  Empty and quoted
+    empty cells read as NULL, short rows are padded with NULL and extra fields
+    are dropped.  Extra reader options override the defaults.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, **options})
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
+    reader = spark.read.option("header", "true").options(**options)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a folder written by ``write_csv`` back to exactly the rows written."""
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
-    """Write a folder of CSV part files with a header.
+    """Write a folder of CSV part files with a header, in the round-trip dialect.
 
     ``mode='overwrite'`` replaces the folder's content; the default refuses to
     touch an existing folder.

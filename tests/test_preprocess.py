@@ -47,14 +47,14 @@ def test_csv_sink_round_trip(spark, odd_tables, tmp_path):
 
 
 def test_csv_keeps_null_empty_blank_and_quotes(spark, tmp_path):
-    from tabprep.sources.csv_files import read_csv, write_csv
+    from tabprep.sources.csv_files import read_written_csv, write_csv
 
     # Made-up cells covering NULL, empty, blanks, quotes, backslashes and NaN.
     rows = [(None, 1.0), ("", float("nan")), ("  a ", 2.0), ('x "q", \\"NaN\\"', None), ("é😀" * 3000, 3.0)]
     df = spark.createDataFrame(rows, "s string, d double")
     path = str(tmp_path / "c")
     write_csv(df, path)
-    assert normalized_rows(read_csv(spark, path, df.schema).collect()) == normalized_rows(rows)
+    assert normalized_rows(read_written_csv(spark, path, df.schema).collect()) == normalized_rows(rows)
 
 
 def test_incremental_load_once_per_batch(spark, tables, tmp_path, duck):
