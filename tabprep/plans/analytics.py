@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tabprep.config import DEFAULT_TERMS
 from tabprep.functions.columns import as_text, qcol, unpivot_pairs
-from tabprep.operators.encoding import category_counts, rank_codes
+from tabprep.operators.encoding import category_counts
 from tabprep.plans.listing_jobs import config_for, featured, kept, listings, prepared
-from tabprep.plans.sqlgen import CATEGORICAL, PREPARED, complete_pred, featured_select, prepared_select, q
+from tabprep.plans.sqlgen import CATEGORICAL, complete_pred, featured_select, prepared_select, q
 
 # Relative standard deviation of the HyperLogLog++ distinct counts (1%).
 DISTINCT_RSD = 0.01
@@ -147,7 +147,11 @@ def approx_median_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def vocabulary_drift(spark: SparkSession, tables_dir: str, split: str = DRIFT_SPLIT) -> DataFrame:
-    """Category frequencies and codes before and from ``split`` (UTC), side by side."""
+    """Category frequencies and codes before and from ``split`` (UTC), side by side.
+
+    One pass: values are counted per (period, column, value), ranked within
+    (period, column), then the two periods are laid side by side.
+    """
     from tabprep.config import RAW_COLUMNS
     from tabprep.plans import stages
 
@@ -155,12 +159,18 @@ def vocabulary_drift(spark: SparkSession, tables_dir: str, split: str = DRIFT_SP
     raw = listings(spark, tables_dir).select("scraped_at", *RAW_COLUMNS)
     p = stages.keep_complete(stages.prepare_stage(raw, cfg, carry=["scraped_at"]), carry=["scraped_at"])
     late = F.to_utc_timestamp(F.col("scraped_at"), F.current_timezone()) >= F.lit(split).cast("timestamp")
-    cats = list(cfg.categorical_columns)
-    periods = {}
-    for name, cond in (("early", ~late), ("late", late)):
-        periods[name] = rank_codes(category_counts(p.filter(cond), cats)).select(
-            "column_name", "value", F.col("n_rows").alias(f"{name}_rows"), F.col("code").alias(f"{name}_code"))
-    out = periods["early"].join(periods["late"], ["column_name", "value"], "full_outer")
+    cats = [c for c in cfg.categorical_columns if c in p.columns]
+    pairs = p.select(late.alias("late"), F.explode(unpivot_pairs(p, cats, lambda n: as_text(p, n))).alias("x"))
+    counts = pairs.groupBy("late", F.col("x.column_name").alias("column_name"), F.col("x.value").alias("value")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("late", "column_name").orderBy(F.desc("n_rows"), F.asc("value"))
+    ranked = counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    out = ranked.groupBy("column_name", "value").agg(
+        F.max(F.when(~F.col("late"), F.col("n_rows"))).alias("early_rows"),
+        F.max(F.when(F.col("late"), F.col("n_rows"))).alias("late_rows"),
+        F.max(F.when(~F.col("late"), F.col("code"))).alias("early_code"),
+        F.max(F.when(F.col("late"), F.col("code"))).alias("late_code"),
+    )
     return out.select(
         "column_name", "value",
         F.coalesce("early_rows", F.lit(0)).cast("bigint").alias("early_rows"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import RAW_COLUMNS
-from tabprep.functions.columns import qcol
 from tabprep.operators import listing_state
 from tabprep.operators.components import connected_components
+from tabprep.operators.sequences import consecutive_pairs
 from tabprep.session import work_dir
 from tabprep.sources.snapshots import publish, read_committed
 from tabprep.tables import read_table
@@ -56,18 +56,16 @@ def rescrape_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw column: consecutive scrape pairs of one listing and how many changed.
 
     Ids whose differing rows share a scrape time have no defined order and are
-    left out.  NULL equals NULL and NaN equals NaN.
+    left out.  NULL equals NULL and NaN equals NaN.  Consecutive pairs come
+    from ``consecutive_pairs``, which never gathers one listing in one task.
     """
     rows = _listings(spark, tables_dir).distinct()
     ambiguous = rows.groupBy("id", "scraped_at").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("id")
     rows = rows.join(ambiguous.distinct(), "id", "left_anti")
     compared = [c for c in rows.columns if c not in ("id", "batch_id", "scraped_at")]
-    w = Window.partitionBy("id").orderBy("scraped_at")
-    prev = rows.select(
-        F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"),
-        *[(~F.lag(qcol(c)).over(w).eqNullSafe(qcol(c))).alias(f"ch__{i}") for i, c in enumerate(compared)])
-    pairs = prev.filter("has_prev")
-    one = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), *[F.count_if(f"ch__{i}").alias(f"n__{i}") for i in range(len(compared))])
+    pairs = consecutive_pairs(rows, "id", "scraped_at")
+    one = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), *[
+        F.count_if(~F.col("prev")[c].eqNullSafe(F.col("cur")[c])).alias(f"n__{i}") for i, c in enumerate(compared)])
     structs = [F.struct(F.lit(c).alias("column_name"), F.col("n_pairs"), F.col(f"n__{i}").alias("n_changed"))
                for i, c in enumerate(compared)]
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")

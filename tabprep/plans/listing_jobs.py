@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import DEFAULT_TERMS, RAW_COLUMNS, PipelineConfig, resolve_as_of
-from tabprep.functions.columns import qcol
 from tabprep.operators import casting, cleaning, encoding, features, naming
 from tabprep.plans import stages
 from tabprep.plans.sqlgen import (

@@ -23,7 +23,7 @@ from tabprep.functions.numeric import is_missing
 from tabprep.operators.encoding import fit_vocabulary
 from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
-from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured, listings
+from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
 from tabprep.session import work_dir
 from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv

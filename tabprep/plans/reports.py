@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import DATE_FEATURES, DEFAULT_TERMS, RAW_COLUMNS
-from tabprep.functions.columns import as_text, qcol, string_columns, unpivot_pairs
+from tabprep.functions.columns import as_text, qcol, string_columns
 from tabprep.functions.dates import as_utc_instant, parse_date_text
 from tabprep.functions.numeric import to_double
 from tabprep.functions.sentinel import is_sentinel
@@ -133,48 +133,59 @@ def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str, output_root
 
 
 def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivered batch: rows, kept rows, rows with sentinels, bad and late dates."""
+    """Per delivered batch: rows, kept rows, rows with sentinels, bad and late dates.
+
+    One projection flags every row and one aggregation counts the flags, so
+    the listings are read once.  A cell is missing after cleaning when it is
+    NULL, holds the sentinel (strings) or is NaN (floating columns).
+    """
     cfg = config_for(spark, tables_dir)
     df = listings(spark, tables_dir)
-    raw = df.select("batch_id", "scraped_at", *RAW_COLUMNS)
-    p = stages.prepare_stage(raw, cfg, carry=["batch_id", "scraped_at"])
-    strings = [c for c in string_columns(df) if c in RAW_COLUMNS]
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    prepared_cols = [c for c in RAW_COLUMNS if c not in set(cfg.drop_columns)]
+    strings = [c for c in RAW_COLUMNS if types[c] == "string"]
+    sentinel = {c: F.coalesce(is_sentinel(qcol(c), cfg.sentinel), F.lit(False)) for c in strings}
     any_sentinel = F.lit(False)
     for c in strings:
-        any_sentinel = any_sentinel | F.coalesce(is_sentinel(qcol(c)), F.lit(False))
+        any_sentinel = any_sentinel | sentinel[c]
+    complete = F.lit(True)
+    for c in prepared_cols:
+        missing = qcol(c).isNull()
+        if c in sentinel:
+            missing = missing | sentinel[c]
+        if types[c] in ("double", "float"):
+            missing = missing | F.isnan(qcol(c))
+        complete = complete & ~missing
     text = qcol(cfg.date_column)
     published = as_utc_instant(parse_date_text(text, cfg.date_format))
     late = published < (F.col("scraped_at") - F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS"))
-    flagged = raw.select(
-        "batch_id",
-        any_sentinel.alias("sentinel"),
-        (text.isNotNull() & published.isNull()).alias("bad_date"),
-        F.coalesce(late, F.lit(False)).alias("late"),
-    )
-    kept_rows = cleaning.complete_row(p, [c for c in p.columns if c not in ("batch_id", "scraped_at")])
-    n_kept = p.groupBy("batch_id").agg(F.count_if(kept_rows).alias("n_kept"))
-    counts = flagged.groupBy("batch_id").agg(
+    return df.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if("sentinel").alias("n_sentinel"),
-        F.count_if("bad_date").alias("n_bad_date"),
-        F.count_if("late").alias("n_late"),
+        F.count_if(complete).alias("n_kept"),
+        F.count_if(any_sentinel).alias("n_sentinel"),
+        F.count_if(text.isNotNull() & published.isNull()).alias("n_bad_date"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
     )
-    return counts.join(n_kept, "batch_id").select("batch_id", "n_rows", "n_kept", "n_sentinel", "n_bad_date", "n_late")
 
 
 def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing ids delivered more than once, with scrape span and price range."""
+    """Listing ids delivered more than once, with scrape span and price range.
+
+    Rows are first counted per distinct row (copies combine map-side), then
+    per id, so the table is read once.
+    """
     df = listings(spark, tables_dir)
-    distinct_rows = df.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    distinct_rows = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     good_price = F.when(~F.isnan("price"), F.col("price"))
-    per_id = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    per_id = distinct_rows.groupBy("id").agg(
+        F.sum("__n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
         F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"),
         F.min(good_price).alias("min_price"),
         F.max(good_price).alias("max_price"),
-    ).filter(F.col("n_rows") > 1)
-    return per_id.join(distinct_rows, "id").select(
+    )
+    return per_id.filter(F.col("n_rows") > 1).select(
         "id", "n_rows", "n_distinct_rows", "first_scraped_at", "last_scraped_at", "min_price", "max_price")
 
 

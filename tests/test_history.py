@@ -132,3 +132,22 @@ def test_repost_clusters_match_union_find(spark, tables, folder):
     pairs = [(r.id, (r.creator, r.title.strip(" ").lower())) for r in rows if r.creator is not None]
     expected = brute_components(pairs, {r.id for r in rows})
     assert normalized_rows(H.repost_clusters(spark, d).collect()) == normalized_rows(expected)
+
+
+def test_consecutive_pairs_split_a_hot_key(spark):
+    import datetime as dt
+
+    from tabprep.operators.sequences import consecutive_pairs
+
+    t0 = dt.datetime(2024, 1, 1)
+    # One key holds most rows; a few small keys around it.
+    rows = [(5, t0 + dt.timedelta(minutes=i), i % 3) for i in range(400)]
+    rows += [(k, t0 + dt.timedelta(minutes=i), i) for k in (1, 9) for i in range(3)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp, v int")
+    pairs = consecutive_pairs(df, "id", "ts", partitions=7)
+    got = sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in pairs.collect())
+    expected = []
+    for k in (1, 5, 9):
+        ts = sorted(r[1] for r in rows if r[0] == k)
+        expected += [(k, a, b) for a, b in zip(ts, ts[1:])]
+    assert got == sorted(expected)
