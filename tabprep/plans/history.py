@@ -97,11 +97,15 @@ def merge_into_current(spark: SparkSession, root: str, events: DataFrame) -> Dat
 
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    """One current row per listing: latest scrape merged with later revisions."""
+    """One current row per listing: latest scrape merged with later revisions.
+
+    Scrape and revision events are merged into the state table in one fold
+    (one aggregation, one committed version).
+    """
     root = state_root or work_dir(spark, "current_listings")
-    merge_into_current(spark, root, listing_state.scrape_events(_listings(spark, tables_dir)))
-    state = merge_into_current(spark, root, listing_state.revision_events(_revisions(spark, tables_dir)))
-    return listing_state.current_view(state)
+    events = listing_state.scrape_events(_listings(spark, tables_dir)).unionByName(
+        listing_state.revision_events(_revisions(spark, tables_dir)))
+    return listing_state.current_view(merge_into_current(spark, root, events))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -285,3 +285,25 @@ _FEATURED_NAMES = ([c for c in PREPARED if c not in ("publication_date", "equipm
 CONFIG_VALIDATION_SQL = (
     "SELECT column_name, role, column_name IN (SELECT column_name FROM (DESCRIBE car_listings)) AS present_raw, "
     "column_name IN ('" + "', '".join(_FEATURED_NAMES) + "') AS present_featured FROM column_roles")
+
+_STAGED = (f"WITH p AS ({prepared_select()}), s AS (SELECT 'prepared' AS stage, * FROM p UNION ALL "
+           f"SELECT 'kept' AS stage, * FROM p WHERE {complete_pred()}) ")
+
+
+def _profile_part(c: str) -> str:
+    if c in NUMERIC_RAW:
+        v = strict_double(q(c))
+        stats = f"count({v}) AS n, avg({v}) AS mean, stddev_samp({v}) AS stddev, min({v}) AS min, max({v}) AS max"
+    else:
+        stats = ("CAST(NULL AS BIGINT) AS n, CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, "
+                 "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max")
+    return (f"SELECT stage, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {q(c)} IS NULL) "
+            f"AS null_count, count(DISTINCT {q(c)}) + CASE WHEN count(*) FILTER (WHERE {q(c)} IS NULL) > 0 THEN 1 "
+            f"ELSE 0 END AS distinct_count, {stats} FROM s GROUP BY stage")
+
+
+LISTING_PROFILE_SQL = _STAGED + " UNION ALL ".join(_profile_part(c) for c in PREPARED)
+
+PREPARED_DISTINCT_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({q(c)} AS VARCHAR) AS value, count(*) AS n_rows "
+    f"FROM ({prepared_select()}) GROUP BY {q(c)}" for c in PREPARED)

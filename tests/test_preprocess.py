@@ -78,3 +78,44 @@ def test_price_model_beats_median(spark, tables, tmp_path):
     model_err = statistics.median(abs(math.log(r.predicted_price) - math.log(r.price)) for r in ok)
     base_err = statistics.median(abs(math.log(base) - math.log(r.price)) for r in ok)
     assert model_err <= 0.75 * base_err, (model_err, base_err)
+
+
+def test_command_line_runs_a_yaml_config(spark, small_tables, tmp_path):
+    import yaml
+
+    from tabprep.__main__ import main
+    from tabprep.plans.preprocess import read_final
+
+    cfg = {
+        "paths": {"raw_data": f"{small_tables}/car_listings.parquet", "processed_data": str(tmp_path / "out")},
+        "preprocessing": {
+            "useless_columns": ["creator", "source", "image_folder", "id", "title", "batch_id", "scraped_at"],
+            "equipment_types": ["Airbags", "ABS", "Sièges cuir"],
+            "equipment_mapping": {"airbags": "Airbags", "abs": "ABS", "sieges_cuir": "Leather_seats"},
+            "column_types": {"boolean_columns": ["Airbags", "ABS", "Leather_seats"],
+                             "numeric_columns": ["door_count", "price", "year"],
+                             "categorical_columns": ["brand", "condition"]},
+        },
+    }
+    path = tmp_path / "config.yaml"
+    path.write_text(yaml.safe_dump(cfg, allow_unicode=True), encoding="utf-8")
+    assert main(["--config", str(path), "--as-of", "2026-01-01"]) == 0
+    out = read_final(spark, str(tmp_path / "out" / "final"))
+    assert out.columns[-2:] == ["brand", "condition"] and "Leather_seats" in out.columns
+    assert out.count() > 0
+
+
+def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path, duck):
+    from tabprep.session import new_version
+
+    root = str(tmp_path / "inc")
+    # A load that wrote data but stopped before recording its batches.
+    J.featured(spark, small_tables, carry=["batch_id"]).limit(50).write.parquet(f"{root}/data/{new_version()}")
+    assert P.read_all_committed(spark, root) is None
+    P.load_new_batches(spark, small_tables, root)
+    P.load_new_batches(spark, small_tables, root)
+    out = P.read_featured_batches(spark, small_tables, root)
+    eligible = [r.batch_id for r in spark.read.parquet(f"{small_tables}/scrape_batches.parquet")
+                .filter("format = 'rows' AND status = 'complete'").collect()]
+    expected = J.featured(spark, small_tables, carry=["batch_id"]).filter(F.col("batch_id").isin(eligible))
+    assert normalized_rows(out.collect()) == normalized_rows(expected.collect())

@@ -35,3 +35,48 @@ def test_report_on_odd_rows(spark, odd_tables, odd_duck, job, sql):
     if job is R.preview:
         pytest.skip("ties on (id, scraped_at) may come in either order")
     assert_same_rows(job(spark, odd_tables), odd_duck, sql)
+
+
+def test_listing_profile_matches_reference_sql(spark, tables, duck):
+    assert_same_rows(R.listing_profile(spark, tables), duck, R.LISTING_PROFILE_SQL)
+
+
+def test_listing_profile_on_odd_rows(spark, odd_tables, odd_duck):
+    assert_same_rows(R.listing_profile(spark, odd_tables), odd_duck, R.LISTING_PROFILE_SQL)
+
+
+def _price_as_number(rows):
+    out = []
+    for column_name, value, n in rows:
+        if column_name == "price" and value is not None:
+            value = float(value)
+        out.append((column_name, value, n))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_values_with_numeric_prices(spark, tables, folder):
+    from tests.conftest import duck_for
+    from tests.compare import normalized_rows
+
+    d = tables.replace("sf0.01", folder)
+    got = [tuple(r) for r in R.distinct_values(spark, d).collect()]
+    expected = duck_for(d).execute(R.PREPARED_DISTINCT_VALUES_SQL).fetchall()
+    assert normalized_rows(_price_as_number(got)) == normalized_rows(_price_as_number(expected))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_listing_per_id(spark, tables, folder):
+    d = tables.replace("sf0.01", folder)
+    rows = spark.read.parquet(f"{d}/car_listings.parquet").collect()
+    latest = {}
+    for r in rows:
+        latest[r.id] = max(latest.get(r.id, r.scraped_at), r.scraped_at)
+    candidates = {tuple(r) for r in rows if r.scraped_at == latest[r.id]}
+    out = R.latest_listing_per_id(spark, d)
+    assert out.columns == spark.read.parquet(f"{d}/car_listings.parquet").columns
+    got = out.collect()
+    assert len(got) == len(latest) == len({r.id for r in got})
+    from tests.compare import norm
+    cand = {tuple(norm(v) for v in c) for c in candidates}
+    assert all(tuple(norm(v) for v in r) in cand for r in got)
