@@ -60,7 +60,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return spread_small_input(reader.parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Parquet splits only at row-group boundaries, so a small file with one row
+    group is read by a single task and every narrow step after it stays on one
+    core.  Large inputs yield far more partitions than cores and are returned
+    unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
