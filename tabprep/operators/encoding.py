@@ -10,7 +10,7 @@ frequent, the order Spark ML's ``StringIndexer`` uses by default.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tabprep.config import names_in
 from tabprep.functions.columns import as_text, qcol, unpivot_pairs
 
+# Columns with at most this many distinct values are ranked by a window in one
+# task; larger ones by a distributed global sort.
+MAX_WINDOW_VALUES = 5_000_000
+
 # Vocabularies up to this many entries are broadcast to the encoding joins;
 # larger ones fall back to shuffle joins chosen by the planner.
 BROADCAST_MAX_ENTRIES = 1_000_000
@@ -31,13 +35,29 @@ def category_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def rank_codes(counts: DataFrame) -> DataFrame:
-    """Add the dense 0-based ``code`` of each value within its column.
+def rank_codes(counts: DataFrame, max_window_rows: int = MAX_WINDOW_VALUES,
+               group: Sequence[str] = ("column_name",)) -> DataFrame:
+    """Add the dense 0-based ``code`` of each value within its group (column).
 
-    The window holds one column's distinct values, never raw rows.
+    The counts are checkpointed and their size per group counted (one row per
+    group).  When every group has at most ``max_window_rows`` values, a window
+    ranks each group in one task; otherwise the ranks come from a
+    range-partitioned global sort (``global_ranks``), so no task holds a whole
+    group.
     """
-    w = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc_nulls_first("value"))
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    from tabprep.operators.ranking import global_ranks
+    from tabprep.session import materialize
+
+    group = list(group)
+    counts = materialize(counts)
+    largest = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    order = [F.desc("n_rows"), F.asc_nulls_first("value")]
+    if largest <= max_window_rows:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    keyed = counts.withColumn("__group", F.struct(*group))
+    ranked = global_ranks(keyed, "__group", order, name="code").drop("__group")
+    return ranked.withColumn("code", F.col("code").cast("double"))
 
 
 def fit_vocabulary(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabprep.config import DEFAULT_TERMS
 from tabprep.functions.columns import as_text, qcol, unpivot_pairs
-from tabprep.operators.encoding import category_counts
+from tabprep.operators.encoding import category_counts, rank_codes
 from tabprep.plans.listing_jobs import config_for, featured, kept, listings, prepared
 from tabprep.plans.sqlgen import CATEGORICAL, complete_pred, featured_select, prepared_select, q
 
@@ -134,8 +134,10 @@ def approx_frequent_values(spark: SparkSession, tables_dir: str, min_share: floa
     """
     cfg = config_for(spark, tables_dir)
     counts = category_counts(kept(spark, tables_dir), cfg.categorical_columns)
-    total = F.sum("n_rows").over(Window.partitionBy("column_name"))
-    shares = counts.select("column_name", "value", (F.col("n_rows") / total).alias("share"))
+    # One row per categorical column.
+    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("__total"))
+    shares = counts.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", (F.col("n_rows") / F.col("__total")).alias("share"))
     return shares.filter(F.col("share") >= min_share)
 
 
@@ -163,8 +165,7 @@ def vocabulary_drift(spark: SparkSession, tables_dir: str, split: str = DRIFT_SP
     pairs = p.select(late.alias("late"), F.explode(unpivot_pairs(p, cats, lambda n: as_text(p, n))).alias("x"))
     counts = pairs.groupBy("late", F.col("x.column_name").alias("column_name"), F.col("x.value").alias("value")).agg(
         F.count(F.lit(1)).alias("n_rows"))
-    w = Window.partitionBy("late", "column_name").orderBy(F.desc("n_rows"), F.asc("value"))
-    ranked = counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
+    ranked = rank_codes(counts, group=("late", "column_name"))
     out = ranked.groupBy("column_name", "value").agg(
         F.max(F.when(~F.col("late"), F.col("n_rows"))).alias("early_rows"),
         F.max(F.when(F.col("late"), F.col("n_rows"))).alias("late_rows"),

@@ -27,6 +27,7 @@ from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, feature
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
 from tabprep.session import work_dir
 from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv
+from tabprep.sources.export_lines import BROADCAST_MAX_BATCHES
 from tabprep.sources.snapshots import (
     all_commits, publish, read_all_committed, read_committed, stage_snapshot,
 )
@@ -148,8 +149,9 @@ def load_new_batches(spark: SparkSession, tables_dir: str, root: str) -> list[in
     if not todo:
         return []
     ids = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
-    rows = featured(spark, tables_dir, carry=["batch_id"])
-    rows = rows.join(F.broadcast(ids), "batch_id", "left_semi")
+    if len(todo) <= BROADCAST_MAX_BATCHES:
+        ids = F.broadcast(ids)
+    rows = featured(spark, tables_dir, carry=["batch_id"]).join(ids, "batch_id", "left_semi")
     publish(rows, root, meta={"batches": todo})
     return todo
 

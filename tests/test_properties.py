@@ -33,3 +33,18 @@ def test_codes_are_dense_ranked_and_partition_free(spark, values, parts):
     counts = Counter(values)
     expected = sorted(counts, key=lambda v: (-counts[v], v.encode("utf-8")))
     assert codes == {v: float(i) for i, v in enumerate(expected)}
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3"]), st.sampled_from(["a", "b", "B", "é", "10", "9", None])),
+                min_size=1, max_size=40),
+       st.integers(min_value=1, max_value=6))
+def test_distributed_codes_equal_window_codes(spark, pairs, parts):
+    from tabprep.operators.encoding import rank_codes
+
+    rows = [(c, v) for c, v in pairs]
+    df = spark.createDataFrame(rows, "column_name string, value string")
+    counts = df.groupBy("column_name", "value").count().withColumnRenamed("count", "n_rows").repartition(parts)
+    window = {(r.column_name, r.value): r.code for r in rank_codes(counts).collect()}
+    spread = {(r.column_name, r.value): r.code for r in rank_codes(counts, max_window_rows=0).collect()}
+    assert window == spread
