@@ -2,7 +2,7 @@
 
     python -m tabprep --config config.yaml [--input raw.csv] [--output /shared/out] [--as-of 2026-01-01]
 
-The YAML file has the original job's layout: ``paths.raw_data`` and
+The YAML file holds ``paths.raw_data`` and
 ``paths.processed_data`` (used when --input / --output are not given) and a
 ``preprocessing`` section with the column roles and equipment keywords.  CSV
 input is read with a header and inferred types (``--schema-from`` a Parquet

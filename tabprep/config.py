@@ -26,8 +26,8 @@ SENTINEL = '\\"nan\\"'
 # Default publication date format (Spark datetime pattern).
 DATE_FORMAT = "dd/MM/yyyy HH:mm"
 
-# Weekday numbers (Sunday = 1) that count as the weekend.  Friday and Saturday
-# reproduce the original job's ``dayofweek >= 6`` test.
+# Weekday numbers (Sunday = 1) that count as the weekend: Friday and Saturday
+# (``dayofweek >= 6``), so that encoded tables stay comparable across runs.
 WEEKEND_DAYS = (6, 7)
 
 
@@ -63,7 +63,7 @@ class EquipmentTerm:
 
 # Equipment labels searched in the free-text equipment list, with their English
 # flag names and, for the five accented labels, the names they get when UTF-8
-# text is decoded as cp1252 before slugging.  Values of the original job.
+# text is decoded as cp1252 before slugging.
 DEFAULT_TERMS = (
     EquipmentTerm("Jantes aluminium", "jantes_aluminium", "Alloy_wheels"),
     EquipmentTerm("Airbags", "airbags", "Airbags"),
@@ -83,7 +83,7 @@ DEFAULT_TERMS = (
     EquipmentTerm("Verrouillage centralisé", "verrouillage_centralise", "Central_locking", "verrouillage_centralisa©"),
 )
 
-# Column roles of the original job.
+# Default column roles of the listing table.
 DEFAULT_DROP = ("creator", "source", "image_folder", "id", "title")
 DEFAULT_NUMERIC = (
     "door_count", "fiscal_power", "mileage", "price", "year",
@@ -136,7 +136,7 @@ class PipelineConfig:
 
     @classmethod
     def from_mapping(cls, conf: Mapping[str, Any]) -> "PipelineConfig":
-        """Build from a nested mapping shaped like the original YAML file.
+        """Build from a nested mapping, such as a parsed YAML configuration file.
 
         Recognised keys under ``preprocessing``: ``useless_columns``,
         ``equipment_types``, ``equipment_mapping`` and ``column_types`` with
@@ -222,7 +222,7 @@ def load_config(path: str) -> PipelineConfig:
 
 
 def default_config(as_of: _dt.date | str | None = None) -> PipelineConfig:
-    """The original job's configuration, with the run date fixed."""
+    """The default listing configuration, with the run date fixed."""
     return PipelineConfig().with_as_of(as_of)
 
 

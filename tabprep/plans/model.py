@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.encoding import fit_vocabulary
 from tabprep.plans import stages
-from tabprep.plans.listing_jobs import config_for, featured
+from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
+from tabprep.plans.preprocess import ENCODED_TYPES
 from tabprep.session import materialize, work_dir
 from tabprep.sources.snapshots import publish, read_committed
 
@@ -64,3 +65,43 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     out = read_committed(spark, f"{root}/predictions")
     assert out is not None
     return out
+
+
+def price_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every encoded feature with the price and its log.
+
+    Over the encoded listings; for each feature, pairs where the feature is
+    NULL or NaN are left out, and the log uses positive prices only.  One
+    aggregation computes all correlations; the single result row is unpivoted.
+    """
+    from tabprep.plans.preprocess import preprocess_listings
+
+    enc = preprocess_listings(spark, tables_dir)
+    features = [c for c in enc.columns if c != "price"]
+
+    def clean(c):
+        x = F.col(f"`{c}`").cast("double")
+        return F.when(~F.isnan(x), x)
+
+    log_price = F.when(F.col("price") > 0, F.log("price"))
+    aggs = []
+    for i, c in enumerate(features):
+        x = clean(c)
+        aggs += [F.count(F.when(x.isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"), 1)).alias(f"n__{i}"),
+                 F.corr(x, clean("price")).alias(f"r__{i}"),
+                 F.corr(x, log_price).alias(f"l__{i}")]
+    one = enc.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n__{i}").alias("n_pairs"),
+                        F.col(f"r__{i}").alias("corr_price"), F.col(f"l__{i}").alias("corr_log_price"))
+               for i, c in enumerate(features)]
+    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PRICE_FEATURE_CORRELATION_SQL = f"WITH e AS ({ENCODED_LISTINGS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE x IS NOT NULL AND p IS NOT NULL) AS n_pairs, "
+    f"corr(x, p) AS corr_price, corr(x, lp) AS corr_log_price FROM (SELECT CASE WHEN isnan(CAST(\"{c}\" AS DOUBLE)) "
+    f"THEN NULL ELSE CAST(\"{c}\" AS DOUBLE) END AS x, CASE WHEN isnan(price) THEN NULL ELSE price END AS p, "
+    f"CASE WHEN price > 0 THEN ln(price) END AS lp FROM e)"
+    for c, _ in ENCODED_TYPES if c != "price")

@@ -181,7 +181,7 @@ PARTITIONED_EXPORT_SQL = featured_select()
 
 CSV_ROUND_TRIP_SQL = prepared_select()
 
-_ENCODED_TYPES = (
+ENCODED_TYPES = (
     [("door_count", "double"), ("fiscal_power", "double"), ("mileage", "double"), ("price", "double"),
      ("year", "double"), ("publication_Year", "double"), ("publication_Month", "double"),
      ("publication_Day", "double"), ("publication_Weekday", "int"), ("Is_Weekend", "int"),
@@ -196,7 +196,7 @@ _ENCODED_TYPES = (
 ENCODED_NULL_REPORT_SQL = f"WITH e AS ({ENCODED_LISTINGS_SQL}) " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {q(c)} IS NULL) AS n_null, "
     + (f"count(*) FILTER (WHERE isnan({q(c)}))" if t == "double" else "CAST(0 AS BIGINT)") + " AS n_nan FROM e"
-    for c, t in _ENCODED_TYPES)
+    for c, t in ENCODED_TYPES)
 
 INCREMENTAL_LOAD_SQL = (
     f"SELECT * FROM ({featured_select(carry=('batch_id',))}) WHERE batch_id IN (SELECT batch_id FROM "

@@ -307,3 +307,40 @@ LISTING_PROFILE_SQL = _STAGED + " UNION ALL ".join(_profile_part(c) for c in PRE
 PREPARED_DISTINCT_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({q(c)} AS VARCHAR) AS value, count(*) AS n_rows "
     f"FROM ({prepared_select()}) GROUP BY {q(c)}" for c in PREPARED)
+
+
+# Peer groups smaller than this are not judged.
+MIN_PEERS = 5
+
+# A price further than this many robust standard deviations from its peers'
+# median is an outlier (1.4826 x MAD estimates the standard deviation).
+OUTLIER_Z = 5.0
+
+
+def price_outlier_report(spark: SparkSession, tables_dir: str, min_peers: int = MIN_PEERS,
+                         z: float = OUTLIER_Z) -> DataFrame:
+    """Kept listings whose asking price is far from their (brand, model, year) peers.
+
+    Peer medians and median absolute deviations come from quantile sketches
+    aggregated per group (partial per task, so a large group costs no skew).
+    A listing is reported when its group has at least ``min_peers`` rows and
+    its robust z-score exceeds ``z``; a zero deviation reports any price that
+    differs from the median.
+    """
+    from tabprep.plans.analytics import QUANTILE_ACCURACY
+
+    cfg = config_for(spark, tables_dir)
+    raw = listings(spark, tables_dir).select(*RAW_COLUMNS)
+    k = stages.keep_complete(stages.prepare_stage(raw, cfg, carry=["id"]), carry=["id"])
+    k = k.select("id", "brand", "model", "year", "price")
+    peers = ["brand", "model", "year"]
+    med = k.groupBy(*peers).agg(F.count(F.lit(1)).alias("n_peers"),
+                                F.percentile_approx("price", 0.5, QUANTILE_ACCURACY).alias("peer_median"))
+    with_med = k.join(med.filter(F.col("n_peers") >= min_peers), peers)
+    mad = with_med.groupBy(*peers).agg(
+        F.percentile_approx(F.abs(F.col("price") - F.col("peer_median")), 0.5, QUANTILE_ACCURACY).alias("peer_mad"))
+    scored = with_med.join(mad, peers).withColumn(
+        "robust_z", F.when(F.col("peer_mad") > 0,
+                           F.abs(F.col("price") - F.col("peer_median")) / (F.lit(1.4826) * F.col("peer_mad"))))
+    out = scored.filter(F.coalesce(F.col("robust_z") > z, F.col("price") != F.col("peer_median")))
+    return out.select("id", "brand", "model", "year", "price", "n_peers", "peer_median", "peer_mad", "robust_z")

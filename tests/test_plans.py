@@ -41,9 +41,10 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     assert "title" not in pruned.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_vocabulary_fit_is_one_aggregation(spark, small_tables):
-    from tabprep.operators.encoding import fit_vocabulary
+def test_vocabulary_counts_are_one_aggregation(spark, small_tables):
+    from tabprep.operators.encoding import category_counts
 
     feat = listing_jobs.feature_stage(spark, small_tables)
-    plan = plan_of(fit_vocabulary(feat, ["brand", "model", "condition"]))
+    plan = plan_of(category_counts(feat, ["brand", "model", "condition"]))
     assert plan.count("Scan parquet") == 1
+    assert plan.count("HashAggregate") == 2
