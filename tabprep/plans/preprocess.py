@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import RAW_COLUMNS, PipelineConfig
-from tabprep.functions.columns import qcol
-from tabprep.functions.numeric import is_missing
 from tabprep.operators.encoding import fit_vocabulary
 from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
-from tabprep.session import work_dir
+from tabprep.session import new_version, work_dir
 from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv
 from tabprep.sources.export_lines import BROADCAST_MAX_BATCHES
 from tabprep.sources.snapshots import (
@@ -35,8 +33,15 @@ from tabprep.tables import read_table
 
 
 def run_key(raw: DataFrame, config: PipelineConfig) -> dict:
-    """Identity of a run: input files, configuration and run date."""
+    """Identity of a run: input files, configuration and run date.
+
+    Input files are identified by path, as inputs are written once and new
+    data arrives in new files.  An input without files (built in memory) gets
+    a unique key, so a restart never reuses another input's snapshot.
+    """
     files = sorted(raw.inputFiles())
+    if not files:
+        files = [new_version()]
     digest = hashlib.sha256(json.dumps([files, repr(config)], sort_keys=True).encode()).hexdigest()[:16]
     return {"key": digest, "as_of": str(config.as_of)}
 
@@ -163,16 +168,6 @@ def read_featured_batches(spark: SparkSession, tables_dir: str, root: str) -> Da
     return out
 
 
-def quarantine_split(df: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, dropped rows) of prepared listings, by the feature stage's filter."""
-    data = [c for c in df.columns if c not in set(carry)]
-    bad = F.lit(False)
-    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
-    for c in data:
-        bad = bad | is_missing(qcol(c), c in floats)
-    return df.filter(~bad), df.filter(bad)
-
-
 # ---------------------------------------------------------------- reference SQL
 
 FEATURED_SNAPSHOT_SQL = featured_select()

@@ -82,10 +82,19 @@ def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "car_listings").select(*RAW_COLUMNS)
 
 
+_CONFIGS: dict[str, object] = {}
+
+
 def load_config(spark: SparkSession, tables_dir: str, as_of=None):
-    """Pipeline configuration from the folder's column_roles and equipment_terms."""
+    """Pipeline configuration from the folder's column_roles and equipment_terms.
+
+    The two configuration tables are read once per folder and process; the run
+    date is applied to the cached configuration on every call.
+    """
     from tabprep.config import PipelineConfig
 
-    cfg = PipelineConfig.from_tables(
-        read_table(spark, tables_dir, "column_roles"), read_table(spark, tables_dir, "equipment_terms"))
-    return cfg.with_as_of(as_of)
+    key = tables_dir.rstrip("/")
+    if key not in _CONFIGS:
+        _CONFIGS[key] = PipelineConfig.from_tables(
+            read_table(spark, tables_dir, "column_roles"), read_table(spark, tables_dir, "equipment_terms"))
+    return _CONFIGS[key].with_as_of(as_of)
