@@ -20,10 +20,6 @@ def floating_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
-def is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
-
-
 def as_text(df: DataFrame, name: str) -> Column:
     """A cell as text: strings unchanged, numbers in their canonical form."""
     dtype = df.schema[name].dataType

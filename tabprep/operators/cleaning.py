@@ -77,6 +77,16 @@ def exact_duplicate_removal(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _extreme_per_key(df: DataFrame, key: str, order_by: str, pick) -> DataFrame:
+    rest = [c for c in df.columns if c not in (key, order_by)]
+    packed = pick(F.struct(qcol(order_by).alias("__o"), *[qcol(c) for c in rest])).alias("__r")
+    out = df.groupBy(qcol(key)).agg(packed)
+    return out.select(*[
+        qcol(key) if c == key else (F.col("__r.__o").alias(c) if c == order_by else F.col("__r")[c].alias(c))
+        for c in df.columns
+    ])
+
+
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value.
 
@@ -85,21 +95,9 @@ def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     lands whole in one task.  Ties on ``order_by`` between differing rows are
     broken by the remaining columns, deterministically.
     """
-    rest = [c for c in df.columns if c not in (key, order_by)]
-    packed = F.max(F.struct(qcol(order_by).alias("__o"), *[qcol(c) for c in rest])).alias("__r")
-    out = df.groupBy(qcol(key)).agg(packed)
-    return out.select(*[
-        qcol(key) if c == key else (F.col("__r.__o").alias(c) if c == order_by else F.col("__r")[c].alias(c))
-        for c in df.columns
-    ])
+    return _extreme_per_key(df, key, order_by, F.max)
 
 
 def earliest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """One row per key: the row with the least ``order_by`` value (see latest_per_key)."""
-    rest = [c for c in df.columns if c not in (key, order_by)]
-    packed = F.min(F.struct(qcol(order_by).alias("__o"), *[qcol(c) for c in rest])).alias("__r")
-    out = df.groupBy(qcol(key)).agg(packed)
-    return out.select(*[
-        qcol(key) if c == key else (F.col("__r.__o").alias(c) if c == order_by else F.col("__r")[c].alias(c))
-        for c in df.columns
-    ])
+    return _extreme_per_key(df, key, order_by, F.min)

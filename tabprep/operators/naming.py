@@ -94,7 +94,3 @@ def repair_column_names(df: DataFrame, terms: Iterable[EquipmentTerm]) -> DataFr
     """Rename flag columns that arrive under mis-decoded names to their English names."""
     aliases = {t.misdecoded_alias: t.flag for t in terms if t.misdecoded_alias}
     return df.select(*[qcol(c).alias(aliases.get(c, c)) for c in df.columns])
-
-
-def strip_bom(name: str) -> str:
-    return name[1:] if name.startswith("﻿") else name

@@ -11,7 +11,6 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabprep.config import names_in
 from tabprep.functions.columns import as_text, floating_columns, qcol, unpivot_pairs
@@ -152,7 +151,3 @@ def missing_by_group(df: DataFrame, group: str, columns: Iterable[str]) -> DataF
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"m__{i}").alias("n_missing")) for i, c in enumerate(names)]
     out = per_group.select(qcol(group), "n_rows", F.explode(F.array(*structs)).alias("r"))
     return out.select(qcol(group), "r.column_name", "n_rows", F.col("r.n_missing").cast("bigint").alias("n_missing"))
-
-
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)
