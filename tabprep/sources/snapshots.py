@@ -88,12 +88,36 @@ def all_commits(spark: SparkSession, root: str) -> list[dict]:
 
 
 def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Union of every committed version of an append-only table."""
+    """Rows of an append-only table: its newest compaction plus every later version.
+
+    Without a compaction this is the union of every committed version.
+    """
     from pyspark.sql.types import StructType
 
     records = all_commits(spark, root)
     if not records:
         return None
+    compactions = [r for r in records if "compacts_through" in r.get("meta", {})]
+    if compactions:
+        last = compactions[-1]
+        through = last["meta"]["compacts_through"]
+        records = [last] + [r for r in records if r["version"] > through and r is not last
+                            and "compacts_through" not in r.get("meta", {})]
     schema = schema or StructType.fromJson(json.loads(records[0]["schema"]))
     paths = [r["path"] for r in records]
     return spark.read.schema(schema).format(records[0]["format"]).load(paths).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, root: str, merge) -> None:
+    """Fold the visible versions of an append-only table into one new version.
+
+    ``merge`` must be idempotent and order-free (a rerun or an overlap with
+    versions written meanwhile changes nothing).  Versions written while the
+    compaction runs are newer than what it covers and stay visible.
+    """
+    records = all_commits(spark, root)
+    if len(records) < 2:
+        return
+    through = records[-1]["version"]
+    current = read_all_committed(spark, root)
+    publish(merge(current), root, meta={"compacts_through": through})

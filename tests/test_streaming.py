@@ -116,3 +116,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_tables, tmp_path,
 
 def test_vocabulary_counts_helper_consistency(spark, small_tables):
     assert analytics.approx_frequent_values(spark, small_tables).count() > 0
+
+
+@pytest.mark.parametrize("job", [SJ.stream_current_listings, SJ.stream_daily_listing_counts, SJ.stream_dedup_listings],
+                         ids=lambda j: j.__name__)
+def test_compacted_state_gives_the_same_result(spark, small_tables, landing, tmp_path, job, monkeypatch):
+    from tabprep.sources.snapshots import all_commits
+    from tabprep.streaming import listings as S
+
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    root = str(tmp_path / "out")
+    out = job(spark, small_tables, output_root=root, source_dir=landing, max_files=1)
+    assert any("compacts_through" in r["meta"] for r in all_commits(spark, f"{root}/state"))
+    expected = expected_of(job, spark, small_tables)
+    assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
