@@ -10,7 +10,7 @@ from tabprep.operators import listing_state
 from tabprep.operators.components import connected_components
 from tabprep.operators.sequences import consecutive_pairs
 from tabprep.session import work_dir
-from tabprep.sources.snapshots import publish, read_committed
+from tabprep.sources.snapshots import all_commits, compact, publish, read_all_committed
 from tabprep.tables import read_table
 
 # Seconds in a day, for whole-day durations.
@@ -82,18 +82,30 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+# The current-listings table is compacted once it holds this many versions.
+COMPACT_VERSIONS = 16
+
+
 def merge_into_current(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
     """Merge event rows into the current-listings state table at ``root``.
 
-    The new state is the old state folded with the events, committed as a new
-    version; merging the same events again gives the same state.
+    The events are folded per id and appended as one committed version, so a
+    merge costs in proportion to the new events, not to the table; readers
+    fold all versions with the same idempotent merge, and the versions are
+    compacted into one every ``COMPACT_VERSIONS`` merges.  Merging the same
+    events again leaves the state unchanged.
     """
-    old = read_committed(spark, root)
-    merged = listing_state.merge_state(events if old is None else old.unionByName(events))
-    publish(merged, root)
-    state = read_committed(spark, root)
-    assert state is not None
-    return state
+    publish(listing_state.merge_state(events), root)
+    if len(all_commits(spark, root)) >= COMPACT_VERSIONS:
+        compact(spark, root, listing_state.merge_state)
+    return read_current_state(spark, root)
+
+
+def read_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """One state row per id, folded from the table's visible versions."""
+    emitted = read_all_committed(spark, root)
+    assert emitted is not None
+    return listing_state.merge_state(emitted)
 
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:

@@ -71,10 +71,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     core.  Large inputs yield far more partitions than cores and are returned
     unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(cores)
+    return df if have >= cores else df.repartition(cores)
 
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

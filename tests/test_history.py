@@ -151,3 +151,16 @@ def test_consecutive_pairs_split_a_hot_key(spark):
         ts = sorted(r[1] for r in rows if r[0] == k)
         expected += [(k, a, b) for a, b in zip(ts, ts[1:])]
     assert got == sorted(expected)
+
+
+def test_current_state_compacts_and_keeps_the_view(spark, small_tables, tmp_path, monkeypatch):
+    from tabprep.sources.snapshots import all_commits
+
+    monkeypatch.setattr(H, "COMPACT_VERSIONS", 3)
+    root = str(tmp_path / "state")
+    first = normalized_rows(H.upsert_current_listings(spark, small_tables, root).collect())
+    revs = spark.read.parquet(f"{small_tables}/listing_revisions.parquet")
+    for _ in range(3):
+        state = H.merge_into_current(spark, root, listing_state.revision_events(revs))
+    assert any("compacts_through" in r["meta"] for r in all_commits(spark, root))
+    assert normalized_rows(listing_state.current_view(state).collect()) == first
