@@ -1,8 +1,10 @@
 """Connected components of nodes linked through shared groups.
 
 Input is a membership table ``(node, group)``: all nodes of a group are
-linked, without ever emitting the pairs.  Labels start as the node itself and
-shrink by min-label propagation through the groups, plus pointer jumping
+linked, without ever emitting the pairs.  Each group is first named by its
+smallest node, so later rounds shuffle integers only.  Labels start as the
+smallest group name a node belongs to and shrink by min-label propagation
+through the groups, plus pointer jumping
 (``label = label(label)``), which halves path lengths each round; the loop ends
 when a round changes no label.  Every round is cut with a reliable checkpoint
 so lineage stays short and a lost executor only recomputes one round.  Joins
@@ -24,10 +26,16 @@ def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: i
     """``(node, component)`` for every node; the component is its smallest node.
 
     ``memberships`` has columns ``node`` and ``group``; ``nodes`` has column
-    ``node`` and may hold nodes with no group (they stay alone).
+    ``node`` and may hold nodes with no group (they stay alone).  Groups may be
+    wide keys (long texts): each is replaced once by its smallest member, so
+    the propagation rounds shuffle only integers.
     """
-    m = materialize(memberships.select("node", "group").distinct())
-    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("label")))
+    wide = memberships.select("node", "group")
+    reps = wide.groupBy("group").agg(F.min("node").alias("rep"))
+    m = materialize(wide.join(reps, "group").select("node", F.col("rep").alias("group")).distinct())
+    start = m.groupBy("node").agg(F.min("group").alias("seed"))
+    labels = materialize(nodes.select("node").distinct().join(start, "node", "left").select(
+        "node", F.least(F.col("node"), F.coalesce("seed", "node")).alias("label")))
     for _ in range(max_rounds):
         group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         via_group = m.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("glabel"))

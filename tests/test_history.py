@@ -164,3 +164,18 @@ def test_current_state_compacts_and_keeps_the_view(spark, small_tables, tmp_path
         state = H.merge_into_current(spark, root, listing_state.revision_events(revs))
     assert any("compacts_through" in r["meta"] for r in all_commits(spark, root))
     assert normalized_rows(listing_state.current_view(state).collect()) == first
+
+
+def test_components_on_chains_and_singletons(spark):
+    from tabprep.operators.components import connected_components
+
+    # A long chain through pairwise groups, a star, and isolated nodes.
+    chain = [(i, f"c{i}") for i in range(1, 40)] + [(i + 1, f"c{i}") for i in range(1, 40)]
+    star = [(100 + i, "star") for i in range(10)]
+    members = spark.createDataFrame(chain + star, "node bigint, group string")
+    nodes = spark.createDataFrame([(n,) for n in list(range(1, 41)) + list(range(100, 110)) + [500, 7]],
+                                  "node bigint")
+    got = {r.node: r.component for r in connected_components(members, nodes).collect()}
+    assert all(got[n] == 1 for n in range(1, 41))
+    assert all(got[n] == 100 for n in range(100, 110))
+    assert got[500] == 500
