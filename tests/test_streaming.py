@@ -130,3 +130,31 @@ def test_compacted_state_gives_the_same_result(spark, small_tables, landing, tmp
     assert any("compacts_through" in r["meta"] for r in all_commits(spark, f"{root}/state"))
     expected = expected_of(job, spark, small_tables)
     assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
+
+
+@pytest.fixture(scope="module")
+def odd_landing(tmp_path_factory, odd_tables):
+    dest = str(tmp_path_factory.mktemp("odd_landing"))
+    land(odd_tables, dest, "car_listings", "id", 3, reverse=True)
+    land(odd_tables, dest, "listing_revisions", "id", 3, reverse=True)
+    land(odd_tables, dest, "listing_csv_lines", "line_no", 3, reverse=True, first_last="line_no")
+    return dest
+
+
+@pytest.mark.parametrize("job", [SJ.stream_dedup_listings, SJ.stream_current_listings, SJ.stream_csv_ingest,
+                                 SJ.stream_quarantine], ids=lambda j: j.__name__)
+def test_stream_equals_batch_on_odd_rows(spark, odd_tables, odd_landing, tmp_path, job):
+    out = job(spark, odd_tables, output_root=str(tmp_path / "out"), source_dir=odd_landing, max_files=2)
+    expected = expected_of(job, spark, odd_tables)
+    if job in (SJ.stream_dedup_listings, SJ.stream_current_listings):
+        # Differing rows tied on the deciding scrape time may resolve either way; compare the others.
+        from pyspark.sql import functions as F
+
+        raw = spark.read.parquet(f"{odd_tables}/car_listings.parquet").distinct()
+        pick = F.min if job is SJ.stream_dedup_listings else F.max
+        edge = raw.groupBy("id").agg(pick("scraped_at").alias("t"))
+        tied = raw.join(edge, "id").filter(F.col("scraped_at") == F.col("t")).groupBy("id").count().filter("count > 1")
+        open_ids = {r.id for r in tied.collect()}
+        out = out.filter(~F.col("id").isin(list(open_ids)) if open_ids else F.lit(True))
+        expected = expected.filter(~F.col("id").isin(list(open_ids)) if open_ids else F.lit(True))
+    assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
