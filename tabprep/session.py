@@ -89,3 +89,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+# Target size of one shuffle partition or input split.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    of input (at least two per core); adaptive execution then coalesces small
+    partitions and splits skewed join partitions at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }

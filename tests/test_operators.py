@@ -223,3 +223,13 @@ def test_latest_per_key_keeps_whole_rows(spark):
     got = {r.id: (r.ts, r.v) for r in cleaning.latest_per_key(df, "id", "ts").collect()}
     assert got == {1: (t + dt.timedelta(days=1), "b"), 2: (t, None)}
     assert cleaning.latest_per_key(df, "id", "ts").columns == ["id", "ts", "v"]
+
+
+def test_scale_settings_size_partitions_to_the_input():
+    from tabprep.session import scale_settings
+
+    big = scale_settings(100 * 2**40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    small = scale_settings(10 * 2**20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
