@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import PipelineConfig, names_in
-from tabprep.functions.columns import qcol
+from tabprep.functions.columns import qcol, string_columns
 from tabprep.functions.sentinel import is_sentinel
-from tabprep.functions.columns import string_columns
 from tabprep.operators.casting import cast_to_double, flags_to_int
-from tabprep.operators.cleaning import complete_row
+from tabprep.operators.cleaning import complete_row, missing_reason
 from tabprep.operators.encoding import label_encode
 from tabprep.operators.features import date_feature_exprs, keyword_flag_exprs
 
@@ -97,9 +96,7 @@ def encode_stage(
     return out
 
 
-def quarantine_reason(df: DataFrame, carry: Iterable[str] = ()):
+def quarantine_reason(df: DataFrame, carry: Iterable[str] = ()) -> Column:
     """Comma-joined names of the missing data columns, '' for a complete row."""
-    from tabprep.operators.cleaning import missing_reason
-
     _, data = _split(df, carry)
     return missing_reason(df, data)

@@ -12,6 +12,7 @@ import json
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabprep.session import exists, list_names, new_version, read_text, write_text
 
@@ -38,22 +39,35 @@ def publish(
     return path
 
 
-def latest_commit(spark: SparkSession, root: str, meta: dict | None = None) -> dict | None:
-    """The newest commit record of the table, optionally one whose meta matches."""
-    for name in reversed(list_names(spark, f"{root}/_commits")):
+def _records(spark: SparkSession, root: str) -> list[dict]:
+    """Complete commit records, oldest first.
+
+    A record cut short by a stopped writer does not parse and is skipped, so
+    its version stays invisible like any other uncommitted write.
+    """
+    out = []
+    for name in list_names(spark, f"{root}/_commits"):
         if not name.endswith(".json"):
             continue
-        record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
+        try:
+            record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
+        except ValueError:
+            continue
+        if exists(spark, record["path"]):
+            out.append(record)
+    return out
+
+
+def latest_commit(spark: SparkSession, root: str, meta: dict | None = None) -> dict | None:
+    """The newest commit record of the table, optionally one whose meta matches."""
+    for record in reversed(_records(spark, root)):
         if meta is None or all(record.get("meta", {}).get(k) == v for k, v in meta.items()):
-            if exists(spark, record["path"]):
-                return record
+            return record
     return None
 
 
 def read_committed(spark: SparkSession, root: str, meta: dict | None = None) -> DataFrame | None:
     """The current version of the table, or None when nothing was committed."""
-    from pyspark.sql.types import StructType
-
     record = latest_commit(spark, root, meta)
     if record is None:
         return None
@@ -78,13 +92,7 @@ def stage_snapshot(df: DataFrame, root: str, fmt: str = "parquet", meta: dict |
 
 def all_commits(spark: SparkSession, root: str) -> list[dict]:
     """Every commit record of an append-only table, oldest first."""
-    out = []
-    for name in list_names(spark, f"{root}/_commits"):
-        if name.endswith(".json"):
-            record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
-            if exists(spark, record["path"]):
-                out.append(record)
-    return out
+    return _records(spark, root)
 
 
 def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
@@ -92,8 +100,6 @@ def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame
 
     Without a compaction this is the union of every committed version.
     """
-    from pyspark.sql.types import StructType
-
     records = all_commits(spark, root)
     if not records:
         return None

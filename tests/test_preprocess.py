@@ -119,3 +119,14 @@ def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path,
                 .filter("format = 'rows' AND status = 'complete'").collect()]
     expected = J.featured(spark, small_tables, carry=["batch_id"]).filter(F.col("batch_id").isin(eligible))
     assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
+
+
+def test_cut_short_commit_record_is_ignored(spark, tmp_path):
+    from tabprep.sources.snapshots import publish, read_committed
+    from tabprep.session import write_text
+
+    root = str(tmp_path / "t")
+    publish(spark.createDataFrame([(1,)], "x int"), root)
+    # A commit record cut short by a stopped writer (made up for the test).
+    write_text(spark, f"{root}/_commits/99999999999999999999-deadbeef.json", '{"version": "9999')
+    assert [r.x for r in read_committed(spark, root).collect()] == [1]
