@@ -22,8 +22,8 @@ from tabprep.functions.columns import as_text, qcol, unpivot_pairs
 # task; larger ones by a distributed global sort.
 MAX_WINDOW_VALUES = 5_000_000
 
-# Vocabularies up to this many entries are broadcast to the encoding joins;
-# larger ones fall back to shuffle joins chosen by the planner.
+# Vocabulary entries broadcast to the encoding joins, over all columns; the
+# columns beyond this budget are joined with shuffle joins chosen by the planner.
 BROADCAST_MAX_ENTRIES = 1_000_000
 
 
@@ -94,14 +94,20 @@ def label_encode(
 
         vocabulary = materialize(fit_vocabulary(df, cols))
     sizes = _vocab_sizes(vocabulary)
-    small = sum(sizes.get(c, 0) for c in cols) <= BROADCAST_MAX_ENTRIES
+    # Broadcast the smallest vocabularies while they fit the shared budget;
+    # larger ones are joined by the planner's shuffle joins.
+    broadcast, budget = set(), BROADCAST_MAX_ENTRIES
+    for c in sorted(cols, key=lambda name: sizes.get(name, 0)):
+        if sizes.get(c, 0) <= budget:
+            broadcast.add(c)
+            budget -= sizes.get(c, 0)
 
     out = df
     code_exprs: dict[str, Column] = {}
     for i, c in enumerate(cols):
         v = vocabulary.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"__v{i}"), F.col("code").alias(f"__c{i}"))
-        if small:
+        if c in broadcast:
             v = F.broadcast(v)
         out = out.join(v, as_text(df, c) == F.col(f"__v{i}"), "left")
         code = F.col(f"__c{i}")

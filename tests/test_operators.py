@@ -233,3 +233,14 @@ def test_scale_settings_size_partitions_to_the_input():
     small = scale_settings(10 * 2**20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_codes_with_a_vocabulary_over_the_broadcast_budget(spark, monkeypatch):
+    from tabprep.operators import encoding as E
+
+    monkeypatch.setattr(E, "BROADCAST_MAX_ENTRIES", 3)
+    df = spark.createDataFrame([("a", str(i)) for i in range(6)] + [("b", "0")], "small string, big string")
+    out = E.label_encode(df, ["small", "big"], suffix="_code")
+    codes = {(r.small, r.big): (r.small_code, r.big_code) for r in out.collect()}
+    assert codes[("a", "1")][0] == 0.0 and codes[("b", "0")][0] == 1.0
+    assert codes[("a", "0")][1] == 0.0
