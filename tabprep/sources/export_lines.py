@@ -54,8 +54,13 @@ def field_value(fields: Column, position: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Whole repeated table rows count once."""
-    return lines.select("batch_id", "line_no", "line").distinct()
+    """Whole repeated table rows count once.
+
+    Rows equal in (batch_id, line_no) are copies of one physical line, so the
+    de-duplication keys on those two integers instead of hashing and comparing
+    whole (possibly multi-kilobyte) lines.
+    """
+    return lines.select("batch_id", "line_no", "line").dropDuplicates(["batch_id", "line_no"])
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     Only line 0 is read (the filter reaches the Parquet scan), and its copies
     are removed, so headers never wait for a pass over the whole table.
     """
-    head = lines.filter(F.col("line_no") == 0).select("batch_id", "line").distinct()
+    head = lines.filter(F.col("line_no") == 0).select("batch_id", "line").dropDuplicates(["batch_id"])
     names = F.transform(split_fields(F.col("line")), lambda f: unquote(f))
     names = F.transform(names, lambda n, i: F.when(i == 0, F.regexp_replace(n, "^" + BOM, "")).otherwise(n))
     return head.select("batch_id", names.alias("names"))
@@ -128,7 +133,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     partially aggregated ``min`` and joined back.
     """
     n_fields = F.size(split_fields(F.col("line"))).cast("int")
-    headers = lines.filter(F.col("line_no") == 0).select("batch_id", "line").distinct().select(
+    headers = lines.filter(F.col("line_no") == 0).select("batch_id", "line").dropDuplicates(["batch_id"]).select(
         "batch_id", n_fields.alias("header_fields"))
     lines = distinct_lines(lines)
     counted = lines.select("batch_id", "line_no", "line", n_fields.alias("n_fields"))
