@@ -116,13 +116,18 @@ def partitioned_feature_export(spark: SparkSession, tables_dir: str, output_root
 
 
 def csv_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the prepared listings as a CSV folder (twice, replacing) and read them back."""
+    """Write the prepared listings as a CSV folder (twice, replacing) and read them back.
+
+    The CSV folder is created by this run below ``folder`` (or the shared work
+    folder); the second write replaces the first, and nothing outside the new
+    folder is touched.
+    """
     from tabprep.plans.listing_jobs import prepared
     from tabprep.sources.csv_files import read_written_csv
 
     df = prepared(spark, tables_dir)
-    path = folder or work_dir(spark, "csv_sink")
-    write_csv(df, path, mode="overwrite")
+    path = f"{folder}/{new_version()}" if folder else work_dir(spark, "csv_sink")
+    write_csv(df, path)
     write_csv(df, path, mode="overwrite")
     return read_written_csv(spark, path, df.schema)
 
