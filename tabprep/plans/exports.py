@@ -89,3 +89,30 @@ BATCH_RECONCILIATION_SQL = (
     "LEFT JOIN (SELECT batch_id, count(*) AS n FROM car_listings GROUP BY batch_id) r USING (batch_id) "
     "LEFT JOIN (SELECT batch_id, count(DISTINCT line_no) AS n FROM listing_csv_lines WHERE line_no <> 0 "
     "AND line <> '' GROUP BY batch_id) c USING (batch_id)")
+
+_FIELDS = "regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+
+_UNQUOTE = ("list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+            "THEN replace(x[2:length(x) - 1], '\"\"', '\"') ELSE x END)")
+
+_LINES = (
+    f"WITH l AS (SELECT DISTINCT batch_id, line_no, line FROM listing_csv_lines), "
+    f"f AS (SELECT batch_id, line_no, line, {_FIELDS} AS raw FROM l), "
+    f"u AS (SELECT batch_id, line_no, line, {_UNQUOTE} AS v FROM f), "
+    "h AS (SELECT batch_id, list_transform(v, lambda x, i: CASE WHEN i = 1 THEN regexp_replace(lower(x), '^\\x{FEFF}', '') "
+    "ELSE lower(x) END) AS names FROM u WHERE line_no = 0) ")
+
+CSV_ROWS_SQL = _LINES + "SELECT u.batch_id, u.line_no, " + ", ".join(
+    (f"TRY_CAST(nullif(v[list_position(names, '{c}')], '') AS BIGINT) AS {c}" if c == "id"
+     else f"nullif(v[list_position(names, '{c}')], '') AS {c}") for c in RAW_COLUMNS
+) + " FROM u JOIN h USING (batch_id) WHERE u.line_no > 0 AND u.line <> ''"
+
+LINE_STATUS_SQL = (
+    f"WITH l AS (SELECT DISTINCT batch_id, line_no, line FROM listing_csv_lines), "
+    f"n AS (SELECT batch_id, line_no, line, CAST(CASE WHEN line = '' THEN 0 ELSE len({_FIELDS}) END AS INTEGER) "
+    "AS n_fields FROM l), hd AS (SELECT batch_id, n_fields AS header_fields FROM n WHERE line_no = 0), "
+    "fr AS (SELECT batch_id, line, min(line_no) AS first_no FROM l WHERE line_no > 0 GROUP BY ALL) "
+    "SELECT n.batch_id, n.line_no, n.n_fields, CASE WHEN n.line_no = 0 THEN 'header' WHEN n.line = '' THEN 'blank' "
+    "WHEN n.line_no > fr.first_no THEN 'repeat' WHEN n.n_fields < hd.header_fields THEN 'short' "
+    "WHEN n.n_fields > hd.header_fields THEN 'extra' ELSE 'ok' END AS status FROM n JOIN hd USING (batch_id) "
+    "LEFT JOIN fr ON fr.batch_id = n.batch_id AND fr.line = n.line")

@@ -187,3 +187,14 @@ def test_preprocess_csv_exports_schema(spark, tables):
     out = X.preprocess_csv_exports(spark, tables)
     assert len(out.columns) == 36 and out.count() > 0
     assert Counter(t for _, t in out.dtypes) == Counter({"double": 18, "int": 18})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_csv_rows_and_line_status_match_reference_sql(spark, tables, folder):
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+
+    d = tables.replace("sf0.01", folder)
+    con = duck_for(d)
+    assert_same_rows(X.csv_scan(spark, d), con, X.CSV_ROWS_SQL)
+    assert_same_rows(X.csv_line_validation(spark, d), con, X.LINE_STATUS_SQL)
