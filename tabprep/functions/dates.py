@@ -8,13 +8,47 @@ instant the text names in UTC.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Pattern letters that stand for fixed-width numbers when repeated.
+_NUMERIC_LETTERS = set("yMdHhms")
+
+
+def pattern_shape(fmt: str) -> str | None:
+    """A regular expression for the exact text shape of a numeric pattern.
+
+    Each run of a numeric pattern letter becomes that many digits and every
+    other character stands for itself, so ``dd/MM/yyyy HH:mm`` accepts exactly
+    two digits, '/', two digits, '/', four digits, a blank, two digits, ':'
+    and two digits.  Patterns with month names, quotes or other letters give
+    None (no shape check).
+    """
+    out = []
+    for run in re.findall(r"(([A-Za-z])\2*|[^A-Za-z])", fmt):
+        text = run[0]
+        if text[0].isalpha():
+            if text[0] not in _NUMERIC_LETTERS or (text[0] == "M" and len(text) > 2):
+                return None
+            out.append(r"\d{%d}" % len(text))
+        elif text == "'":
+            return None
+        else:
+            out.append(re.escape(text))
+    return "^" + "".join(out) + "$"
+
 
 def parse_date_text(c: Column, fmt: str) -> Column:
-    """Strict parse with a Spark datetime pattern; anything else gives NULL."""
-    return F.try_to_timestamp(c, F.lit(fmt))
+    """Strict parse with a Spark datetime pattern; anything else gives NULL.
+
+    For numeric patterns the text must also have the pattern's exact shape,
+    so the rule holds even in a session that uses the lenient legacy parser.
+    """
+    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    shape = pattern_shape(fmt)
+    return parsed if shape is None else F.when(c.rlike(shape), parsed)
 
 
 def as_utc_instant(local_reading: Column) -> Column:

@@ -244,3 +244,21 @@ def test_codes_with_a_vocabulary_over_the_broadcast_budget(spark, monkeypatch):
     codes = {(r.small, r.big): (r.small_code, r.big_code) for r in out.collect()}
     assert codes[("a", "1")][0] == 0.0 and codes[("b", "0")][0] == 1.0
     assert codes[("a", "0")][1] == 0.0
+
+
+def test_date_shape_holds_under_the_legacy_parser(spark):
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        df = spark.createDataFrame([("5/1/2024 9:05",), ("05/01/2024 09:05",), ("05/01/2024 09:05:33",)], "d string")
+        got = [r.publication_Day for r in features.date_features(df, "d", as_of="2025-01-01").collect()]
+        assert got == [None, 5, None]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+
+
+def test_pattern_shape():
+    from tabprep.functions.dates import pattern_shape
+
+    assert pattern_shape("dd MMM yyyy") is None and pattern_shape("yyyy'T'HH") is None
+    assert pattern_shape("yyyy-MM-dd") is not None
