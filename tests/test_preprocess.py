@@ -130,3 +130,27 @@ def test_cut_short_commit_record_is_ignored(spark, tmp_path):
     # A commit record cut short by a stopped writer (made up for the test).
     write_text(spark, f"{root}/_commits/99999999999999999999-deadbeef.json", '{"version": "9999')
     assert [r.x for r in read_committed(spark, root).collect()] == [1]
+
+
+def test_encoded_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck):
+    assert_same_rows(J.encode_stage(spark, odd_tables), odd_duck, J.ENCODED_LISTINGS_SQL)
+
+
+def test_restart_reuses_the_featured_snapshot(spark, small_tables, tmp_path):
+    from tabprep.config import RAW_COLUMNS
+    from tabprep.plans import stages
+    from tabprep.session import new_version
+    from tabprep.sources.snapshots import all_commits, stage_snapshot
+    from tabprep.tables import read_table
+
+    cfg = J.config_for(spark, small_tables)
+    raw = read_table(spark, small_tables, "car_listings").select(*RAW_COLUMNS)
+    root = str(tmp_path / "run")
+    meta = P.run_key(raw, cfg)
+    stage_snapshot(stages.feature_stage(stages.prepare_stage(raw, cfg), cfg), f"{root}/featured", meta=meta)
+    # A final output left half-written by a stopped run: data without a commit record.
+    spark.createDataFrame([(1.0,)], "x double").write.parquet(f"{root}/final/data/{new_version()}")
+    out = P.run_pipeline(spark, raw, cfg, root)
+    assert len(all_commits(spark, f"{root}/featured")) == 1
+    assert len(all_commits(spark, f"{root}/final")) == 1
+    assert normalized_rows(out.collect()) == normalized_rows(J.encode_stage(spark, small_tables).collect())
