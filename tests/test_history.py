@@ -144,8 +144,10 @@ def test_consecutive_pairs_split_a_hot_key(spark):
     rows = [(5, t0 + dt.timedelta(minutes=i), i % 3) for i in range(400)]
     rows += [(k, t0 + dt.timedelta(minutes=i), i) for k in (1, 9) for i in range(3)]
     df = spark.createDataFrame(rows, "id int, ts timestamp, v int")
-    pairs = consecutive_pairs(df, "id", "ts", partitions=7)
-    got = sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in pairs.collect())
+    spread = consecutive_pairs(df, "id", "ts", partitions=7, max_window_rows=0)
+    window = consecutive_pairs(df, "id", "ts")
+    got = sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in spread.collect())
+    assert got == sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in window.collect())
     expected = []
     for k in (1, 5, 9):
         ts = sorted(r[1] for r in rows if r[0] == k)
@@ -179,3 +181,10 @@ def test_components_on_chains_and_singletons(spark):
     assert all(got[n] == 1 for n in range(1, 41))
     assert all(got[n] == 100 for n in range(100, 110))
     assert got[500] == 500
+
+
+def test_rescrape_changes_on_the_distributed_path(spark, tables, duck, monkeypatch):
+    from tabprep.operators import sequences
+
+    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 0)
+    assert_same_rows(H.rescrape_change_counts(spark, tables), duck, H.RESCRAPE_CHANGES_SQL)
