@@ -148,3 +148,32 @@ RESCRAPE_CHANGES_SQL = (
     + " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, count(*) AS n_pairs, count(*) FILTER (WHERE \"ch_{c}\") AS n_changed "
         "FROM o WHERE has_prev" for c in _COMPARED))
+
+_EVENT_ORDER = ("revised_at DESC, change DESC NULLS LAST, price DESC NULLS LAST, mileage DESC NULLS LAST, "
+                "condition DESC NULLS LAST, equipment DESC NULLS LAST")
+
+
+def _last(field: str, setting: str) -> str:
+    return (f"(SELECT {field} FROM a WHERE a.id = b.id AND ({setting}) ORDER BY {_EVENT_ORDER} LIMIT 1)")
+
+
+_SETS_STATUS = "change IN ('sold', 'relist')"
+_SETS_PRICE = ("(change = 'price' AND price IS NOT NULL AND NOT isnan(price)) "
+               "OR (change = 'relist' AND price IS NOT NULL)")
+_SETS_MILEAGE = "change IN ('relist', 'edit') AND mileage IS NOT NULL"
+_SETS_CONDITION = "change = 'edit' AND condition IS NOT NULL"
+_SETS_EQUIPMENT = "change = 'edit' AND equipment IS NOT NULL"
+_STATUS_OF = "CASE change WHEN 'sold' THEN 'sold' ELSE 'active' END"
+
+CURRENT_LISTINGS_SQL = (
+    "WITH b AS (SELECT id, scraped_at, price, mileage, condition, equipment FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY id ORDER BY scraped_at DESC, price DESC NULLS LAST, mileage DESC NULLS LAST, condition DESC "
+    "NULLS LAST, equipment DESC NULLS LAST) AS rn FROM car_listings) WHERE rn = 1), "
+    "a AS (SELECT DISTINCT r.* FROM listing_revisions r JOIN b ON r.id = b.id AND r.revised_at > b.scraped_at) "
+    "SELECT b.id, "
+    f"coalesce({_last(_STATUS_OF, _SETS_STATUS)}, 'active') AS status, "
+    f"CASE WHEN {_last('1', _SETS_PRICE)} IS NULL THEN b.price ELSE {_last('price', _SETS_PRICE)} END AS price, "
+    f"coalesce({_last('mileage', _SETS_MILEAGE)}, b.mileage) AS mileage, "
+    f"coalesce({_last('condition', _SETS_CONDITION)}, b.condition) AS condition, "
+    f"coalesce({_last('equipment', _SETS_EQUIPMENT)}, b.equipment) AS equipment, "
+    "coalesce((SELECT max(revised_at) FROM a WHERE a.id = b.id), b.scraped_at) AS updated_at FROM b")

@@ -188,3 +188,11 @@ def test_rescrape_changes_on_the_distributed_path(spark, tables, duck, monkeypat
 
     monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 0)
     assert_same_rows(H.rescrape_change_counts(spark, tables), duck, H.RESCRAPE_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_listings_match_reference_sql(spark, tables, folder):
+    from tests.conftest import duck_for
+
+    d = tables.replace("sf0.01", folder)
+    assert_same_rows(H.upsert_current_listings(spark, d), duck_for(d), H.CURRENT_LISTINGS_SQL)
