@@ -344,3 +344,14 @@ def price_outlier_report(spark: SparkSession, tables_dir: str, min_peers: int =
                            F.abs(F.col("price") - F.col("peer_median")) / (F.lit(1.4826) * F.col("peer_mad"))))
     out = scored.filter(F.coalesce(F.col("robust_z") > z, F.col("price") != F.col("peer_median")))
     return out.select("id", "brand", "model", "year", "price", "n_peers", "peer_median", "peer_mad", "robust_z")
+
+# Columns after the scrape time that break ties between differing rows.
+_TIE_BREAK = [c for c in RAW_COLUMNS if c != "id"] + ["batch_id"]
+
+LATEST_LISTINGS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, "
+    + ", ".join(f"{q(c)} DESC NULLS LAST" for c in _TIE_BREAK) + ") AS rn FROM car_listings) WHERE rn = 1")
+
+FIRST_SCRAPES_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at ASC, "
+    + ", ".join(f"{q(c)} ASC NULLS FIRST" for c in _TIE_BREAK) + ") AS rn FROM car_listings) WHERE rn = 1")

@@ -80,3 +80,15 @@ def test_latest_listing_per_id(spark, tables, folder):
     from tests.compare import norm
     cand = {tuple(norm(v) for v in c) for c in candidates}
     assert all(tuple(norm(v) for v in r) in cand for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_and_first_rows_match_reference_sql(spark, tables, folder):
+    from tabprep.operators.cleaning import earliest_per_key
+    from tests.conftest import duck_for
+
+    d = tables.replace("sf0.01", folder)
+    con = duck_for(d)
+    assert_same_rows(R.latest_listing_per_id(spark, d), con, R.LATEST_LISTINGS_SQL)
+    first = earliest_per_key(spark.read.parquet(f"{d}/car_listings.parquet"), "id", "scraped_at")
+    assert_same_rows(first, con, R.FIRST_SCRAPES_SQL)
