@@ -105,39 +105,47 @@ def profile(df: DataFrame, stage: Column, numeric: Iterable[str]) -> DataFrame:
     """Per (stage, column): rows, NULLs, distinct values and numeric statistics.
 
     ``stage`` is an array<string> expression naming the stages a row belongs
-    to (a row can count in several).  Distinct values are counted exactly with
-    one shuffle of (stage, column, value) keys, combined map-side first; the
-    numeric statistics come from one aggregation per stage.
+    to (a row can count in several).  The data is scanned once: cells are
+    counted per (stage, column, value) with map-side partial aggregation, and
+    every figure comes from that table of distinct values.  Numeric columns
+    are converted with the strict double rule; the mean is a count-weighted
+    sum and the sample deviation a second, exact pass over the distinct
+    values, so no statistic needs the raw rows again.
     """
     names = list(df.columns)
-    numeric = names_in(names, numeric)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    staged = df.select("*", F.explode(stage).alias("__stage"))
-
-    pairs = staged.select(
-        F.col("__stage").alias("stage"),
-        F.explode(unpivot_pairs(df, names, lambda n: as_text(df, n))).alias("p"))
-    per_value = pairs.groupBy("stage", F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value")).agg(
+    numeric = set(names_in(names, numeric))
+    staged = df.select(F.explode(stage).alias("stage"), F.explode(unpivot_pairs(df, names, lambda n: as_text(df, n))).alias("p"))
+    per_value = staged.groupBy("stage", F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value")).agg(
         F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("stage", "column_name").agg(
+    from tabprep.session import materialize
+
+    per_value = materialize(per_value)
+    is_num = F.col("column_name").isin(sorted(numeric)) if numeric else F.lit(False)
+    v = F.when(is_num, to_double(F.col("value")))
+    valued = per_value.withColumn("v", v)
+    first = valued.groupBy("stage", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count(F.lit(1)).alias("distinct_count"),
-    )
-
-    values = {c: to_double(qcol(c), types[c]) for c in numeric}
-    stats_one = staged.groupBy(F.col("__stage").alias("stage")).agg(*numeric_stat_aggs(values))
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{f}__{i}").alias(f) for f in STAT_FIELDS])
-        for i, c in enumerate(numeric)
-    ]
-    stats = stats_one.select("stage", F.explode(F.array(*structs)).alias("r")).select("stage", "r.*")
-
-    out = per_column.join(stats, ["stage", "column_name"], "left")
+        F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("num_n"),
+        F.sum(F.col("v") * F.col("n")).alias("num_sum"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ).withColumn("mean", F.col("num_sum") / F.col("num_n"))
+    spread = valued.join(first.select("stage", "column_name", "mean"), ["stage", "column_name"]).groupBy(
+        "stage", "column_name").agg(F.sum(F.col("n") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean")))
+                                    .alias("m2"))
+    out = first.join(spread, ["stage", "column_name"])
+    numeric_col = F.col("column_name").isin(sorted(numeric)) if numeric else F.lit(False)
+    n = F.coalesce(F.col("num_n"), F.lit(0))
     return out.select(
         "stage", "column_name", F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
         F.col("distinct_count").cast("bigint"),
-        *[F.col(f).cast(t).alias(f) for f, t in STAT_FIELDS.items()],
+        F.when(numeric_col, n).cast("bigint").alias("n"),
+        F.when(numeric_col & (n > 0), F.col("mean")).cast("double").alias("mean"),
+        F.when(numeric_col & (n > 1), F.sqrt(F.col("m2") / (n - 1))).cast("double").alias("stddev"),
+        F.when(numeric_col, F.col("min")).cast("double").alias("min"),
+        F.when(numeric_col, F.col("max")).cast("double").alias("max"),
     )
 
 
