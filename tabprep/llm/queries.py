@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm import byte_pairs, packing, toxicity
+from tabprep.llm import byte_pairs, exact_copies, packing, personal_data, secrets, toxicity
 from tabprep.llm.corpus import read_corpus, tokenizer_file
+from tabprep.llm.spans import count_kind, spell
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +37,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled))
     return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the given kinds, a digest of their spans, and all spans spelled out."""
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(spell(base).cast("binary"), 256).alias("base_sha256"), spell(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    return _span_report(secrets.find_secrets(read_corpus(spark, tables_dir)), ("assign", "access", "hex"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds addresses, phone, card and account numbers."""
+    return _span_report(personal_data.find_personal_data(read_corpus(spark, tables_dir)), ("email", "ip", "card", "phone"))
+
+
+def exact_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of those that have the same text but for blanks."""
+    return exact_copies.find_exact_copies(read_corpus(spark, tables_dir))
