@@ -1,15 +1,13 @@
-"""Connected components of nodes linked through shared groups.
-
-Input is a membership table ``(node, group)``: all nodes of a group are
-linked, without ever emitting the pairs.  Each group is first named by its
-smallest node, so later rounds shuffle integers only.  Labels start as the
-smallest group name a node belongs to and shrink by min-label propagation
-through the groups, plus pointer jumping
-(``label = label(label)``), which halves path lengths each round; the loop ends
-when a round changes no label.  Every round is cut with a reliable checkpoint
-so lineage stays short and a lost executor only recomputes one round.  Joins
-on a very large group are split by adaptive execution's skew handling, and
-group minima are partial aggregates.
+"""Connected components of nodes that edges or shared groups link.
+
+Edges run from a larger node to a smaller one.  Each round first moves every
+edge's lower end to the smallest neighbour of that end, then ties all lower
+neighbours of a node to the smallest of them.  Paths shorten by a factor each
+round, so the number of rounds grows with the logarithm of the longest path;
+the edges end as stars around the smallest node of each component.
+
+Every step is written to a table, so lineage stays short, sizes are known to the
+planner, and the joins on a node with very many neighbours can be split.
 """
 
 from __future__ import annotations
@@ -17,37 +15,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.session import materialize
+from tabprep.session import Scratch
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
+
 
-MAX_ROUNDS = 64
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and checksum of the edges; equal edge sets have equal ones."""
+    mixed = F.xxhash64("high", "low")
+    return tuple(edges.agg(F.count("*"), F.sum(mixed % 1_000_003), F.bit_xor(mixed)).first())
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the edge table ``(a, b)`` but the smallest of each component.
+
+    The component is its smallest node.  Edges with a null end and loops are left out.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    stars = scratch.keep(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    before = _fingerprint(stars)
+    while before[0]:
+        lower = scratch.keep(_smallest(stars))
+        jumped = scratch.keep(stars.join(lower, F.col("low") == F.col("node"), "left").select(
+            "high", F.coalesce("smallest", "low").alias("low")).distinct())
+        root = scratch.keep(_smallest(jumped))
+        tied = jumped.join(root, F.col("high") == F.col("node")).select(
+            F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
+        stars = scratch.keep(tied.filter("high != low").distinct())
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def connected_components(memberships: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; the component is its smallest node.
 
-    ``memberships`` has columns ``node`` and ``group``; ``nodes`` has column
-    ``node`` and may hold nodes with no group (they stay alone).  Groups may be
-    wide keys (long texts): each is replaced once by its smallest member, so
-    the propagation rounds shuffle only integers.
+    ``memberships`` has columns ``node`` and ``group``: all nodes of a group are
+    linked, without ever emitting the pairs.  ``nodes`` has column ``node`` and may
+    hold nodes with no group, which stay alone.
     """
-    wide = memberships.select("node", "group")
-    reps = wide.groupBy("group").agg(F.min("node").alias("rep"))
-    m = materialize(wide.join(reps, "group").select("node", F.col("rep").alias("group")).distinct())
-    start = m.groupBy("node").agg(F.min("group").alias("seed"))
-    labels = materialize(nodes.select("node").distinct().join(start, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("seed", "node")).alias("label")))
-    for _ in range(max_rounds):
-        group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        via_group = m.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("glabel"))
-        step = labels.join(via_group, "node", "left").select(
-            "node", F.least("label", F.coalesce("glabel", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    scratch = Scratch(memberships.sparkSession, "groups")
+    members = memberships.select("node", "group").filter("node is not null and group is not null")
+    first = scratch.keep(members.groupBy(F.col("group").alias("g")).agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                         .filter("first != last").select("g", "first"))
+    edges = members.join(first, F.col("group") == F.col("g")).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    found = scratch.keep(linked_components(edges).withColumnRenamed("node", "linked"))
+    return nodes.select("node").distinct().join(found, F.col("node") == F.col("linked"), "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

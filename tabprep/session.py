@@ -51,6 +51,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Scratch:
+    """Intermediate tables of one run, as Parquet in the folder that all executors share.
+
+    A written table cuts the lineage: an executor that is lost afterwards costs no
+    recomputation.  It also gives later joins the true size of their input, and
+    lets adaptive execution split a join on a frequent key, which it cannot do
+    right below an aggregation.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder, self._tables = spark, work_dir(spark, job), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df``, computed once."""
+        path = f"{self._folder}/{self._tables:04d}"
+        self._tables += 1
+        df.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
