@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.session import work_dir
-
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """One Parquet table of a folder of tables, on any file system that Spark reads."""
@@ -43,20 +41,3 @@ def with_id(docs: DataFrame, id_col: str, fields: str) -> T.StructType:
     """Schema of the id column followed by ``fields``, which are written as DDL."""
     return T.StructType([id_field(docs, id_col), *T.StructType.fromDDL(fields).fields])
 
-
-class Scratch:
-    """Intermediate tables of one run, as Parquet in the folder that all executors share.
-
-    A written table cuts the lineage: an executor that is lost afterwards costs no
-    recomputation, and joins see the table's true size.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self._spark, self._folder, self._tables = spark, work_dir(spark, job), 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df``, computed once."""
-        path = f"{self._folder}/{self._tables:04d}"
-        self._tables += 1
-        df.write.option("compression", "zstd").parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)

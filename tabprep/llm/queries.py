@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm import byte_pairs, exact_copies, packing, personal_data, secrets, toxicity
+from tabprep.llm import (
+    byte_pairs, exact_copies, neighbours, packing, personal_data, quality, repeated_passages as passages, secrets,
+    similar_documents as similar, toxicity,
+)
 from tabprep.llm.corpus import read_corpus, tokenizer_file
 from tabprep.llm.spans import count_kind, spell
 
@@ -59,3 +62,33 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of those that have the same text but for blanks."""
     return exact_copies.find_exact_copies(read_corpus(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return neighbours.nearest_vectors(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to train on.
+
+    Grades are 0 for poor texts, 1 for good ones that are toxic and 2 for the others.
+    """
+    docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
+    graded = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2))
+    rated = toxicity.labelled_texts(docs, graded, "grade", ~_held_out(), quality.TRAINING_ROWS).collect()
+    model = quality.fit_grades([r["text"] for r in rated], [r["label"] for r in rated])
+    grades = quality.grade_documents(docs, model)
+    good = F.get("at_least", F.lit(0))
+    return grades.select("doc_id", "expected_grade", good.alias("p_good"), F.get("at_least", F.lit(1)).alias("p_clean"),
+                         F.coalesce(good >= 0.5, F.lit(True)).alias("selected"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return similar.group_similar_documents(read_corpus(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that several documents share, and where they lie."""
+    return passages.find_repeated_passages(read_corpus(spark, tables_dir))

@@ -134,3 +134,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=schema.fieldNames())
 
     return id_and_text(docs, id_col, text_col).mapInArrow(score, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, from_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores ``from_score`` or more; a null text counts as empty."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            yield batch.filter(pa.array([model.score(text or "") < from_score for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
