@@ -6,8 +6,9 @@ Those that end together in one group are equal; no digest takes part.  The runs
 of bytes grow, so even very long texts need few rounds, and after the first one
 only documents with company are looked at again.
 
-Rows meet the sizes of their groups in a join, which adaptive execution splits
-when one group holds a large share of all rows.
+Rows meet the sizes of their groups in a sort-merge join at every size of the
+table: adaptive execution splits it when one group holds a large share of all
+rows, and no task has to hold the groups.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _resolved(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool) ->
     rows = rows.withColumn("head", F.substring(_plain(text), 1, FIRST_BYTES))
     shared = scratch.keep(rows.groupBy(F.col("head").alias("shared")).count().filter("count > 1").select("shared"))
     crowded = F.col("shared").isNotNull()
-    state = scratch.keep(rows.join(shared, F.col("head") == F.col("shared"), "left").select(
+    state = scratch.keep(rows.join(shared.hint("merge"), F.col("head") == F.col("shared"), "left").select(
         F.monotonically_increasing_id().alias("row_no"), "id", *carried,
         F.col("text") if whole_rows else F.when(crowded, text).alias("text"),
         F.char_length(text).alias("chars"), F.sha2(_plain(text), 256).alias("sha"), F.col("shared").alias("team"),
@@ -57,7 +58,8 @@ def _resolved(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool) ->
         teams = teams.select(F.col("team").alias("t"), F.col("digit").alias("d"), F.col("ended").alias("e"), "members", "first", "best")
         alone = F.col("members").isNull()
         done = alone | F.col("ended")
-        joined = going.join(teams, (F.col("team") == F.col("t")) & (F.col("digit") == F.col("d")) & (F.col("ended") == F.col("e")), "left")
+        same_team = (F.col("team") == F.col("t")) & (F.col("digit") == F.col("d")) & (F.col("ended") == F.col("e"))
+        joined = going.join(teams.hint("merge"), same_team, "left")
         state = scratch.keep(joined.select(
             "row_no", "id", *carried, F.col("text") if whole_rows else F.when(~done, F.col("text")).alias("text"), "chars", "sha",
             F.col("first").cast("string").cast("binary").alias("team"), done.alias("done"),
