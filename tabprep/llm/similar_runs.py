@@ -13,7 +13,9 @@ connect is split into clusters, and each cluster is compared exactly in tiles:
 * pairs that earlier links already connect are skipped, so a tile returns fewer
   links than it has runs, however alike they are.
 
-Equal runs are one node from the start.
+Equal runs are one node from the start.  Joins with texts and band keys are
+sort-merge joins at every size of the table, so that a frequent key can be split
+and no task has to hold one side.
 """
 
 from __future__ import annotations
@@ -145,7 +147,7 @@ def link_similar_runs(
     shared = keyed.groupBy(F.col("key").alias("k")).agg(
         F.min("node").alias("first"), F.max("node").alias("last"), *([F.count("*").alias("runs")] if copies_meet else []))
     shared = scratch.keep(shared.filter("runs > 1" if copies_meet else "first != last").select("k", "first"))
-    met = scratch.keep(keyed.join(shared, F.col("key") == F.col("k")).drop("key", "k").distinct())
+    met = scratch.keep(keyed.join(shared.hint("merge"), F.col("key") == F.col("k")).drop("key", "k").distinct())
 
     near = scratch.keep(linked_components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))))
     near = scratch.keep(near.union(near.select("component", "component").distinct()).toDF("n", "cluster"))
@@ -176,7 +178,7 @@ def link_similar_runs(
         pairs = similar_pairs([np.frombuffer(hashes[i], np.uint64) for i in first]) if len(nodes) > 1 else []
         return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.int64()), "b": pa.array([nodes[b] for _, b in pairs], pa.int64())})
 
-    sets = texts.join(wanted, F.col("id") == F.col("of")).select("text", "wanted").mapInArrow(
+    sets = texts.join(wanted.hint("merge"), F.col("id") == F.col("of")).select("text", "wanted").mapInArrow(
         gather, "cluster long, node long, tiles array<string>, hashes binary")
     tiled = sets.select("cluster", F.explode("tiles").alias("tile"), "node", "hashes")
     links = tiled.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
