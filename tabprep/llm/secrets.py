@@ -127,7 +127,7 @@ def _scanned(docs: DataFrame, rules: tuple[SecretRule, ...], id_col: str, text_c
     if indexed:
         wanted = set().union(*[trigrams(s) for r in indexed for clause in mandatory_strings(r.pattern) for s in clause])
         hits = candidates(trigram_index(rows, wanted), indexed).withColumnRenamed("id", "hit")
-        rows = rows.join(hits, F.col("id").eqNullSafe(F.col("hit")), "left")
+        rows = rows.join(hits.hint("merge"), F.col("id").eqNullSafe(F.col("hit")), "left")
     found = []
     for rank, rule in enumerate(rules):
         spans = match_spans(F.col("text"), rule.pattern, rule.kind, rank,

@@ -57,4 +57,4 @@ def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spared = F.min((F.col(id_col) != F.col("component_id")).cast("int"))
     gone = Scratch(docs.sparkSession, "similar-documents").keep(
         groups.groupBy(F.col(id_col).alias("gone")).agg(spared.alias("all")).filter("all = 1").select("gone"))
-    return docs.join(gone, F.col(id_col) == F.col("gone"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col(id_col) == F.col("gone"), "left_anti")
