@@ -3,14 +3,14 @@
 Copied passages rarely keep to line breaks, so paragraphs are cut by content: for
 each of several hash functions, the smallest shingle hash of every window, its
 MinHash, marks where a paragraph of fixed length starts.  Two documents that
-share a passage mark it at the same words.  Paragraphs with an equal MinHash are
-compared exactly, and what is similar is one cluster.
+share a passage mark it at the same words.  With a second MinHash, that of the
+paragraph, it makes a band key; paragraphs with an equal key are compared
+exactly, and what is similar is one cluster.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,28 +21,42 @@ from tabprep.session import Scratch
 # A copied passage of WINDOW + PARAGRAPH + 3 words, 51, always holds a marked paragraph in full.
 WINDOW = 32
 PARAGRAPH = 16
-# Hash functions.  Each marks a paragraph of a changed copy alike with the probability of their similarity.
+# Keys of a paragraph come from this many pairs of hash functions; the first of each pair also marks its start.
 BANDS = 2
 
+_PLACE_BITS = np.uint64((1 << 28) - 1)
+
+
+def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of every window of ``width`` values."""
+    least, covered = values, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least = np.minimum(least[: len(least) - step], least[step:])
+        covered += step
+    return least
+
 
 def _paragraphs():
     def cut(hashes: np.ndarray) -> Cut:
-        starts, keys = [], []
+        starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         if len(hashes) >= PARAGRAPH:
+            # The place in the low bits travels with the hash, so each window's minimum tells where it is.
+            place = np.arange(len(hashes), dtype=np.uint64)
             for band in range(BANDS):
-                mixed = mix(hashes + np.uint64(band + 1))
-                windows = sliding_window_view(mixed, min(WINDOW, len(mixed)))
-                marked = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+                mixed = mix(hashes + np.uint64(2 * band + 1))
+                least = _window_minima((mixed & ~_PLACE_BITS) | place, min(WINDOW, len(hashes)))
+                marked = (least[np.append(True, least[1:] != least[:-1])] & _PLACE_BITS).astype(np.int64)
                 marked = marked[marked + PARAGRAPH <= len(hashes)]
+                second = _window_minima(mix(hashes + np.uint64(2 * band + 2)), PARAGRAPH)
                 starts.append(marked)
-                keys.append(mixed[marked].view(np.int64))
-        start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-        key = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-        nodes = digests(hashes, start, PARAGRAPH) if len(start) else np.zeros(0, np.int64)
+                keys.append(mix(mixed[marked] * np.uint64(3) + second[marked]))
+        start, key = np.concatenate(starts), np.concatenate(keys)
+        nodes = digests(hashes, start, PARAGRAPH) if len(start) else start
         # A paragraph that its document repeats counts once for each key.
-        _, first = np.unique(np.stack([nodes, key]), axis=1, return_index=True)
+        _, first = np.unique(mix(nodes.view(np.uint64)) + key, return_index=True)
         size = np.full(len(first), PARAGRAPH)
-        return Cut(start[first], size, size, nodes[first], list(key[first, None]))
+        return Cut(start[first], size, size, nodes[first], list(key[first, None].view(np.int64)))
 
     return cut
 
