@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import unicodedata
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Any, Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -124,7 +124,6 @@ class PipelineConfig:
     weekend_days: tuple[int, ...] = WEEKEND_DAYS
     sentinel: str = SENTINEL
     as_of: _dt.date | None = None
-    extra: Mapping[str, Any] = field(default_factory=dict)
 
     def with_as_of(self, as_of: _dt.date | str | None) -> "PipelineConfig":
         """Fix the run date once, so every feature of one run uses the same day."""
@@ -140,7 +139,8 @@ class PipelineConfig:
 
         Recognised keys under ``preprocessing``: ``useless_columns``,
         ``equipment_types``, ``equipment_mapping`` and ``column_types`` with
-        ``boolean_columns``, ``numeric_columns`` and ``categorical_columns``.
+        ``boolean_columns``, ``numeric_columns`` and ``categorical_columns``, and
+        ``date_format``, ``weekend_days`` (Sunday is 1) and ``sentinel``.
         """
         pre = conf.get("preprocessing", conf)
         keywords = list(pre.get("equipment_types", [t.keyword for t in DEFAULT_TERMS]))
@@ -157,6 +157,9 @@ class PipelineConfig:
             numeric_columns=tuple(types.get("numeric_columns", DEFAULT_NUMERIC)),
             categorical_columns=tuple(types.get("categorical_columns", DEFAULT_CATEGORICAL)),
             terms=tuple(terms),
+            date_format=pre.get("date_format", DATE_FORMAT),
+            weekend_days=tuple(int(d) for d in pre.get("weekend_days", WEEKEND_DAYS)),
+            sentinel=pre.get("sentinel", SENTINEL),
         )
 
     @classmethod

@@ -2,8 +2,8 @@
 
 ``parse_date_text`` reads the text in the session time zone, so the calendar
 fields Spark extracts from it (year, month, weekday, date) are the ones written,
-whatever the session zone.  ``as_utc_instant`` turns that reading into the
-instant the text names in UTC.
+whatever the session zone.  ``parse_utc_text`` gives the instant that the text
+names in UTC.
 """
 
 from __future__ import annotations
@@ -51,9 +51,15 @@ def parse_date_text(c: Column, fmt: str) -> Column:
     return parsed if shape is None else F.when(c.rlike(shape), parsed)
 
 
-def as_utc_instant(local_reading: Column) -> Column:
-    """The instant of a wall-clock reading taken as UTC (no-op in a UTC session)."""
-    return F.from_utc_timestamp(local_reading, F.current_timezone())
+def parse_utc_text(c: Column, fmt: str) -> Column:
+    """The instant that a text names when read as UTC; as strict as ``parse_date_text``.
+
+    The offset is part of what is parsed, so a time that the session's zone skips
+    in spring is not moved.
+    """
+    parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(f"{fmt} xx"))
+    shape = pattern_shape(fmt)
+    return parsed if shape is None else F.when(c.rlike(shape), parsed)
 
 
 def utc_date(ts: Column) -> Column:

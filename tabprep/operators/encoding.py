@@ -12,19 +12,12 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.config import names_in
 from tabprep.functions.columns import as_text, qcol, unpivot_pairs
-
-# Columns with at most this many distinct values are ranked by a window in one
-# task; larger ones by a distributed global sort.
-MAX_WINDOW_VALUES = 5_000_000
-
-# Vocabulary entries broadcast to the encoding joins, over all columns; the
-# columns beyond this budget are joined with shuffle joins chosen by the planner.
-BROADCAST_MAX_ENTRIES = 1_000_000
+from tabprep.operators.ranking import global_ranks
 
 
 def category_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -35,27 +28,14 @@ def category_counts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def rank_codes(counts: DataFrame, max_window_rows: int = MAX_WINDOW_VALUES,
-               group: Sequence[str] = ("column_name",)) -> DataFrame:
+def rank_codes(counts: DataFrame, group: Sequence[str] = ("column_name",)) -> DataFrame:
     """Add the dense 0-based ``code`` of each value within its group (column).
 
-    The counts are checkpointed and their size per group counted (one row per
-    group).  When every group has at most ``max_window_rows`` values, a window
-    ranks each group in one task; otherwise the ranks come from a
-    range-partitioned global sort (``global_ranks``), so no task holds a whole
-    group.
+    The ranks come from one range-partitioned sort over all groups, so no task
+    holds a whole group, however many distinct values it has.
     """
-    from tabprep.operators.ranking import global_ranks
-    from tabprep.session import materialize
-
-    group = list(group)
-    counts = materialize(counts)
-    largest = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    order = [F.desc("n_rows"), F.asc_nulls_first("value")]
-    if largest <= max_window_rows:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return counts.withColumn("code", (F.row_number().over(w) - 1).cast("double"))
     keyed = counts.withColumn("__group", F.struct(*group))
+    order = [F.desc("n_rows"), F.asc_nulls_first("value")]
     ranked = global_ranks(keyed, "__group", order, name="code").drop("__group")
     return ranked.withColumn("code", F.col("code").cast("double"))
 
@@ -94,21 +74,12 @@ def label_encode(
 
         vocabulary = materialize(fit_vocabulary(df, cols))
     sizes = _vocab_sizes(vocabulary)
-    # Broadcast the smallest vocabularies while they fit the shared budget;
-    # larger ones are joined by the planner's shuffle joins.
-    broadcast, budget = set(), BROADCAST_MAX_ENTRIES
-    for c in sorted(cols, key=lambda name: sizes.get(name, 0)):
-        if sizes.get(c, 0) <= budget:
-            broadcast.add(c)
-            budget -= sizes.get(c, 0)
 
     out = df
     code_exprs: dict[str, Column] = {}
     for i, c in enumerate(cols):
         v = vocabulary.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"__v{i}"), F.col("code").alias(f"__c{i}"))
-        if c in broadcast:
-            v = F.broadcast(v)
         out = out.join(v, as_text(df, c) == F.col(f"__v{i}"), "left")
         code = F.col(f"__c{i}")
         if on_missing == "error":

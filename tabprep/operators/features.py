@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabprep.config import DATE_FORMAT, WEEKEND_DAYS, EquipmentTerm, resolve_as_of
 from tabprep.functions.columns import qcol
-from tabprep.functions.dates import as_utc_instant, parse_date_text
+from tabprep.functions.dates import parse_date_text, parse_utc_text
 
 
 def parse_timestamp(df: DataFrame, column: str, fmt: str = DATE_FORMAT, output: str | None = None) -> DataFrame:
@@ -19,17 +19,23 @@ def parse_timestamp(df: DataFrame, column: str, fmt: str = DATE_FORMAT, output:
     The result is the instant the text names, read as UTC.  It replaces the
     column in place unless ``output`` names a new column.
     """
-    parsed = as_utc_instant(parse_date_text(qcol(column), fmt))
+    kind = df.schema[column].dataType.typeName()
+    parsed = parse_utc_text(qcol(column), fmt) if kind == "string" else qcol(column).cast("timestamp")
     if output is None:
         return df.select(*[parsed.alias(c) if c == column else qcol(c) for c in df.columns])
     return df.select(*[qcol(c) for c in df.columns], parsed.alias(output))
 
 
-def _wall_clock(df: DataFrame, column: str, fmt: str | None) -> Column:
-    """The column as a session-zone reading whose calendar fields are UTC ones."""
-    c = qcol(column)
-    if fmt is not None:
+def wall_clock(df: DataFrame, column: str, fmt: str | None = None) -> Column:
+    """The column as a session-zone reading whose calendar fields are UTC ones.
+
+    Text is parsed with ``fmt``; dates and timestamps are taken as they are.
+    """
+    c, kind = qcol(column), df.schema[column].dataType.typeName()
+    if kind == "string" and fmt is not None:
         return parse_date_text(c, fmt)
+    if kind in ("date", "timestamp_ntz"):
+        return c.cast("timestamp")
     return F.to_utc_timestamp(c, F.current_timezone())
 
 
@@ -56,24 +62,24 @@ def days_since_expr(ts: Column, as_of: _dt.date | str | None) -> Column:
 
 def calendar_parts(df: DataFrame, column: str, fmt: str | None = None) -> DataFrame:
     """Append year, month, day and weekday of a timestamp (or date text with ``fmt``)."""
-    ts = _wall_clock(df, column, fmt)
+    ts = wall_clock(df, column, fmt)
     return df.select(*[qcol(c) for c in df.columns], *calendar_exprs(ts))
 
 
 def weekend_flag(df: DataFrame, column: str, weekend_days: Iterable[int] = WEEKEND_DAYS, fmt: str | None = None) -> DataFrame:
     """Append ``Is_Weekend``; Friday and Saturday by default."""
-    ts = _wall_clock(df, column, fmt)
+    ts = wall_clock(df, column, fmt)
     return df.select(*[qcol(c) for c in df.columns], weekend_expr(ts, weekend_days))
 
 
 def days_since(df: DataFrame, column: str, as_of: _dt.date | str | None = None, fmt: str | None = None) -> DataFrame:
     """Append ``Days_since_posted`` at a run date fixed by the caller (default today)."""
-    ts = _wall_clock(df, column, fmt)
+    ts = wall_clock(df, column, fmt)
     return df.select(*[qcol(c) for c in df.columns], days_since_expr(ts, as_of))
 
 
-def date_feature_exprs(c: Column, fmt: str, weekend_days: Iterable[int], as_of: _dt.date | str | None) -> list[Column]:
-    ts = parse_date_text(c, fmt)
+def date_feature_exprs(ts: Column, weekend_days: Iterable[int], as_of: _dt.date | str | None) -> list[Column]:
+    """The six features of a reading, as ``wall_clock`` gives it."""
     return [*calendar_exprs(ts), weekend_expr(ts, weekend_days), days_since_expr(ts, as_of)]
 
 
@@ -93,7 +99,7 @@ def date_features(
     if column not in df.columns:
         return df
     kept = [qcol(c) for c in df.columns if keep_source or c != column]
-    return df.select(*kept, *date_feature_exprs(qcol(column), fmt, weekend_days, resolve_as_of(as_of)))
+    return df.select(*kept, *date_feature_exprs(wall_clock(df, column, fmt), weekend_days, resolve_as_of(as_of)))
 
 
 def keyword_flag_exprs(c: Column, terms: Iterable[EquipmentTerm], name_of=lambda t: t.slug) -> list[Column]:

@@ -1,9 +1,8 @@
 """Consecutive rows within a key, without gathering a key into one task.
 
 A window ``partitionBy(key).orderBy(order)`` sorts every key in a single task,
-so one key holding a large share of the rows would overload it.  When the
-largest key is small (counted first) a window is used; otherwise the rows
-are range-partitioned and sorted by (key, order) instead: the range partitioner
+so one key holding a large share of the rows would overload it.  The rows are
+range-partitioned and sorted by (key, order) instead: the range partitioner
 samples the data and splits even a single key across partitions by its order
 column.  Each row then gets ``monotonically_increasing_id`` (partition index in
 the high bits, position in the low bits), the numbered rows are checkpointed,
@@ -24,27 +23,13 @@ _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-# Keys with at most this many rows are paired by a window in one task each.
-MAX_WINDOW_ROWS = 1_000_000
-
-
-def consecutive_pairs(df: DataFrame, key: str, order: str, partitions: int | None = None,
-                      max_window_rows: int | None = None) -> DataFrame:
+def consecutive_pairs(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
     """Pairs of consecutive rows of the same key, in ``order``.
 
     Output columns: ``prev`` and ``cur``, structs holding all input columns.
-    Rows of one key must have distinct ``order`` values.  The input is
-    checkpointed and its largest key counted; up to ``max_window_rows`` rows
-    per key a window pairs the rows, beyond that the range-partitioned path
-    described above does, so no task ever holds a whole large key.
+    Rows of one key must have distinct ``order`` values.
     """
     cols = [qcol(c) for c in df.columns]
-    df = materialize(df)
-    largest = df.groupBy(qcol(key)).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if largest <= (MAX_WINDOW_ROWS if max_window_rows is None else max_window_rows):
-        w = Window.partitionBy(qcol(key)).orderBy(qcol(order))
-        rows = df.select(F.lag(F.struct(*cols)).over(w).alias("prev"), F.struct(*cols).alias("cur"))
-        return rows.filter(F.col("prev").isNotNull())
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, qcol(key), qcol(order)).sortWithinPartitions(qcol(key), qcol(order))
     numbered = materialize(ranged.select(F.monotonically_increasing_id().alias("__k"), F.struct(*cols).alias("row")))

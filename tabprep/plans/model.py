@@ -18,7 +18,7 @@ from tabprep.operators.encoding import fit_vocabulary
 from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.preprocess import ENCODED_TYPES
-from tabprep.session import materialize, work_dir
+from tabprep.session import materialize, new_version, work_dir
 from tabprep.sources.snapshots import publish, read_committed
 
 # Rows whose listing id is a multiple of this are held out for scoring.
@@ -58,7 +58,7 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     held = (F.col("id") % HOLDOUT_MODULUS) == 0
     train = materialize(labelled.filter(~held))
     model = fit_price_model(train, features)
-    model.write().save(f"{root}/model")
+    model.write().save(f"{root}/model/{new_version()}")
     scored = model.transform(labelled.filter(held)).select(
         "id", "price", F.exp(F.col("prediction")).alias("predicted_price"))
     publish(scored, f"{root}/predictions")

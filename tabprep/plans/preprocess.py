@@ -23,9 +23,8 @@ from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
-from tabprep.session import new_version, work_dir
+from tabprep.session import file_stamp, new_version, work_dir
 from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv
-from tabprep.sources.export_lines import BROADCAST_MAX_BATCHES
 from tabprep.sources.snapshots import (
     all_commits, publish, read_all_committed, read_committed, stage_snapshot,
 )
@@ -35,11 +34,11 @@ from tabprep.tables import read_table
 def run_key(raw: DataFrame, config: PipelineConfig) -> dict:
     """Identity of a run: input files, configuration and run date.
 
-    Input files are identified by path, as inputs are written once and new
-    data arrives in new files.  An input without files (built in memory) gets
-    a unique key, so a restart never reuses another input's snapshot.
+    Input files are identified by path, length and time of change, so a file
+    that is replaced is new input.  An input without files (built in memory)
+    gets a unique key, so a restart never reuses another input's snapshot.
     """
-    files = sorted(raw.inputFiles())
+    files = [file_stamp(raw.sparkSession, f) for f in sorted(raw.inputFiles())]
     if not files:
         files = [new_version()]
     digest = hashlib.sha256(json.dumps([files, repr(config)], sort_keys=True).encode()).hexdigest()[:16]
@@ -159,8 +158,6 @@ def load_new_batches(spark: SparkSession, tables_dir: str, root: str) -> list[in
     if not todo:
         return []
     ids = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
-    if len(todo) <= BROADCAST_MAX_BATCHES:
-        ids = F.broadcast(ids)
     rows = featured(spark, tables_dir, carry=["batch_id"]).join(ids, "batch_id", "left_semi")
     publish(rows, root, meta={"batches": todo})
     return todo

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabprep.config import DATE_FEATURES, DEFAULT_TERMS, RAW_COLUMNS
 from tabprep.functions.columns import as_text, qcol, string_columns
-from tabprep.functions.dates import as_utc_instant, parse_date_text
+from tabprep.functions.dates import parse_date_text, parse_utc_text
 from tabprep.functions.numeric import to_double
 from tabprep.functions.sentinel import is_sentinel
 from tabprep.operators import cleaning, profiling
@@ -157,7 +157,7 @@ def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             missing = missing | F.isnan(qcol(c))
         complete = complete & ~missing
     text = qcol(cfg.date_column)
-    published = as_utc_instant(parse_date_text(text, cfg.date_format))
+    published = parse_utc_text(text, cfg.date_format)
     late = published < (F.col("scraped_at") - F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS"))
     return df.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

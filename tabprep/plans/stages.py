@@ -19,7 +19,7 @@ from tabprep.functions.sentinel import is_sentinel
 from tabprep.operators.casting import cast_to_double, flags_to_int
 from tabprep.operators.cleaning import complete_row, missing_reason
 from tabprep.operators.encoding import label_encode
-from tabprep.operators.features import date_feature_exprs, keyword_flag_exprs
+from tabprep.operators.features import date_feature_exprs, keyword_flag_exprs, wall_clock
 
 
 def _split(df: DataFrame, carry: Iterable[str]) -> tuple[list[str], list[str]]:
@@ -64,7 +64,7 @@ def feature_stage(df: DataFrame, config: PipelineConfig, carry: Iterable[str] =
     base = [c for c in carried] + [c for c in data if c not in (date_col, text_col)]
     extra = []
     if date_col in df.columns:
-        extra += date_feature_exprs(qcol(date_col), config.date_format, config.weekend_days, config.as_of)
+        extra += date_feature_exprs(wall_clock(df, date_col, config.date_format), config.weekend_days, config.as_of)
     if text_col in df.columns:
         flags = [t.flag for t in config.terms]
         clash = set(flags) & set(base)

@@ -83,6 +83,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Path, length and time of the last change of a file."""
+    jvm = spark.sparkContext._jvm
+    # Spark reports its input files as URIs.
+    p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails rather than overwrite an existing one."""
     fs, p = _fs(spark, path)

@@ -30,9 +30,6 @@ FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 BOM = "﻿"
 
-# Header tables with at most this many batches are broadcast to the lines.
-BROADCAST_MAX_BATCHES = 200_000
-
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a line; an empty line has none."""
@@ -82,13 +79,6 @@ def column_positions(headers: DataFrame, columns: Iterable[str] = RAW_COLUMNS) -
                                         for c in columns])
 
 
-def _with_headers(data: DataFrame, positions: DataFrame) -> DataFrame:
-    n_batches = positions.count()
-    if n_batches <= BROADCAST_MAX_BATCHES:
-        positions = F.broadcast(positions)
-    return data.join(positions, "batch_id")
-
-
 def parse_lines(lines: DataFrame, columns: Iterable[str] = RAW_COLUMNS, id_column: str = "id") -> DataFrame:
     """One listing row per non-blank data line, every cell as scraped.
 
@@ -98,7 +88,7 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = RAW_COLUMNS, id_colum
     """
     columns = list(columns)
     positions = column_positions(header_names(lines), columns)
-    joined = _with_headers(data_lines(distinct_lines(lines)), positions)
+    joined = data_lines(distinct_lines(lines)).join(positions, "batch_id")
     return cells_of(joined, columns, id_column)
 
 
@@ -130,7 +120,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     A repeat is a line whose exact text occurs at a smaller line number (> 0)
     of the same batch; the first occurrence of each text is found with a
-    partially aggregated ``min`` and joined back.
+    partially aggregated ``min`` and joined back.  Without a header there is no
+    number of fields to compare with, so such a line is ok unless blank or a repeat.
     """
     n_fields = F.size(split_fields(F.col("line"))).cast("int")
     headers = lines.filter(F.col("line_no") == 0).select("batch_id", "line").dropDuplicates(["batch_id"]).select(
@@ -138,7 +129,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     lines = distinct_lines(lines)
     counted = lines.select("batch_id", "line_no", "line", n_fields.alias("n_fields"))
     first = lines.filter(F.col("line_no") > 0).groupBy("batch_id", "line").agg(F.min("line_no").alias("first_no"))
-    out = _with_headers(counted, headers).join(first, ["batch_id", "line"], "left")
+    out = counted.join(headers, "batch_id", "left").join(first, ["batch_id", "line"], "left")
     status = (F.when(F.col("line_no") == 0, "header").when(F.col("line") == "", "blank")
               .when(F.col("line_no") > F.col("first_no"), "repeat")
               .when(F.col("n_fields") < F.col("header_fields"), "short")

@@ -53,8 +53,9 @@ def _records(spark: SparkSession, root: str) -> list[dict]:
             record = json.loads(read_text(spark, f"{root}/_commits/{name}"))
         except ValueError:
             continue
-        if exists(spark, record["path"]):
-            out.append(record)
+        if not exists(spark, record["path"]):
+            raise FileNotFoundError(f"committed version {record['version']} has lost its folder {record['path']}")
+        out.append(record)
     return out
 
 

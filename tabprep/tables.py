@@ -60,23 +60,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread_small_input(reader.parquet(table_path(tables_dir, name)))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    Parquet splits only at row-group boundaries, so a small file with one row
-    group is read by a single task and every narrow step after it stays on one
-    core.  Large inputs yield far more partitions than cores and are returned
-    unchanged, with no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if have >= cores else df.repartition(cores)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,19 +68,9 @@ def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "car_listings").select(*RAW_COLUMNS)
 
 
-_CONFIGS: dict[str, object] = {}
-
-
 def load_config(spark: SparkSession, tables_dir: str, as_of=None):
-    """Pipeline configuration from the folder's column_roles and equipment_terms.
-
-    The two configuration tables are read once per folder and process; the run
-    date is applied to the cached configuration on every call.
-    """
+    """Pipeline configuration from the folder's column_roles and equipment_terms, with the run date fixed."""
     from tabprep.config import PipelineConfig
 
-    key = tables_dir.rstrip("/")
-    if key not in _CONFIGS:
-        _CONFIGS[key] = PipelineConfig.from_tables(
-            read_table(spark, tables_dir, "column_roles"), read_table(spark, tables_dir, "equipment_terms"))
-    return _CONFIGS[key].with_as_of(as_of)
+    return PipelineConfig.from_tables(
+        read_table(spark, tables_dir, "column_roles"), read_table(spark, tables_dir, "equipment_terms")).with_as_of(as_of)

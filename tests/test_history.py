@@ -144,7 +144,7 @@ def test_consecutive_pairs_split_a_hot_key(spark):
     rows = [(5, t0 + dt.timedelta(minutes=i), i % 3) for i in range(400)]
     rows += [(k, t0 + dt.timedelta(minutes=i), i) for k in (1, 9) for i in range(3)]
     df = spark.createDataFrame(rows, "id int, ts timestamp, v int")
-    spread = consecutive_pairs(df, "id", "ts", partitions=7, max_window_rows=0)
+    spread = consecutive_pairs(df, "id", "ts", partitions=7)
     window = consecutive_pairs(df, "id", "ts")
     got = sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in spread.collect())
     assert got == sorted((r.prev.id, r.prev.ts, r.cur.ts) for r in window.collect())
@@ -183,10 +183,7 @@ def test_components_on_chains_and_singletons(spark):
     assert got[500] == 500
 
 
-def test_rescrape_changes_on_the_distributed_path(spark, tables, duck, monkeypatch):
-    from tabprep.operators import sequences
-
-    monkeypatch.setattr(sequences, "MAX_WINDOW_ROWS", 0)
+def test_rescrape_changes_match_reference_sql(spark, tables, duck):
     assert_same_rows(H.rescrape_change_counts(spark, tables), duck, H.RESCRAPE_CHANGES_SQL)
 
 
@@ -196,3 +193,11 @@ def test_current_listings_match_reference_sql(spark, tables, folder):
 
     d = tables.replace("sf0.01", folder)
     assert_same_rows(H.upsert_current_listings(spark, d), duck_for(d), H.CURRENT_LISTINGS_SQL)
+
+
+def test_a_long_path_with_its_smallest_nodes_at_opposite_ends(spark):
+    order = [0, *range(2, 1000), 1]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    from tabprep.operators.components import linked_components
+
+    assert {(r.node, r.component) for r in linked_components(edges).collect()} == {(n, 0) for n in range(1, 1000)}

@@ -235,10 +235,9 @@ def test_scale_settings_size_partitions_to_the_input():
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_codes_with_a_vocabulary_over_the_broadcast_budget(spark, monkeypatch):
+def test_codes_of_a_small_and_a_larger_vocabulary(spark):
     from tabprep.operators import encoding as E
 
-    monkeypatch.setattr(E, "BROADCAST_MAX_ENTRIES", 3)
     df = spark.createDataFrame([("a", str(i)) for i in range(6)] + [("b", "0")], "small string, big string")
     out = E.label_encode(df, ["small", "big"], suffix="_code")
     codes = {(r.small, r.big): (r.small_code, r.big_code) for r in out.collect()}
@@ -246,6 +245,23 @@ def test_codes_with_a_vocabulary_over_the_broadcast_budget(spark, monkeypatch):
     assert codes[("a", "0")][1] == 0.0
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Paris"])
+def test_dates_as_text_timestamp_and_date_in_any_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        # Clocks in Paris skip this half hour.
+        text = spark.createDataFrame([("31/03/2024 02:30",)], "d string")
+        instant = features.parse_timestamp(text, "d")
+        assert instant.select(F.unix_timestamp("d")).first()[0] == 1711852200
+        day = text.select(F.make_date(F.lit(2024), F.lit(3), F.lit(31)).alias("d"))
+        for df in (text, instant, day):
+            row = features.date_features(df, "d", as_of="2024-04-02").first()
+            assert (row.publication_Year, row.publication_Month, row.publication_Day, row.Days_since_posted) == (2024, 3, 31, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_date_shape_holds_under_the_legacy_parser(spark):
     before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
     try:

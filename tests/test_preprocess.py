@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import statistics
 import math
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabprep.plans import listing_jobs as J
@@ -154,3 +155,25 @@ def test_restart_reuses_the_featured_snapshot(spark, small_tables, tmp_path):
     assert len(all_commits(spark, f"{root}/featured")) == 1
     assert len(all_commits(spark, f"{root}/final")) == 1
     assert normalized_rows(out.collect()) == normalized_rows(J.encode_stage(spark, small_tables).collect())
+
+
+def test_replaced_input_is_read_again_and_a_lost_version_is_an_error(spark, tmp_path, small_tables):
+    import shutil
+
+    from tabprep.config import default_config
+    from tabprep.plans.preprocess import run_key
+    from tabprep.sources.snapshots import publish, read_all_committed
+
+    source, config = str(tmp_path / "in.parquet"), default_config("2025-01-01")
+    spark.range(3).coalesce(1).write.parquet(source)
+    first = run_key(spark.read.parquet(source), config)
+    assert run_key(spark.read.parquet(source), config) == first
+    spark.range(9).coalesce(1).write.mode("overwrite").parquet(source)
+    assert run_key(spark.read.parquet(source), config) != first
+
+    root = str(tmp_path / "table")
+    lost = publish(spark.range(1), root)
+    publish(spark.range(2), root)
+    shutil.rmtree(lost.removeprefix("file:"))
+    with pytest.raises(FileNotFoundError):
+        read_all_committed(spark, root)

@@ -39,12 +39,12 @@ def test_codes_are_dense_ranked_and_partition_free(spark, values, parts):
 @given(st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3"]), st.sampled_from(["a", "b", "B", "é", "10", "9", None])),
                 min_size=1, max_size=40),
        st.integers(min_value=1, max_value=6))
-def test_distributed_codes_equal_window_codes(spark, pairs, parts):
+def test_codes_follow_frequency_then_value(spark, pairs, parts):
     from tabprep.operators.encoding import rank_codes
 
     rows = [(c, v) for c, v in pairs]
     df = spark.createDataFrame(rows, "column_name string, value string")
     counts = df.groupBy("column_name", "value").count().withColumnRenamed("count", "n_rows").repartition(parts)
-    window = {(r.column_name, r.value): r.code for r in rank_codes(counts).collect()}
-    spread = {(r.column_name, r.value): r.code for r in rank_codes(counts, max_window_rows=0).collect()}
-    assert window == spread
+    codes = {(r.column_name, r.value): r.code for r in rank_codes(counts).collect()}
+    ranked = sorted(set(rows), key=lambda p: (p[0], -rows.count(p), p[1] is not None, p[1] or ""))
+    assert codes == {p: float(sum(q[0] == p[0] for q in ranked[:i])) for i, p in enumerate(ranked)}
