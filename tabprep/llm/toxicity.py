@@ -93,9 +93,13 @@ def fit_toxicity(labelled: DataFrame, partitions: int = 8) -> ToxicityModel:
         ratio_of = {r["feature"]: r["ratio"] for r in telling}
         ratios = np.array([ratio_of[f] for f in features.tolist()])
 
+        weighed = np.zeros(1 << FEATURE_BITS, dtype=bool)
+        weighed[features] = True
+
         @F.udf(VectorUDT())
         def scaled(text):
-            present = np.intersect1d(ngram_features(text), features)
+            found = ngram_features(text)
+            present = np.unique(found[weighed[found]])
             at = np.searchsorted(features, present)
             return SparseVector(len(features), at, ratios[at])
 
