@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
 # Distinct words whose ids one task remembers before it starts afresh, and the longest such word.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 64
 
 
@@ -92,6 +92,7 @@ class BytePairEncoder(dict):
 
         super().__init__()
         self._ranks, self._remembered = ranks, remembered
+        self._merged: dict[str, list[int]] = {}
         self._pieces = regex.compile(pattern.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]")
                                      .replace(r"\S", f"[^{WHITE_SPACE}]")).findall
         self._words = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
@@ -99,12 +100,19 @@ class BytePairEncoder(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > self._remembered:
             self.clear()
+            self._merged.clear()
         return b"".join(map(self.__getitem__, self._words(text)))
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I")
         for piece in self._pieces(word):
-            ids.extend(merge_pairs(piece.encode("utf-8"), self._ranks))
+            # Words that differ in their punctuation share their other pieces.
+            merged = self._merged.get(piece)
+            if merged is None:
+                merged = merge_pairs(piece.encode("utf-8"), self._ranks)
+                if len(piece) <= REMEMBERED_CHARS:
+                    self._merged[piece] = merged
+            ids.extend(merged)
         found = ids.tobytes()
         if len(word) <= REMEMBERED_CHARS:
             self[word] = found
