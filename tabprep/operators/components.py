@@ -22,10 +22,10 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Number and checksum of the edges; equal edge sets have equal ones."""
-    mixed = F.xxhash64("high", "low")
-    return tuple(edges.agg(F.count("*"), F.sum(mixed % 1_000_003), F.bit_xor(mixed)).first())
+def _are_stars(edges: DataFrame, lower: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has only one, which has none itself."""
+    return edges.count() == lower.count() and lower.alias("a").join(
+        lower.alias("b"), F.col("a.smallest") == F.col("b.node"), "left_semi").isEmpty()
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
@@ -35,19 +35,15 @@ def linked_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "components")
     stars = scratch.keep(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
-    before = _fingerprint(stars)
-    while before[0]:
-        lower = scratch.keep(_smallest(stars))
+    lower = scratch.keep(_smallest(stars))
+    while not _are_stars(stars, lower):
         jumped = scratch.keep(stars.join(lower, F.col("low") == F.col("node"), "left").select(
             "high", F.coalesce("smallest", "low").alias("low")).distinct())
         root = scratch.keep(_smallest(jumped))
         tied = jumped.join(root, F.col("high") == F.col("node")).select(
             F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
         stars = scratch.keep(tied.filter("high != low").distinct())
-        after = _fingerprint(stars)
-        if after == before:
-            break
-        before = after
+        lower = scratch.keep(_smallest(stars))
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
