@@ -10,7 +10,7 @@ from tabprep.operators import listing_state
 from tabprep.operators.components import connected_components
 from tabprep.operators.sequences import consecutive_pairs
 from tabprep.session import work_dir
-from tabprep.sources.snapshots import all_commits, compact, publish, read_all_committed
+from tabprep.sources.snapshots import compact, publish, read_all_committed, visible_commits
 from tabprep.tables import read_table
 
 # Seconds in a day, for whole-day durations.
@@ -82,7 +82,7 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
-# The current-listings table is compacted once it holds this many versions.
+# The current-listings table is compacted once this many versions follow the last compaction.
 COMPACT_VERSIONS = 16
 
 
@@ -96,7 +96,7 @@ def merge_into_current(spark: SparkSession, root: str, events: DataFrame) -> Dat
     events again leaves the state unchanged.
     """
     publish(listing_state.merge_state(events), root)
-    if len(all_commits(spark, root)) >= COMPACT_VERSIONS:
+    if len(visible_commits(spark, root)[1]) >= COMPACT_VERSIONS:
         compact(spark, root, listing_state.merge_state)
     return read_current_state(spark, root)
 

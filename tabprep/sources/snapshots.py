@@ -9,7 +9,7 @@ readers see, and no earlier file has to be deleted or overwritten.
 from __future__ import annotations
 
 import json
-from typing import Iterable
+from typing import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,14 +39,13 @@ def publish(
     return path
 
 
-def _records(spark: SparkSession, root: str) -> list[dict]:
-    """Complete commit records, oldest first.
+def _newest_first(spark: SparkSession, root: str) -> Iterator[dict]:
+    """Complete commit records, each read when it is asked for.
 
     A record cut short by a stopped writer does not parse and is skipped, so
     its version stays invisible like any other uncommitted write.
     """
-    out = []
-    for name in list_names(spark, f"{root}/_commits"):
+    for name in reversed(list_names(spark, f"{root}/_commits")):
         if not name.endswith(".json"):
             continue
         try:
@@ -55,13 +54,12 @@ def _records(spark: SparkSession, root: str) -> list[dict]:
             continue
         if not exists(spark, record["path"]):
             raise FileNotFoundError(f"committed version {record['version']} has lost its folder {record['path']}")
-        out.append(record)
-    return out
+        yield record
 
 
 def latest_commit(spark: SparkSession, root: str, meta: dict | None = None) -> dict | None:
     """The newest commit record of the table, optionally one whose meta matches."""
-    for record in reversed(_records(spark, root)):
+    for record in _newest_first(spark, root):
         if meta is None or all(record.get("meta", {}).get(k) == v for k, v in meta.items()):
             return record
     return None
@@ -93,7 +91,23 @@ def stage_snapshot(df: DataFrame, root: str, fmt: str = "parquet", meta: dict |
 
 def all_commits(spark: SparkSession, root: str) -> list[dict]:
     """Every commit record of an append-only table, oldest first."""
-    return _records(spark, root)
+    return list(_newest_first(spark, root))[::-1]
+
+
+def visible_commits(spark: SparkSession, root: str) -> tuple[dict | None, list[dict]]:
+    """The newest compaction, if any, and the versions that it does not cover, oldest first.
+
+    Records that the compaction covers are not read.
+    """
+    compaction, later = None, []
+    for record in _newest_first(spark, root):
+        if compaction and record["version"] <= compaction["meta"]["compacts_through"]:
+            break
+        if "compacts_through" not in record.get("meta", {}):
+            later.append(record)
+        elif compaction is None:
+            compaction = record
+    return compaction, later[::-1]
 
 
 def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
@@ -101,15 +115,10 @@ def read_all_committed(spark: SparkSession, root: str, schema=None) -> DataFrame
 
     Without a compaction this is the union of every committed version.
     """
-    records = all_commits(spark, root)
+    compaction, later = visible_commits(spark, root)
+    records = [compaction, *later] if compaction else later
     if not records:
         return None
-    compactions = [r for r in records if "compacts_through" in r.get("meta", {})]
-    if compactions:
-        last = compactions[-1]
-        through = last["meta"]["compacts_through"]
-        records = [last] + [r for r in records if r["version"] > through and r is not last
-                            and "compacts_through" not in r.get("meta", {})]
     schema = schema or StructType.fromJson(json.loads(records[0]["schema"]))
     paths = [r["path"] for r in records]
     return spark.read.schema(schema).format(records[0]["format"]).load(paths).select(*schema.fieldNames())
@@ -122,9 +131,9 @@ def compact(spark: SparkSession, root: str, merge) -> None:
     versions written meanwhile changes nothing).  Versions written while the
     compaction runs are newer than what it covers and stay visible.
     """
-    records = all_commits(spark, root)
-    if len(records) < 2:
+    compaction, later = visible_commits(spark, root)
+    if len(later) + (compaction is not None) < 2:
         return
-    through = records[-1]["version"]
+    through = later[-1]["version"]
     current = read_all_committed(spark, root)
     publish(merge(current), root, meta={"compacts_through": through})

@@ -162,9 +162,11 @@ def test_current_state_compacts_and_keeps_the_view(spark, small_tables, tmp_path
     root = str(tmp_path / "state")
     first = normalized_rows(H.upsert_current_listings(spark, small_tables, root).collect())
     revs = spark.read.parquet(f"{small_tables}/listing_revisions.parquet")
-    for _ in range(3):
+    for _ in range(6):
         state = H.merge_into_current(spark, root, listing_state.revision_events(revs))
-    assert any("compacts_through" in r["meta"] for r in all_commits(spark, root))
+    commits = all_commits(spark, root)
+    compactions = sum("compacts_through" in r["meta"] for r in commits)
+    assert compactions == (len(commits) - compactions) // 3 > 1
     assert normalized_rows(listing_state.current_view(state).collect()) == first
 
 
