@@ -24,7 +24,7 @@ from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
 from tabprep.session import file_stamp, new_version, work_dir
-from tabprep.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, write_csv
+from tabprep.sources.csv_files import WRITE_OPTIONS, read_written_csv, write_csv
 from tabprep.sources.snapshots import (
     all_commits, publish, read_all_committed, read_committed, stage_snapshot,
 )
@@ -82,7 +82,7 @@ def read_final(spark: SparkSession, final_root: str, meta: dict | None = None) -
         from pyspark.sql.types import StructType
 
         schema = StructType.fromJson(json.loads(record["schema"]))
-        return spark.read.options(**READ_OPTIONS).schema(schema).csv(record["path"])
+        return read_written_csv(spark, record["path"], schema)
     out = read_committed(spark, final_root, meta)
     assert out is not None
     return out
@@ -108,7 +108,9 @@ def stage_snapshot_job(spark: SparkSession, tables_dir: str, snapshot_root: str
 def partitioned_feature_export(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the featured listings partitioned by publication year and month; read them back."""
     root = output_root or work_dir(spark, "featured_by_month")
-    publish(featured(spark, tables_dir), root, partition_by=["publication_Year", "publication_Month"])
+    months = ["publication_Year", "publication_Month"]
+    # Rows of a month meet in few tasks, as many as its size asks for, so the number of files stays low.
+    publish(featured(spark, tables_dir).hint("rebalance", *months), root, partition_by=months)
     out = read_committed(spark, root)
     assert out is not None
     return out
@@ -122,7 +124,6 @@ def csv_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) ->
     folder is touched.
     """
     from tabprep.plans.listing_jobs import prepared
-    from tabprep.sources.csv_files import read_written_csv
 
     df = prepared(spark, tables_dir)
     path = f"{folder}/{new_version()}" if folder else work_dir(spark, "csv_sink")

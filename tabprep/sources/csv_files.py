@@ -23,7 +23,7 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE", "encoding": "UTF-8",
 }
 
@@ -43,7 +43,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back to exactly the rows written."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    # Only texts can hold line breaks; files without them are read in splits.
+    texts = any(isinstance(field.dataType, T.StringType) for field in schema)
+    return spark.read.options(**READ_OPTIONS, multiLine=texts).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
