@@ -3,8 +3,9 @@
 Edges run from a larger node to a smaller one.  Each round first moves every
 edge's lower end to the smallest neighbour of that end, then ties all lower
 neighbours of a node to the smallest of them.  Paths shorten by a factor each
-round, so the number of rounds grows with the logarithm of the longest path;
-the edges end as stars around the smallest node of each component.
+round, so the number of rounds grows with the logarithm of the longest path.
+Once every node has a single lower neighbour, the edges are trees, and following
+two steps at a time leads each node to the smallest one of its component.
 
 Every step is written to a table, so lineage stays short, sizes are known to the
 planner, and the joins on a node with very many neighbours can be split.
@@ -22,29 +23,28 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
 
 
-def _are_stars(edges: DataFrame, lower: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has only one, which has none itself."""
-    return edges.count() == lower.count() and lower.alias("a").join(
-        lower.alias("b"), F.col("a.smallest") == F.col("b.node"), "left_semi").isEmpty()
-
-
 def linked_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edge table ``(a, b)`` but the smallest of each component.
 
-    The component is its smallest node.  Edges with a null end and loops are left out.
+    The component is its smallest node.  Edges with a null end and loops are left
+    out.  The result reads a written table.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    stars = scratch.keep(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
-    lower = scratch.keep(_smallest(stars))
-    while not _are_stars(stars, lower):
-        jumped = scratch.keep(stars.join(lower, F.col("low") == F.col("node"), "left").select(
+    links = scratch.keep(edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    lower = scratch.keep(_smallest(links))
+    while links.count() != lower.count():
+        jumped = scratch.keep(links.join(lower, F.col("low") == F.col("node"), "left").select(
             "high", F.coalesce("smallest", "low").alias("low")).distinct())
         root = scratch.keep(_smallest(jumped))
         tied = jumped.join(root, F.col("high") == F.col("node")).select(
             F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
-        stars = scratch.keep(tied.filter("high != low").distinct())
-        lower = scratch.keep(_smallest(stars))
-    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        links = scratch.keep(tied.filter("high != low").distinct())
+        lower = scratch.keep(_smallest(links))
+    following = F.col("a.smallest") == F.col("b.node")
+    while not lower.alias("a").join(lower.alias("b"), following, "left_semi").isEmpty():
+        lower = scratch.keep(lower.alias("a").join(lower.alias("b"), following, "left").select(
+            "a.node", F.coalesce("b.smallest", "a.smallest").alias("smallest")))
+    return lower.select("node", F.col("smallest").alias("component"))
 
 
 def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -59,6 +59,6 @@ def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     first = scratch.keep(members.groupBy(F.col("group").alias("g")).agg(F.min("node").alias("first"), F.max("node").alias("last"))
                          .filter("first != last").select("g", "first"))
     edges = members.join(first, F.col("group") == F.col("g")).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    found = scratch.keep(linked_components(edges).withColumnRenamed("node", "linked"))
+    found = linked_components(edges).withColumnRenamed("node", "linked")
     return nodes.select("node").distinct().join(found, F.col("node") == F.col("linked"), "left").select(
         "node", F.coalesce("component", "node").alias("component"))
