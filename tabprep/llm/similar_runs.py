@@ -149,7 +149,7 @@ def link_similar_runs(
     shared = scratch.keep(shared.filter("runs > 1" if copies_meet else "first != last").select("k", "first"))
     met = scratch.keep(keyed.join(shared.hint("merge"), F.col("key") == F.col("k")).drop("key", "k").distinct())
 
-    near = scratch.keep(linked_components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))))
+    near = linked_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")))
     near = scratch.keep(near.union(near.select("component", "component").distinct()).toDF("n", "cluster"))
     chosen = scratch.keep(met.groupBy("node").agg(F.min(F.struct("id", "start", "length", "size")).alias("run")))
     chosen = scratch.keep(chosen.join(near, F.col("node") == F.col("n")).select("run.*", "node", "cluster"))
@@ -182,4 +182,4 @@ def link_similar_runs(
         gather, "cluster long, node long, tiles array<string>, hashes binary")
     tiled = sets.select("cluster", F.explode("tiles").alias("tile"), "node", "hashes")
     links = tiled.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
-    return SimilarRuns(runs.drop("keys"), met.drop("first"), scratch.keep(linked_components(links)))
+    return SimilarRuns(runs.drop("keys"), met.drop("first"), linked_components(links))
