@@ -1,17 +1,19 @@
 """Current state of each listing from scrapes and revision events.
 
-Every scrape and every revision becomes an *event row* carrying, for each field
-it sets, a struct ``(key, value)``.  The key orders events: event time, then
-scrape after revision at the same time, then change, price, mileage,
-condition and equipment with NULLs first.  The state of a listing is the
-per-field maximum over its events, so
+Every scrape and every revision becomes an *event row*.  A scrape carries all
+its fields in one struct, ``base``.  A revision carries one struct for each field
+that it sets.  Structs start with the event's time, so the greatest one is the
+latest; at equal times change, price, mileage, condition and equipment decide,
+with NULLs first.  The state of a listing is the maximum of each struct, so
 
 * merging is a plain ``groupBy(id).agg(max(...))`` with map-side partial
   aggregation: a listing with very many events never gathers in one task;
 * it is commutative and idempotent: events may arrive in any order, twice, or
   before the scrape they follow, and re-applying them changes nothing;
-* the latest scrape dominates every revision at or before its time, which
-  implements "apply only revisions later than the latest scrape".
+* long equipment texts are held once for each scrape.
+
+A field comes from its latest revision if that is later than the latest scrape,
+otherwise from the scrape.
 """
 
 from __future__ import annotations
@@ -21,29 +23,19 @@ from pyspark.sql import functions as F
 
 FIELDS = ("price", "mileage", "condition", "equipment")
 
-STATE_COLUMNS = ("id", "s_price", "s_mileage", "s_condition", "s_equipment", "s_status", "base_at", "last_at")
-
-
-def _key(t: Column, kind: int, change: Column, price: Column, mileage: Column, condition: Column,
-         equipment: Column) -> Column:
-    return F.struct(t.alias("t"), F.lit(kind).alias("kind"), change.alias("change"), price.alias("price"),
-                    mileage.alias("mileage"), condition.alias("condition"), equipment.alias("equipment"))
+_FIELD_TYPES = "price:double,mileage:string,condition:string,equipment:string"
+BASE_TYPE = f"struct<t:timestamp,{_FIELD_TYPES}>"
+REVISION_TYPE = f"struct<t:timestamp,change:string,{_FIELD_TYPES}>"
 
-
-def _set(cond: Column, key: Column, value: Column) -> Column:
-    return F.when(cond, F.struct(key.alias("k"), value.alias("v")))
+REVISED = tuple(f"revised_{f}" for f in (*FIELDS, "status"))
 
 
 def scrape_events(listings: DataFrame) -> DataFrame:
     """Each scrape sets every field and the status 'active' at its scrape time."""
-    key = _key(F.col("scraped_at"), 1, F.lit(None).cast("string"), F.col("price"), F.col("mileage"),
-               F.col("condition"), F.col("equipment"))
-    true = F.lit(True)
     return listings.select(
         "id",
-        *[_set(true, key, F.col(f)).alias(f"s_{f}") for f in FIELDS],
-        _set(true, key, F.lit("active")).alias("s_status"),
-        F.col("scraped_at").alias("base_at"),
+        F.struct(F.col("scraped_at").alias("t"), *FIELDS).cast(BASE_TYPE).alias("base"),
+        *[F.lit(None).cast(REVISION_TYPE).alias(name) for name in REVISED],
         F.lit(None).cast("timestamp").alias("last_at"),
     )
 
@@ -51,7 +43,6 @@ def scrape_events(listings: DataFrame) -> DataFrame:
 def revision_events(revisions: DataFrame) -> DataFrame:
     """Revisions set the fields their change type sets."""
     c = F.col("change")
-    key = _key(F.col("revised_at"), 0, c, F.col("price"), F.col("mileage"), F.col("condition"), F.col("equipment"))
     has = {f: F.col(f).isNotNull() for f in FIELDS}
     good_price = has["price"] & ~F.isnan("price")
     sets = {
@@ -59,36 +50,31 @@ def revision_events(revisions: DataFrame) -> DataFrame:
         "mileage": ((c == "relist") | (c == "edit")) & has["mileage"],
         "condition": (c == "edit") & has["condition"],
         "equipment": (c == "edit") & has["equipment"],
+        "status": c.isin("sold", "relist"),
     }
-    status = F.when(c == "sold", F.lit("sold")).when(c == "relist", F.lit("active"))
+    revision = F.struct(F.col("revised_at").alias("t"), "change", *FIELDS).cast(REVISION_TYPE)
     return revisions.select(
         "id",
-        *[_set(sets[f], key, F.col(f)).alias(f"s_{f}") for f in FIELDS],
-        _set(status.isNotNull(), key, status).alias("s_status"),
-        F.lit(None).cast("timestamp").alias("base_at"),
+        F.lit(None).cast(BASE_TYPE).alias("base"),
+        *[F.when(sets[f], revision).alias(f"revised_{f}") for f in (*FIELDS, "status")],
         F.col("revised_at").alias("last_at"),
     )
 
 
 def merge_state(events: DataFrame) -> DataFrame:
     """Fold event rows (or earlier state rows) into one state row per id."""
-    return events.groupBy("id").agg(
-        *[F.max(f"s_{f}").alias(f"s_{f}") for f in FIELDS],
-        F.max("s_status").alias("s_status"),
-        F.max("base_at").alias("base_at"),
-        F.max("last_at").alias("last_at"),
-    )
+    return events.groupBy("id").agg(*[F.max(c).alias(c) for c in ("base", *REVISED, "last_at")])
 
 
 def current_view(state: DataFrame) -> DataFrame:
     """One row per scraped listing: status, price, mileage, condition, equipment, updated_at."""
-    scraped = state.filter(F.col("base_at").isNotNull())
-    return scraped.select(
+    def latest(field: str, revised: Column, scraped: Column) -> Column:
+        return F.when(F.col(f"revised_{field}.t") > F.col("base.t"), revised).otherwise(scraped).alias(field)
+
+    status = F.when(F.col("revised_status.change") == "sold", "sold").otherwise("active")
+    return state.filter(F.col("base.t").isNotNull()).select(
         "id",
-        F.col("s_status.v").alias("status"),
-        F.col("s_price.v").alias("price"),
-        F.col("s_mileage.v").alias("mileage"),
-        F.col("s_condition.v").alias("condition"),
-        F.col("s_equipment.v").alias("equipment"),
-        F.greatest("base_at", "last_at").alias("updated_at"),
+        latest("status", status, F.lit("active")),
+        *[latest(f, F.col(f"revised_{f}.{f}"), F.col(f"base.{f}")) for f in FIELDS],
+        F.greatest("base.t", "last_at").alias("updated_at"),
     )
