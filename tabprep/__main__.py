@@ -3,7 +3,9 @@
     python -m tabprep --config config.yaml [--input raw.csv] [--output /shared/out] [--as-of 2026-01-01]
 
 The YAML file holds ``paths.raw_data`` and
-``paths.processed_data`` (used when --input / --output are not given) and a
+``paths.processed_data`` (used when --input / --output are not given), the roots
+of the snapshots, ``paths.interim_data.feature_engineering`` and
+``paths.interim_data.variable_encoding`` (below the output if not given), and a
 ``preprocessing`` section with the column roles and equipment keywords.  CSV
 input is read with a header and inferred types (``--schema-from`` a Parquet
 file skips inference); Parquet input is read as is.  The session comes from
@@ -55,7 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         schema = spark.read.parquet(args.schema_from).schema if args.schema_from else None
         raw = read_csv(spark, source, schema)
-    out = run_pipeline(spark, raw, cfg, output, final_format=args.format)
+    interim = paths.get("interim_data") or {}
+    out = run_pipeline(spark, raw, cfg, output, final_format=args.format,
+                       featured_root=interim.get("feature_engineering"), encoded_root=interim.get("variable_encoding"))
     print(f"wrote {len(out.columns)} columns to {output}/final")
     return 0
 

@@ -52,15 +52,18 @@ def run_pipeline(
     output_root: str,
     final_format: str = "csv",
     resume: bool = True,
+    featured_root: str | None = None,
+    encoded_root: str | None = None,
 ) -> DataFrame:
     """Prepare, featurise, encode and write; returns the written final table.
 
     Writes ``featured`` and ``encoded`` snapshots and the ``final`` table under
-    ``output_root``.  With ``resume``, a committed featured snapshot of the same
+    ``output_root``, or the snapshots where their own roots say.  With ``resume``, a committed featured snapshot of the same
     run key is reused instead of scanning ``raw`` again.
     """
     meta = run_key(raw, config)
-    featured_root, encoded_root, final_root = (f"{output_root}/{n}" for n in ("featured", "encoded", "final"))
+    featured_root, encoded_root = featured_root or f"{output_root}/featured", encoded_root or f"{output_root}/encoded"
+    final_root = f"{output_root}/final"
     feat = read_committed(spark, featured_root, meta) if resume else None
     if feat is None:
         feat = stage_snapshot(stages.feature_stage(stages.prepare_stage(raw, config), config), featured_root, meta=meta)

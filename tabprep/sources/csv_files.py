@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 # Text read back as NULL from an unquoted empty field.  The reader needs a
 # marker distinct from the empty string so that a quoted empty field stays ''.
-NULL_MARKER = "\u0000"
+# U+FDD0 is set aside for uses like this and never part of a text.
+NULL_MARKER = "\ufdd0"
 
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -54,4 +55,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options)
     ``mode='overwrite'`` replaces the folder's content; the default refuses to
     touch an existing folder.
     """
-    df.write.options(**{**WRITE_OPTIONS, **options}).mode(mode).csv(path)
+    # A row of one empty field would be a blank line, which readers skip.
+    null = {"nullValue": NULL_MARKER} if len(df.columns) == 1 else {}
+    df.write.options(**{**WRITE_OPTIONS, **null, **options}).mode(mode).csv(path)

@@ -58,6 +58,16 @@ def test_csv_keeps_null_empty_blank_and_quotes(spark, tmp_path):
     assert normalized_rows(read_written_csv(spark, path, df.schema).collect()) == normalized_rows(rows)
 
 
+@pytest.mark.parametrize("kind, values", [("string", [None, "", " ", "\u0000", "a\nb", None]), ("double", [None, 1.5, None])])
+def test_csv_keeps_all_rows_of_one_column(spark, tmp_path, kind, values):
+    from tabprep.sources.csv_files import read_written_csv, write_csv
+
+    df = spark.createDataFrame([(v,) for v in values], f"only {kind}")
+    path = str(tmp_path / "one")
+    write_csv(df, path)
+    assert normalized_rows(read_written_csv(spark, path, df.schema).collect()) == normalized_rows(df.collect())
+
+
 def test_incremental_load_once_per_batch(spark, tables, tmp_path, duck):
     root = str(tmp_path / "inc")
     first = P.load_new_batches(spark, tables, root)
@@ -86,9 +96,11 @@ def test_command_line_runs_a_yaml_config(spark, small_tables, tmp_path):
 
     from tabprep.__main__ import main
     from tabprep.plans.preprocess import read_final
+    from tabprep.sources.snapshots import read_committed
 
     cfg = {
-        "paths": {"raw_data": f"{small_tables}/car_listings.parquet", "processed_data": str(tmp_path / "out")},
+        "paths": {"raw_data": f"{small_tables}/car_listings.parquet", "processed_data": str(tmp_path / "out"),
+                  "interim_data": {"feature_engineering": str(tmp_path / "features")}},
         "preprocessing": {
             "useless_columns": ["creator", "source", "image_folder", "id", "title", "batch_id", "scraped_at"],
             "equipment_types": ["Airbags", "ABS", "Sièges cuir"],
@@ -103,7 +115,8 @@ def test_command_line_runs_a_yaml_config(spark, small_tables, tmp_path):
     assert main(["--config", str(path), "--as-of", "2026-01-01"]) == 0
     out = read_final(spark, str(tmp_path / "out" / "final"))
     assert out.columns[-2:] == ["brand", "condition"] and "Leather_seats" in out.columns
-    assert out.count() > 0
+    assert out.count() == read_committed(spark, str(tmp_path / "features")).count() > 0
+    assert read_committed(spark, str(tmp_path / "out" / "encoded")).columns == out.columns
 
 
 def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path, duck):
