@@ -11,6 +11,7 @@ import pytest
 
 from tabprep.plans import analytics, exports, history, listing_jobs, reports
 from tabprep.streaming import jobs as SJ
+from tabprep.streaming import listings as S
 from tests.compare import normalized_rows
 
 
@@ -158,3 +159,17 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_tables, odd_landing, tmp_pat
         out = out.filter(~F.col("id").isin(list(open_ids)) if open_ids else F.lit(True))
         expected = expected.filter(~F.col("id").isin(list(open_ids)) if open_ids else F.lit(True))
     assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
+
+
+def test_split_sink_skips_a_replayed_batch(spark, small_tables, tmp_path):
+    from tabprep.sources.snapshots import publish, read_all_committed
+
+    stream = S.listing_stream(spark, small_tables)
+    low, high = str(tmp_path / "low"), str(tmp_path / "high")
+    parts = {low: lambda rows: rows.filter("id % 2 = 0"), high: lambda rows: rows.filter("id % 2 != 0")}
+    rows = spark.read.parquet(f"{small_tables}/car_listings.parquet")
+    # As if an earlier run had stopped between the two tables of its first batch.
+    publish(parts[low](rows), low, meta={"epoch": 0})
+    S.run_to_completion(S.start_split_sink(stream, parts, str(tmp_path / "checkpoint")))
+    for root, select in parts.items():
+        assert read_all_committed(spark, root).count() == select(rows).count() > 0
