@@ -107,7 +107,8 @@ def _tiles(chosen: DataFrame, scratch: Scratch) -> DataFrame:
     tiles = F.when(parts == 1, F.array(F.lit(""))).otherwise(F.concat(
         same, F.when(F.array_contains("bands", F.col("band") + 1), above).otherwise(nothing),
         F.when(F.array_contains("bands", F.col("band") - 1), below).otherwise(nothing)))
-    return chosen.join(clusters, F.col("cluster") == F.col("c")).select("id", "start", "length", "node", "cluster", tiles.alias("tiles"))
+    return chosen.join(clusters, F.col("cluster") == F.col("c")).select(
+        "id", "unnamed", "start", "length", "node", "cluster", tiles.alias("tiles"))
 
 
 def link_similar_runs(
@@ -123,8 +124,10 @@ def link_similar_runs(
     Null texts count as empty.
     """
     scratch = Scratch(docs.sparkSession, "similar-runs")
-    texts = id_and_text(docs, id_col, text_col)
-    schema = with_id(texts, "id", "start int, length int, size int, node long, keys array<long>")
+    # Rows without an id are told apart by their text.
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    texts = id_and_text(docs, id_col, text_col, unnamed.alias("unnamed"))
+    schema = with_id(texts, "id", "unnamed long, start int, length int, size int, node long, keys array<long>")
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, cut = WordHashes(), cutter()
@@ -136,14 +139,14 @@ def link_similar_runs(
             keys = [k for c in cuts for k in c.keys]
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(rows)),
+                *(batch.column(c).take(pa.array(rows)) for c in (0, 2)),
                 *(pa.array(np.concatenate([getattr(c, f) for c in cuts]).astype(np.int32)) for f in ("starts", "lengths", "sizes")),
                 pa.array(np.concatenate([c.nodes for c in cuts])),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(keys))),
             ], names=schema.fieldNames())
 
     runs = scratch.keep(texts.mapInArrow(cut_texts, schema))
-    keyed = runs.select("id", "start", "length", "size", "node", F.explode("keys").alias("key"))
+    keyed = runs.select("id", "unnamed", "start", "length", "size", "node", F.explode("keys").alias("key"))
     shared = keyed.groupBy(F.col("key").alias("k")).agg(
         F.min("node").alias("first"), F.max("node").alias("last"), *([F.count("*").alias("runs")] if copies_meet else []))
     shared = scratch.keep(shared.filter("runs > 1" if copies_meet else "first != last").select("k", "first"))
@@ -151,9 +154,11 @@ def link_similar_runs(
 
     near = linked_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")))
     near = scratch.keep(near.union(near.select("component", "component").distinct()).toDF("n", "cluster"))
-    chosen = scratch.keep(met.groupBy("node").agg(F.min(F.struct("id", "start", "length", "size")).alias("run")))
+    # A row with an id stands for equal runs if there is one.
+    first_run = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "unnamed", "start", "length", "size"))
+    chosen = scratch.keep(met.groupBy("node").agg(first_run.alias("run")))
     chosen = scratch.keep(chosen.join(near, F.col("node") == F.col("n")).select("run.*", "node", "cluster"))
-    wanted = scratch.keep(_tiles(chosen, scratch).groupBy(F.col("id").alias("of")).agg(
+    wanted = scratch.keep(_tiles(chosen, scratch).groupBy(F.col("id").alias("of"), F.col("unnamed").alias("of_unnamed")).agg(
         F.collect_list(F.struct("start", "length", "node", "cluster", "tiles")).alias("wanted")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +183,9 @@ def link_similar_runs(
         pairs = similar_pairs([np.frombuffer(hashes[i], np.uint64) for i in first]) if len(nodes) > 1 else []
         return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.int64()), "b": pa.array([nodes[b] for _, b in pairs], pa.int64())})
 
-    sets = texts.join(wanted.hint("merge"), F.col("id") == F.col("of")).select("text", "wanted").mapInArrow(
+    same_row = F.col("id").eqNullSafe(F.col("of")) & F.col("unnamed").eqNullSafe(F.col("of_unnamed"))
+    sets = texts.join(wanted.hint("merge"), same_row).select("text", "wanted").mapInArrow(
         gather, "cluster long, node long, tiles array<string>, hashes binary")
     tiled = sets.select("cluster", F.explode("tiles").alias("tile"), "node", "hashes")
     links = tiled.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
-    return SimilarRuns(runs.drop("keys"), met.drop("first"), linked_components(links))
+    return SimilarRuns(runs.drop("keys", "unnamed"), met.drop("first", "unnamed"), linked_components(links))

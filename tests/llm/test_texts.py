@@ -108,6 +108,17 @@ def test_similar_documents(spark):
     assert similar_documents.group_similar_documents(table(spark, [])).count() == 0
 
 
+def test_similar_documents_link_through_rows_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join(words[:50] + ["changed"] + words[51:])
+    named = similar_documents.group_similar_documents(table(spark, [(None, text), (5, text), (7, near)])).collect()
+    assert {(r.doc_id, r.component_id) for r in named} == {(None, 5), (5, 5), (7, 5)}
+    kept = similar_documents.drop_similar_documents(table(spark, [(None, text), (5, text), (7, near)])).collect()
+    assert {r.doc_id for r in kept} == {None, 5}
+    unnamed = similar_documents.group_similar_documents(table(spark, [(None, text), (9, near), (None, "other words")])).collect()
+    assert {(r.doc_id, r.component_id) for r in unnamed} == {(None, 9), (9, 9), (None, None)}
+
+
 # Made-up credentials and personal data in the forms that the rules look for.
 SPANS = [
     (1, "my Password = 'hunter22x' and token: abc"), (2, "AKIA" + "B" * 16 + " then AKIA12"), (3, "é " + "0af" * 9 + "." + "ab1" * 8),
