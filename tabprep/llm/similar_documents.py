@@ -34,7 +34,7 @@ def group_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: s
     document of fewer words is one shingle, and one without words links with
     nothing and is its own component.  Letters A to Z count in either case.
     """
-    found = link_similar_runs(docs, _whole_documents, copies_meet=False, id_col=id_col, text_col=text_col)
+    found = link_similar_runs(docs, _whole_documents, id_col=id_col, text_col=text_col)
     scratch = Scratch(docs.sparkSession, "similar-documents")
     runs = found.runs.select("id", "size", "node")
     filled = runs.filter("size > 0")

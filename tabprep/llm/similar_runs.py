@@ -52,10 +52,9 @@ class Cut:
 
 @dataclass(frozen=True)
 class SimilarRuns:
-    """``runs`` (id, start, length, size, node), those ``met`` by another run, and ``links`` (node, component)."""
+    """``runs`` (id, start, length, size, node) and ``links`` (node, component)."""
 
     runs: DataFrame
-    met: DataFrame
     links: DataFrame
 
 
@@ -114,13 +113,11 @@ def _tiles(chosen: DataFrame, scratch: Scratch) -> DataFrame:
 def link_similar_runs(
     docs: DataFrame,
     cutter: Callable[[], Callable[[np.ndarray], Cut]],
-    copies_meet: bool,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> SimilarRuns:
     """Find runs of at least 75 % Jaccard similarity among the runs that ``cutter()`` makes of a text's shingles.
 
-    With ``copies_meet``, runs that only met equal ones are among those ``met``.
     Null texts count as empty.
     """
     scratch = Scratch(docs.sparkSession, "similar-runs")
@@ -148,8 +145,8 @@ def link_similar_runs(
     runs = scratch.keep(texts.mapInArrow(cut_texts, schema))
     keyed = runs.select("id", "unnamed", "start", "length", "size", "node", F.explode("keys").alias("key"))
     shared = keyed.groupBy(F.col("key").alias("k")).agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), *([F.count("*").alias("runs")] if copies_meet else []))
-    shared = scratch.keep(shared.filter("runs > 1" if copies_meet else "first != last").select("k", "first"))
+        F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = scratch.keep(shared.filter("first != last").select("k", "first"))
     met = scratch.keep(keyed.join(shared.hint("merge"), F.col("key") == F.col("k")).drop("key", "k").distinct())
 
     near = linked_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")))
@@ -188,4 +185,4 @@ def link_similar_runs(
         gather, "cluster long, node long, tiles array<string>, hashes binary")
     tiled = sets.select("cluster", F.explode("tiles").alias("tile"), "node", "hashes")
     links = tiled.groupBy("cluster", "tile").applyInArrow(compare, "a long, b long")
-    return SimilarRuns(runs.drop("keys", "unnamed"), met.drop("first", "unnamed"), linked_components(links))
+    return SimilarRuns(runs.drop("keys", "unnamed"), linked_components(links))
