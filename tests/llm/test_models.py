@@ -89,14 +89,18 @@ def words_found(rows, doc):
     return {w for r in rows if r.doc_id == doc for w in range(r.first_word, r.first_word + r.words)}
 
 
-def test_repeated_passages_are_reported_in_full(spark):
+def test_repeated_passages_are_reported_in_full_at_every_place(spark):
     rng = np.random.default_rng(7)
     docs, want = [], {}
     for n, length in enumerate([20, 51, 100, 200] * 5):
         passage = invented(rng, length)
         for doc in (2 * n, 2 * n + 1):
-            want[doc] = set(range(25, 25 + length))
-            docs.append((doc, " ".join(invented(rng, 25) + passage + invented(rng, 25))))
+            # The second document holds the passage twice.
+            text, want[doc] = invented(rng, 25), set()
+            for _ in range(1 + doc % 2):
+                want[doc] |= set(range(len(text), len(text) + length))
+                text += passage + invented(rng, 25)
+            docs.append((doc, " ".join(text)))
     rows = repeated_passages.find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {doc: words_found(rows, doc) for doc in want} == want
     assert all(r.removed == (r.doc_id % 2 == 1) and r.keep_id == r.doc_id // 2 * 2 and r.documents == 2 for r in rows)
