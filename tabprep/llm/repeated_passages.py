@@ -5,7 +5,8 @@ smallest hash of every window marks a short run of words, a seed.  Any 20 words
 that two documents share hold a seed, and both documents mark it.  The document
 with the smallest id that holds a seed keeps it.  Seeds that follow each other in
 the same way in both documents are one part, which is extended at both ends as
-far as the words agree.
+far as the words agree.  Parts are joined over changed words while the whole
+stays similar, so near copies are found in full too.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.corpus import id_and_text, with_id
 from tabprep.llm.shingles import SHINGLE_WORDS, WordHashes, digests, mix, shingles
+from tabprep.llm.similar_runs import SIMILAR
 from tabprep.session import Scratch
 
 # Words of the shortest passage.
@@ -59,9 +61,26 @@ def _lists(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
 
 
 def join_parts(parts: list[dict]) -> list[dict]:
-    """Parts of one document that belong to at least 20 repeated words in a row."""
+    """Parts of one document, joined where what they span is similar to what they span in the keeping document.
+
+    Parts that belong to fewer than 20 repeated words in a row are left out.
+    """
+    joined, latest = [], {}
+    for part in sorted(parts, key=lambda p: (p["first"], p["end"])):
+        part = part | {"shared": part["end"] - part["first"] - SHINGLE_WORDS + 1}
+        before = latest.get(part["home"])
+        if before and part["end"] > before["end"] and part["home_first"] >= before["home_first"] and part["home_end"] > before["home_end"]:
+            overlap = max(0, before["end"] - part["first"] - SHINGLE_WORDS + 1)
+            shared = before["shared"] + part["shared"] - overlap
+            here = part["end"] - before["first"] - SHINGLE_WORDS + 1
+            there = part["home_end"] - before["home_first"] - SHINGLE_WORDS + 1
+            if 100 * shared >= SIMILAR * (here + there - shared):
+                before.update(end=part["end"], home_end=part["home_end"], shared=shared)
+                continue
+        joined.append(part)
+        latest[part["home"]] = part
     found, row, first, end = [], [], 0, -1
-    for part in [*sorted(parts, key=lambda p: p["first"]), None]:
+    for part in [*sorted(joined, key=lambda p: p["first"]), None]:
         if part is None or part["first"] > end:
             found += row if end - first >= PASSAGE_WORDS else []
             row, first, end = [], part and part["first"], -1

@@ -106,6 +106,18 @@ def test_repeated_passages_are_reported_in_full_at_every_place(spark):
     assert all(r.removed == (r.doc_id % 2 == 1) and r.keep_id == r.doc_id // 2 * 2 and r.documents == 2 for r in rows)
 
 
+def test_near_copies_of_passages_are_found_in_full(spark):
+    rng = np.random.default_rng(8)
+    docs = []
+    for n in range(100):
+        passage = invented(rng, 52 + 8 * (n % 2))
+        changed = [*passage[:26], *invented(rng, 1), *passage[27:]]
+        docs += [(2 * n, " ".join(invented(rng, 30) + passage + invented(rng, 30))), (2 * n + 1, " ".join(invented(rng, 40) + changed + invented(rng, 9)))]
+    rows = repeated_passages.find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    whole = [words_found(rows, 2 * n + 1) == set(range(40, 92 + 8 * (n % 2))) for n in range(100)]
+    assert np.mean(whole) == 1
+
+
 def test_similar_pairs_connect_what_brute_force_connects():
     rng = np.random.default_rng(6)
     base = rng.integers(0, 1 << 63, 120, dtype=np.uint64)
