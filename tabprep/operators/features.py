@@ -55,9 +55,13 @@ def weekend_expr(ts: Column, weekend_days: Iterable[int] = WEEKEND_DAYS) -> Colu
     return F.when(ts.isNotNull(), F.dayofweek(ts).isin(days).cast("int")).alias("Is_Weekend")
 
 
-def days_since_expr(ts: Column, as_of: _dt.date | str | None) -> Column:
-    """Whole calendar days from the reading's date to ``as_of`` (negative if later)."""
-    return F.datediff(F.lit(resolve_as_of(as_of)), F.to_date(ts)).alias("Days_since_posted")
+def days_since_expr(ts: Column, as_of: _dt.date | str | Column | None) -> Column:
+    """Whole calendar days from the reading's date to ``as_of`` (negative if later).
+
+    A date column as ``as_of`` gives each row a day of its own.
+    """
+    day = as_of if isinstance(as_of, Column) else F.lit(resolve_as_of(as_of))
+    return F.datediff(day, F.to_date(ts)).alias("Days_since_posted")
 
 
 def calendar_parts(df: DataFrame, column: str, fmt: str | None = None) -> DataFrame:
@@ -78,7 +82,7 @@ def days_since(df: DataFrame, column: str, as_of: _dt.date | str | None = None,
     return df.select(*[qcol(c) for c in df.columns], days_since_expr(ts, as_of))
 
 
-def date_feature_exprs(ts: Column, weekend_days: Iterable[int], as_of: _dt.date | str | None) -> list[Column]:
+def date_feature_exprs(ts: Column, weekend_days: Iterable[int], as_of: _dt.date | str | Column | None) -> list[Column]:
     """The six features of a reading, as ``wall_clock`` gives it."""
     return [*calendar_exprs(ts), weekend_expr(ts, weekend_days), days_since_expr(ts, as_of)]
 

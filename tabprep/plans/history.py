@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tabprep.config import RAW_COLUMNS
 from tabprep.operators import listing_state
 from tabprep.operators.components import connected_components
+from tabprep.operators.listing_history import listing_history as states_over_time
 from tabprep.operators.sequences import consecutive_pairs
-from tabprep.session import work_dir
+from tabprep.session import Scratch, work_dir
+from tabprep.sources.outputs import replace_table
 from tabprep.sources.snapshots import compact, publish, read_all_committed, visible_commits
 from tabprep.tables import read_table
 
@@ -120,6 +122,12 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str, state_root: st
     return listing_state.current_view(merge_into_current(spark, root, events))
 
 
+def listing_history(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every past state of each listing with the time span in which it held; written as a table."""
+    states = states_over_time(_listings(spark, tables_dir), _revisions(spark, tables_dir), Scratch(spark, "listing_history"))
+    return replace_table(states, output_path or work_dir(spark, "listing_history_table"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 REVISION_PRICE_HISTORY_SQL = (
@@ -177,3 +185,28 @@ CURRENT_LISTINGS_SQL = (
     f"coalesce({_last('condition', _SETS_CONDITION)}, b.condition) AS condition, "
     f"coalesce({_last('equipment', _SETS_EQUIPMENT)}, b.equipment) AS equipment, "
     "coalesce((SELECT max(revised_at) FROM a WHERE a.id = b.id), b.scraped_at) AS updated_at FROM b")
+
+_STEP_ORDER = "scraped, change NULLS FIRST, price NULLS FIRST, mileage NULLS FIRST, condition NULLS FIRST, equipment NULLS FIRST"
+
+
+def _held(field: str, sets: str, value: str | None = None) -> str:
+    return (f"last_value(CASE WHEN scraped OR ({sets}) THEN {{'v': {value or field}}} END IGNORE NULLS) OVER steps "
+            f"AS held_{field}")
+
+
+LISTING_HISTORY_SQL = (
+    "WITH s AS (SELECT DISTINCT * FROM car_listings), tied AS (SELECT id FROM s GROUP BY id, scraped_at HAVING "
+    "count(*) > 1), e AS (SELECT id, scraped_at AS t, true AS scraped, NULL AS change, price, mileage, condition, "
+    "equipment FROM s UNION ALL SELECT id, revised_at, false, change, price, mileage, condition, equipment FROM "
+    "(SELECT DISTINCT * FROM listing_revisions)), h AS (SELECT *, bool_or(scraped) OVER steps AS listed, "
+    + ", ".join([_held("status", _SETS_STATUS, _STATUS_OF), _held("price", _SETS_PRICE), _held("mileage", _SETS_MILEAGE),
+                 _held("condition", _SETS_CONDITION), _held("equipment", _SETS_EQUIPMENT)])
+    + ", row_number() OVER (PARTITION BY id, t ORDER BY scraped DESC, change DESC NULLS LAST, price DESC NULLS LAST, "
+    "mileage DESC NULLS LAST, condition DESC NULLS LAST, equipment DESC NULLS LAST) AS from_end FROM e WHERE id NOT IN "
+    f"(SELECT id FROM tied) WINDOW steps AS (PARTITION BY id ORDER BY t, {_STEP_ORDER} ROWS UNBOUNDED PRECEDING)), "
+    "c AS (SELECT id, t, {'status': held_status.v, 'price': held_price.v, 'mileage': held_mileage.v, 'condition': "
+    "held_condition.v, 'equipment': held_equipment.v} AS state FROM h WHERE from_end = 1 AND listed), d AS (SELECT *, "
+    "row_number() OVER w = 1 OR lag(state) OVER w IS DISTINCT FROM state AS changed FROM c WINDOW w AS (PARTITION BY id "
+    "ORDER BY t)) SELECT id, t AS valid_from, lead(t) OVER (PARTITION BY id ORDER BY t) AS valid_to, "
+    "state.status AS status, state.price AS price, state.mileage AS mileage, state.condition AS condition, "
+    "state.equipment AS equipment FROM d WHERE changed")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import DEFAULT_TERMS, RAW_COLUMNS, PipelineConfig, resolve_as_of
+from tabprep.functions.mileage import mileage_km, mileage_method
 from tabprep.operators import casting, cleaning, encoding, features, naming
 from tabprep.plans import stages
 from tabprep.plans.sqlgen import (
@@ -171,6 +172,14 @@ def cast_to_double(spark: SparkSession, tables_dir: str) -> DataFrame:
     return casting.cast_to_double(df, names)
 
 
+def mileage_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id, the mileage text, the kilometres it states and how they were read."""
+    cfg = config_for(spark, tables_dir)
+    text = F.col("mileage")
+    return listings(spark, tables_dir).select(
+        "id", "mileage", mileage_km(text, cfg.sentinel).alias("km"), mileage_method(text, cfg.sentinel).alias("method"))
+
+
 def rename_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword flags renamed from slugs to English names by the ordered mapping."""
     cfg = config_for(spark, tables_dir)
@@ -292,3 +301,15 @@ ENCODED_LISTINGS_SQL = (
     + ", ".join(f"(SELECT code FROM vocab v WHERE v.column_name = '{c}' AND v.value = f.{q(c)}) AS {q(c)}"
                 for c in CATEGORICAL)
     + " FROM featured f")
+
+_BLANK = "[ \u00a0\u202f]"
+_AMOUNT = f"([0-9]{{1,3}}({_BLANK}[0-9]{{3}})+|[0-9]+)({_BLANK}*[kK][mM])?"
+
+LISTING_MILEAGES_SQL = (
+    "SELECT id, mileage, CASE WHEN method = 'number' THEN number WHEN method IN ('cleaned', 'range') THEN "
+    "list_avg(list_transform(string_split(mileage, '-'), lambda part: CAST(regexp_replace(part, "
+    f"'{_BLANK}|[kK][mM]', '', 'g') AS DOUBLE))) END AS km, method FROM (SELECT *, CASE WHEN ({clean('mileage')}) IS NULL OR "
+    f"regexp_full_match(mileage, '{_BLANK}*') THEN 'missing' WHEN number IS NOT NULL "
+    f"THEN 'number' WHEN regexp_full_match(mileage, '{_BLANK}*{_AMOUNT}{_BLANK}*') THEN 'cleaned' WHEN "
+    f"regexp_full_match(mileage, '{_BLANK}*{_AMOUNT}{_BLANK}*-{_BLANK}*{_AMOUNT}{_BLANK}*') THEN 'range' ELSE 'unreadable' END "
+    f"AS method FROM (SELECT id, mileage, {strict_double('mileage')} AS number FROM car_listings))")

@@ -50,21 +50,24 @@ def keep_complete(df: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     return df.filter(complete_row(df, data))
 
 
-def feature_stage(df: DataFrame, config: PipelineConfig, carry: Iterable[str] = ()) -> DataFrame:
-    """Drop incomplete rows, derive date features and keyword flags.
+def feature_stage(df: DataFrame, config: PipelineConfig, carry: Iterable[str] = (), as_of: Column | None = None,
+                  keep_incomplete: bool = False) -> DataFrame:
+    """Drop incomplete rows (unless ``keep_incomplete``), derive date features and keyword flags.
 
     The date column is replaced by six features and the keyword text by one
     boolean per configured term, named by the term's English flag name.  Each
     step is skipped when its source column is absent.  Malformed dates give
-    NULL features and keep the row.
+    NULL features and keep the row.  Ages count up to the configured run date,
+    or to the row's own day in the date column ``as_of``.
     """
     carried, data = _split(df, carry)
-    kept = df.filter(complete_row(df, data))
+    kept = df if keep_incomplete else df.filter(complete_row(df, data))
     date_col, text_col = config.date_column, config.equipment_column
     base = [c for c in carried] + [c for c in data if c not in (date_col, text_col)]
     extra = []
     if date_col in df.columns:
-        extra += date_feature_exprs(wall_clock(df, date_col, config.date_format), config.weekend_days, config.as_of)
+        extra += date_feature_exprs(wall_clock(df, date_col, config.date_format), config.weekend_days,
+                                    config.as_of if as_of is None else as_of)
     if text_col in df.columns:
         flags = [t.flag for t in config.terms]
         clash = set(flags) & set(base)

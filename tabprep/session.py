@@ -112,6 +112,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    fs, source = _fs(spark, path)
+    new = _fs(spark, target)[1]
+    if fs.exists(new):
+        raise FileExistsError(target)
+    if not fs.rename(source, new):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)
