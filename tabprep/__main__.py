@@ -1,15 +1,11 @@
-"""Command line: run the configured preprocessing job.
+"""Command line: run the preprocessing job from a YAML configuration file.
 
-    python -m tabprep --config config.yaml [--input raw.csv] [--output /shared/out] [--as-of 2026-01-01]
+    python -m tabprep --config config.yaml [--input raw.csv] [--output /shared/final.csv] [--as-of 2026-01-01]
 
-The YAML file holds ``paths.raw_data`` and
-``paths.processed_data`` (used when --input / --output are not given), the roots
-of the snapshots, ``paths.interim_data.feature_engineering`` and
-``paths.interim_data.variable_encoding`` (below the output if not given), and a
-``preprocessing`` section with the column roles and equipment keywords.  CSV
-input is read with a header and inferred types (``--schema-from`` a Parquet
-file skips inference); Parquet input is read as is.  The session comes from
-``spark-submit`` or the environment.
+``tabprep.plans.configured`` describes the file.  CSV input is read with a header
+and inferred types (``--schema-from`` a Parquet file skips inference).  Outputs
+whose path ends in ``.csv`` are CSV folders, others Parquet.  The session comes
+from ``spark-submit`` or the environment.
 """
 
 from __future__ import annotations
@@ -19,48 +15,25 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tabprep.config import PipelineConfig, load_config
-from tabprep.plans.preprocess import run_pipeline
-from tabprep.sources.csv_files import read_csv
+from tabprep.plans.configured import preprocess_from_config_file
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="tabprep", description="Preprocess raw listings into a numeric table.")
-    p.add_argument("--config", help="YAML configuration (read as UTF-8)")
-    p.add_argument("--input", help="raw listings: a CSV file or folder, or Parquet")
-    p.add_argument("--output", help="output root for snapshots and the final table")
-    p.add_argument("--as-of", help="run date for listing ages (default: today, fixed once)")
-    p.add_argument("--format", default="csv", choices=["csv", "parquet"], help="format of the final table")
+    p.add_argument("--config", required=True, help="YAML configuration (read as UTF-8)")
+    p.add_argument("--input", help="raw listings: CSV or Parquet (default: the configured path)")
+    p.add_argument("--output", help="path of the final table (default: the configured path)")
+    p.add_argument("--as-of", help="run date for listing ages (default: the configured one, else today)")
     p.add_argument("--schema-from", help="Parquet file whose schema the CSV input is read with")
     return p.parse_args(argv)
 
 
-def _yaml(path: str) -> dict:
-    import yaml
-
-    with open(path, encoding="utf-8") as fh:
-        return yaml.safe_load(fh) or {}
-
-
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    conf = _yaml(args.config) if args.config else {}
-    cfg = (load_config(args.config) if args.config else PipelineConfig()).with_as_of(args.as_of)
-    paths = conf.get("paths", {})
-    source = args.input or paths.get("raw_data")
-    output = args.output or paths.get("processed_data")
-    if not source or not output:
-        raise SystemExit("an input and an output location are needed (arguments or config paths)")
-    spark = SparkSession.builder.appName(conf.get("spark", {}).get("app_name", "tabprep")).getOrCreate()
-    if source.endswith(".parquet"):
-        raw = spark.read.parquet(source)
-    else:
-        schema = spark.read.parquet(args.schema_from).schema if args.schema_from else None
-        raw = read_csv(spark, source, schema)
-    interim = paths.get("interim_data") or {}
-    out = run_pipeline(spark, raw, cfg, output, final_format=args.format,
-                       featured_root=interim.get("feature_engineering"), encoded_root=interim.get("variable_encoding"))
-    print(f"wrote {len(out.columns)} columns to {output}/final")
+    spark = SparkSession.builder.appName("tabprep").getOrCreate()
+    schema = spark.read.parquet(args.schema_from).schema if args.schema_from else None
+    out = preprocess_from_config_file(spark, args.config, args.input, args.output, args.as_of, schema)
+    print(f"wrote {len(out.columns)} columns")
     return 0
 
 

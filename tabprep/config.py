@@ -123,6 +123,10 @@ class PipelineConfig:
     date_format: str = DATE_FORMAT
     weekend_days: tuple[int, ...] = WEEKEND_DAYS
     sentinel: str = SENTINEL
+    # A Java regular expression that finds missing string cells in place of the sentinel.
+    missing_pattern: str | None = None
+    # Read mileage texts with units, blanks or ranges as kilometres.
+    mileage_in_km: bool = False
     as_of: _dt.date | None = None
 
     def with_as_of(self, as_of: _dt.date | str | None) -> "PipelineConfig":
@@ -140,7 +144,8 @@ class PipelineConfig:
         Recognised keys under ``preprocessing``: ``useless_columns``,
         ``equipment_types``, ``equipment_mapping`` and ``column_types`` with
         ``boolean_columns``, ``numeric_columns`` and ``categorical_columns``, and
-        ``date_format``, ``weekend_days`` (Sunday is 1) and ``sentinel``.
+        ``date_format``, ``weekend_days`` (Sunday is 1), ``sentinel`` or
+        ``missing_pattern`` (a regular expression), ``mileage_in_km`` and ``as_of``.
         """
         pre = conf.get("preprocessing", conf)
         keywords = list(pre.get("equipment_types", [t.keyword for t in DEFAULT_TERMS]))
@@ -160,6 +165,9 @@ class PipelineConfig:
             date_format=pre.get("date_format", DATE_FORMAT),
             weekend_days=tuple(int(d) for d in pre.get("weekend_days", WEEKEND_DAYS)),
             sentinel=pre.get("sentinel", SENTINEL),
+            missing_pattern=pre.get("missing_pattern"),
+            mileage_in_km=bool(pre.get("mileage_in_km", False)),
+            as_of=resolve_as_of(pre["as_of"]) if "as_of" in pre else None,
         )
 
     @classmethod
@@ -214,16 +222,6 @@ def resolve_as_of(as_of: _dt.date | str | None) -> _dt.date:
     return as_of
 
 
-def load_config(path: str) -> PipelineConfig:
-    """Read a YAML configuration file as UTF-8 (never the platform encoding)."""
-    try:
-        import yaml
-    except ImportError as exc:
-        raise ImportError("reading YAML configuration needs PyYAML") from exc
-    with open(path, encoding="utf-8") as fh:
-        return PipelineConfig.from_mapping(yaml.safe_load(fh))
-
-
 def default_config(as_of: _dt.date | str | None = None) -> PipelineConfig:
     """The default listing configuration, with the run date fixed."""
     return PipelineConfig().with_as_of(as_of)

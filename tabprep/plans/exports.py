@@ -70,14 +70,14 @@ def preprocess_csv_exports(spark: SparkSession, tables_dir: str, output_root: st
     raw snapshot; the standard job then runs on that snapshot with its own
     featured, vocabulary, encoded and final outputs.
     """
-    from tabprep.plans.preprocess import run_pipeline
+    from tabprep.plans.preprocess import OutputPaths, run_pipeline
     from tabprep.session import work_dir
-    from tabprep.sources.snapshots import stage_snapshot
+    from tabprep.sources.outputs import replace_table
 
     cfg = config_for(spark, tables_dir)
     root = output_root or work_dir(spark, "preprocess_csv_exports")
-    raw = stage_snapshot(typed_export_rows(spark, tables_dir).drop("batch_id"), f"{root}/raw")
-    return run_pipeline(spark, raw, cfg, root)
+    raw = replace_table(typed_export_rows(spark, tables_dir).drop("batch_id"), f"{root}/raw")
+    return run_pipeline(spark, raw, cfg, OutputPaths.below(root))
 
 
 # ---------------------------------------------------------------- reference SQL

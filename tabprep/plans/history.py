@@ -11,8 +11,7 @@ from tabprep.operators.components import connected_components
 from tabprep.operators.listing_history import listing_history as states_over_time
 from tabprep.operators.sequences import consecutive_pairs
 from tabprep.session import Scratch, work_dir
-from tabprep.sources.outputs import replace_table
-from tabprep.sources.snapshots import compact, publish, read_all_committed, visible_commits
+from tabprep.sources.outputs import append_rows, fold_files, replace_table
 from tabprep.tables import read_table
 
 # Seconds in a day, for whole-day durations.
@@ -84,37 +83,31 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
-# The current-listings table is compacted once this many versions follow the last compaction.
-COMPACT_VERSIONS = 16
+# The table of current listings is rewritten as one row per listing beyond this many files.
+MOST_STATE_FILES = 512
 
 
-def merge_into_current(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
-    """Merge event rows into the current-listings state table at ``root``.
+def merge_into_current(spark: SparkSession, path: str, events: DataFrame) -> DataFrame:
+    """Merge event rows into the table of listing states at ``path``, one merge at a time.
 
-    The events are folded per id and appended as one committed version, so a
-    merge costs in proportion to the new events, not to the table; readers
-    fold all versions with the same idempotent merge, and the versions are
-    compacted into one every ``COMPACT_VERSIONS`` merges.  Merging the same
-    events again leaves the state unchanged.
+    The new events are folded per id and appended, so a merge costs in proportion
+    to them and not to the table.  Readers fold the table's rows in the same way,
+    which makes merging the same events again, or after a stop, change nothing.
     """
-    publish(listing_state.merge_state(events), root)
-    if len(visible_commits(spark, root)[1]) >= COMPACT_VERSIONS:
-        compact(spark, root, listing_state.merge_state)
-    return read_current_state(spark, root)
+    fold_files(spark, path, listing_state.merge_state, MOST_STATE_FILES)
+    append_rows(listing_state.merge_state(events), path)
+    return read_current_state(spark, path)
 
 
-def read_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One state row per id, folded from the table's visible versions."""
-    emitted = read_all_committed(spark, root)
-    assert emitted is not None
-    return listing_state.merge_state(emitted)
+def read_current_state(spark: SparkSession, path: str) -> DataFrame:
+    """One state row per id from all merges so far."""
+    return listing_state.merge_state(spark.read.parquet(path))
 
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """One current row per listing: latest scrape merged with later revisions.
 
-    Scrape and revision events are merged into the state table in one fold
-    (one aggregation, one committed version).
+    Scrape and revision events are merged into the state table in one fold.
     """
     root = state_root or work_dir(spark, "current_listings")
     events = listing_state.scrape_events(_listings(spark, tables_dir)).unionByName(

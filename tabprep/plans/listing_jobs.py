@@ -21,8 +21,8 @@ from tabprep.plans.sqlgen import (
     CATEGORICAL, NUMERIC_RAW, STRING_RAW, clean, complete_pred, date_feature_cols, featured_select,
     flag_cols, parsed, prepared_select, q, strict_double,
 )
-from tabprep.session import work_dir
-from tabprep.sources.snapshots import publish, read_committed
+from tabprep.session import exists, work_dir
+from tabprep.sources.outputs import replace_table
 from tabprep.tables import load_config, raw_listings, read_table
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -202,25 +202,24 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoding.label_encode(df, cats, suffix="_code")
 
 
-def category_vocabulary(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def category_vocabulary(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fit and save the dictionary of all categorical columns; returns the saved table."""
     cfg = config_for(spark, tables_dir)
-    root = output_root or work_dir(spark, "category_vocabulary")
     vocab = encoding.fit_vocabulary(featured(spark, tables_dir), cfg.categorical_columns)
-    publish(vocab, root)
-    return read_committed(spark, root)
+    return replace_table(vocab, path or work_dir(spark, "category_vocabulary"))
 
 
-def apply_saved_vocabulary(spark: SparkSession, tables_dir: str, vocabulary_root: str | None = None) -> DataFrame:
+def apply_saved_vocabulary(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode the condition of edited listings with the saved dictionary.
 
     NULL (after sentinel cleaning) and unseen values get the reserved code, one
-    past the largest.  The dictionary is read from ``vocabulary_root`` or fitted
+    past the largest.  The dictionary is read from ``vocabulary_path`` or fitted
     and saved first.
     """
-    vocab = read_committed(spark, vocabulary_root) if vocabulary_root else None
-    if vocab is None:
-        vocab = category_vocabulary(spark, tables_dir, vocabulary_root)
+    if vocabulary_path and exists(spark, vocabulary_path):
+        vocab = spark.read.parquet(vocabulary_path)
+    else:
+        vocab = category_vocabulary(spark, tables_dir, vocabulary_path)
     vocab = vocab.filter(F.col("column_name") == "condition")
     edits = read_table(spark, tables_dir, "listing_revisions").filter(F.col("change") == "edit")
     edits = cleaning.nullify_sentinel(edits.select("id", "revised_at", "condition"))

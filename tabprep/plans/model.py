@@ -19,7 +19,7 @@ from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.preprocess import ENCODED_TYPES
 from tabprep.session import materialize, new_version, work_dir
-from tabprep.sources.snapshots import publish, read_committed
+from tabprep.sources.outputs import replace_table
 
 # Rows whose listing id is a multiple of this are held out for scoring.
 HOLDOUT_MODULUS = 5
@@ -61,10 +61,7 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     model.write().save(f"{root}/model/{new_version()}")
     scored = model.transform(labelled.filter(held)).select(
         "id", "price", F.exp(F.col("prediction")).alias("predicted_price"))
-    publish(scored, f"{root}/predictions")
-    out = read_committed(spark, f"{root}/predictions")
-    assert out is not None
-    return out
+    return replace_table(scored, f"{root}/predictions")
 
 
 def price_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

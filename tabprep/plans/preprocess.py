@@ -1,19 +1,21 @@
 """The configured preprocessing job, its restart logic and incremental loads.
 
-``run_pipeline`` scans the raw listings once: the featured stage is written as
-a committed snapshot and everything after it reads that snapshot, so the
-vocabulary fit and the encoding joins never re-read raw data.  Outputs are
-committed table versions (see ``tabprep.sources.snapshots``): a stopped run
+``run_pipeline`` scans the raw listings once: the featured stage is written to
+its configured path and everything after it reads that snapshot, so the
+vocabulary fit and the encoding joins never re-read raw data.  Outputs are plain
+folders at the configured paths (see ``tabprep.sources.outputs``): a stopped run
 leaves nothing visible, a rerun replaces what readers see, and a restart that
-finds a complete featured snapshot for the same input and run date continues
-from it without touching the raw table.
+finds the featured snapshot of the same input and configuration continues from
+it without touching the raw table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,31 @@ from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
-from tabprep.session import file_stamp, new_version, work_dir
-from tabprep.sources.csv_files import WRITE_OPTIONS, read_written_csv, write_csv
-from tabprep.sources.snapshots import (
-    all_commits, publish, read_all_committed, read_committed, stage_snapshot,
-)
+from tabprep.session import Scratch, file_stamp, list_names, make_folder, new_version, rename, work_dir
+from tabprep.sources.outputs import beside, read_table_at, replace_table, written_by
 from tabprep.tables import read_table
 
 
+@dataclass(frozen=True)
+class OutputPaths:
+    """Where a run writes its two snapshots and its result.
+
+    A path that ends in ``.csv`` becomes a folder of CSV files, any other one Parquet.
+    """
+
+    featured: str
+    encoded: str
+    final: str
+
+    @classmethod
+    def below(cls, folder: str) -> "OutputPaths":
+        return cls(f"{folder}/featured", f"{folder}/encoded", f"{folder}/final.csv")
+
+
+def path_format(path: str) -> str:
+    return "csv" if path.rstrip("/").endswith(".csv") else "parquet"
+
+
 def run_key(raw: DataFrame, config: PipelineConfig) -> dict:
     """Identity of a run: input files, configuration and run date.
 
@@ -45,57 +64,30 @@ def run_key(raw: DataFrame, config: PipelineConfig) -> dict:
     return {"key": digest, "as_of": str(config.as_of)}
 
 
-def run_pipeline(
-    spark: SparkSession,
-    raw: DataFrame,
-    config: PipelineConfig,
-    output_root: str,
-    final_format: str = "csv",
-    resume: bool = True,
-    featured_root: str | None = None,
-    encoded_root: str | None = None,
-) -> DataFrame:
+def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, paths: OutputPaths,
+                 resume: bool = True) -> DataFrame:
     """Prepare, featurise, encode and write; returns the written final table.
 
-    Writes ``featured`` and ``encoded`` snapshots and the ``final`` table under
-    ``output_root``, or the snapshots where their own roots say.  With ``resume``, a committed featured snapshot of the same
-    run key is reused instead of scanning ``raw`` again.
+    With ``resume``, a finished featured snapshot of the same input and
+    configuration is read instead of ``raw``.
     """
-    meta = run_key(raw, config)
-    featured_root, encoded_root = featured_root or f"{output_root}/featured", encoded_root or f"{output_root}/encoded"
-    final_root = f"{output_root}/final"
-    feat = read_committed(spark, featured_root, meta) if resume else None
-    if feat is None:
-        feat = stage_snapshot(stages.feature_stage(stages.prepare_stage(raw, config), config), featured_root, meta=meta)
-    vocab = stage_snapshot(fit_vocabulary(feat, config.categorical_columns), f"{output_root}/vocabulary", meta=meta)
-    encoded = stage_snapshot(stages.encode_stage(feat, config, vocab), encoded_root, meta=meta)
-    options = WRITE_OPTIONS if final_format == "csv" else {}
-    publish(encoded, final_root, fmt=final_format, options=options, meta=meta)
-    return read_final(spark, final_root, meta)
-
-
-def read_final(spark: SparkSession, final_root: str, meta: dict | None = None) -> DataFrame:
-    """The committed final table (CSV is read back with its recorded schema)."""
-    from tabprep.sources.snapshots import latest_commit
-
-    record = latest_commit(spark, final_root, meta)
-    if record is None:
-        raise FileNotFoundError(f"no committed output under {final_root}")
-    if record["format"] == "csv":
-        from pyspark.sql.types import StructType
-
-        schema = StructType.fromJson(json.loads(record["schema"]))
-        return read_written_csv(spark, record["path"], schema)
-    out = read_committed(spark, final_root, meta)
-    assert out is not None
-    return out
+    run = run_key(raw, config)
+    features = stages.feature_stage(stages.prepare_stage(raw, config), config)
+    if resume and written_by(spark, paths.featured, run):
+        features = read_table_at(spark, paths.featured, features.schema, path_format(paths.featured))
+    else:
+        features = replace_table(features, paths.featured, path_format(paths.featured), run=run)
+    vocabulary = Scratch(spark, "vocabulary").keep(fit_vocabulary(features, config.categorical_columns))
+    encoded = stages.encode_stage(features, config, vocabulary)
+    encoded = replace_table(encoded, paths.encoded, path_format(paths.encoded))
+    return replace_table(encoded, paths.final, path_format(paths.final))
 
 
 def preprocess_listings(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """The whole configured job over the folder's raw listings."""
     cfg = config_for(spark, tables_dir)
     raw = read_table(spark, tables_dir, "car_listings").select(*RAW_COLUMNS)
-    return run_pipeline(spark, raw, cfg, output_root or work_dir(spark, "preprocess"))
+    return run_pipeline(spark, raw, cfg, OutputPaths.below(output_root or work_dir(spark, "preprocess")))
 
 
 def encoded_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,75 +95,67 @@ def encoded_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_counts(preprocess_listings(spark, tables_dir))
 
 
-def stage_snapshot_job(spark: SparkSession, tables_dir: str, snapshot_root: str | None = None) -> DataFrame:
-    """Save the featured listings as a snapshot and continue with the saved rows."""
-    return stage_snapshot(featured(spark, tables_dir), snapshot_root or work_dir(spark, "featured_snapshot"))
+def stage_snapshot_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Save the featured listings at a path and continue with the saved rows."""
+    return replace_table(featured(spark, tables_dir), path or work_dir(spark, "featured_snapshot"))
 
 
-def partitioned_feature_export(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def partitioned_feature_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the featured listings partitioned by publication year and month; read them back."""
-    root = output_root or work_dir(spark, "featured_by_month")
     months = ["publication_Year", "publication_Month"]
     # Rows of a month meet in few tasks, as many as its size asks for, so the number of files stays low.
-    publish(featured(spark, tables_dir).hint("rebalance", *months), root, partition_by=months)
-    out = read_committed(spark, root)
-    assert out is not None
-    return out
-
+    rows = featured(spark, tables_dir).hint("rebalance", *months)
+    return replace_table(rows, path or work_dir(spark, "featured_by_month"), partition_by=months)
 
-def csv_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the prepared listings as a CSV folder (twice, replacing) and read them back.
 
-    The CSV folder is created by this run below ``folder`` (or the shared work
-    folder); the second write replaces the first, and nothing outside the new
-    folder is touched.
-    """
+def csv_sink(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the prepared listings as a CSV folder in place of what it held; read them back."""
     from tabprep.plans.listing_jobs import prepared
 
-    df = prepared(spark, tables_dir)
-    path = f"{folder}/{new_version()}" if folder else work_dir(spark, "csv_sink")
-    write_csv(df, path)
-    write_csv(df, path, mode="overwrite")
-    return read_written_csv(spark, path, df.schema)
+    return replace_table(prepared(spark, tables_dir), path or work_dir(spark, "csv_sink"), "csv")
+
+
+def incremental_feature_load(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Load the featured rows of completed batches not loaded yet; return the table."""
+    path = path or work_dir(spark, "featured_by_batch")
+    load_new_batches(spark, tables_dir, path)
+    return read_featured_batches(spark, tables_dir, path)
 
 
-def incremental_feature_load(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Load the featured rows of completed batches not loaded yet; return the table.
+def load_new_batches(spark: SparkSession, tables_dir: str, path: str) -> list[str]:
+    """Add one partition folder for each completed batch that has none; returns their names.
 
-    Each load is one committed version whose record lists its batches, so a
-    batch is either fully loaded and recorded or invisible and retried; a
-    rerun loads nothing twice.
+    The folders are written beside the table and then moved into it one by one,
+    so a batch is there in full or not at all, and its folder is the record that
+    it is loaded.  A stopped load is simply run again.  When two loads run at
+    once, the first to finish a batch keeps its place and the other's copy stays
+    outside the table.
     """
-    root = table_root or work_dir(spark, "featured_by_batch")
-    load_new_batches(spark, tables_dir, root)
-    load_new_batches(spark, tables_dir, root)
-    return read_featured_batches(spark, tables_dir, root)
-
-
-def loaded_batches(spark: SparkSession, root: str) -> set[int]:
-    return {int(b) for r in all_commits(spark, root) for b in r.get("meta", {}).get("batches", [])}
-
-
-def load_new_batches(spark: SparkSession, tables_dir: str, root: str) -> list[int]:
-    """Append one version with every eligible batch not yet recorded."""
-    batches = read_table(spark, tables_dir, "scrape_batches")
-    eligible = batches.filter((F.col("format") == "rows") & (F.col("status") == "complete")).select("batch_id")
-    done = loaded_batches(spark, root)
-    # One row per scrape batch: the batch log is small metadata.
-    todo = sorted(int(r.batch_id) for r in eligible.distinct().collect() if int(r.batch_id) not in done)
-    if not todo:
-        return []
-    ids = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
-    rows = featured(spark, tables_dir, carry=["batch_id"]).join(ids, "batch_id", "left_semi")
-    publish(rows, root, meta={"batches": todo})
-    return todo
-
-
-def read_featured_batches(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    out = read_all_committed(spark, root)
-    if out is None:
-        return featured(spark, tables_dir, carry=["batch_id"]).limit(0)
-    return out
+    make_folder(spark, path)
+    present = [(int(name.removeprefix("batch_id=")),) for name in list_names(spark, path) if name.startswith("batch_id=")]
+    batches = read_table(spark, tables_dir, "scrape_batches").filter("format = 'rows' AND status = 'complete'")
+    new = batches.select("batch_id").distinct().join(spark.createDataFrame(present, "batch_id bigint"), "batch_id", "left_anti")
+    rows = featured(spark, tables_dir, carry=["batch_id"]).join(new, "batch_id", "left_semi")
+    written = beside(path, "loading")
+    rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(written)
+    return [name for name in list_names(spark, written)
+            if name.startswith("batch_id=") and _move_new(spark, f"{written}/{name}", f"{path}/{name}")]
+
+
+def _move_new(spark: SparkSession, folder: str, target: str) -> bool:
+    """Move a folder to a name unless that is taken; says whether it was moved."""
+    try:
+        rename(spark, folder, target)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
+def read_featured_batches(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The rows of all loaded batches."""
+    return read_table_at(spark, path, featured(spark, tables_dir, carry=["batch_id"]).schema)
 
 
 # ---------------------------------------------------------------- reference SQL

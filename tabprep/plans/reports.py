@@ -126,10 +126,9 @@ def quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the dropped rows with their reasons and return the written table."""
     from tabprep.session import work_dir
-    from tabprep.sources.snapshots import stage_snapshot
+    from tabprep.sources.outputs import replace_table
 
-    root = output_root or work_dir(spark, "quarantine")
-    return stage_snapshot(quarantined(spark, tables_dir), root)
+    return replace_table(quarantined(spark, tables_dir), output_root or work_dir(spark, "quarantine"))
 
 
 def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

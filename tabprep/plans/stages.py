@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabprep.config import PipelineConfig, names_in
 from tabprep.functions.columns import qcol, string_columns
+from tabprep.functions.mileage import mileage_km
 from tabprep.functions.sentinel import is_sentinel
 from tabprep.operators.casting import cast_to_double, flags_to_int
 from tabprep.operators.cleaning import complete_row, missing_reason
@@ -36,12 +37,14 @@ def prepare_stage(df: DataFrame, config: PipelineConfig, carry: Iterable[str] =
     carried, data = _split(df, carry)
     strings = set(string_columns(df))
     drop = set(config.drop_columns)
-    kept = [c for c in data if c not in drop]
-    return df.select(
-        *[qcol(c) for c in carried],
-        *[F.when(~is_sentinel(qcol(c), config.sentinel), qcol(c)).alias(c) if c in strings else qcol(c)
-          for c in kept],
-    )
+
+    def cleaned(name: str) -> Column:
+        if name not in strings:
+            return qcol(name)
+        present = F.when(~is_sentinel(qcol(name), config.sentinel, config.missing_pattern), qcol(name))
+        return (mileage_km(present) if config.mileage_in_km and name == "mileage" else present).alias(name)
+
+    return df.select(*[qcol(c) for c in carried], *[cleaned(c) for c in data if c not in drop])
 
 
 def keep_complete(df: DataFrame, carry: Iterable[str] = ()) -> DataFrame:

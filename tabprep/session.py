@@ -113,13 +113,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, target: str) -> None:
-    """Give a file or folder a name that is not taken yet."""
-    fs, source = _fs(spark, path)
-    new = _fs(spark, target)[1]
-    if fs.exists(new):
-        raise FileExistsError(target)
-    if not fs.rename(source, new):
-        raise OSError(f"could not rename {path} to {target}")
+    """Give a file or folder a new name; fails if the name is taken.
+
+    Of several processes that ask for one name at once, HDFS lets one have it.
+    """
+    sc = spark.sparkContext
+    (fs, source), (_, new) = _fs(spark, path), _fs(spark, target)
+    files = sc._jvm.org.apache.hadoop.fs
+    options = sc._gateway.new_array(files.Options.Rename, 0)
+    files.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(source, new, options)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

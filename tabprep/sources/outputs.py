@@ -12,12 +12,12 @@ file system copies them instead.
 from __future__ import annotations
 
 import json
-from typing import Iterable
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabprep.session import exists, new_version, read_text, rename, write_text
+from tabprep.session import exists, list_names, new_version, read_text, rename, write_text
 from tabprep.sources.csv_files import read_written_csv, write_csv
 
 # A note on the run that wrote a folder; readers skip names that begin with "_".
@@ -69,3 +69,23 @@ def written_by(spark: SparkSession, path: str, run: dict) -> bool:
     """Whether ``path`` holds the finished output of just this run."""
     note = f"{path.rstrip('/')}/{RUN_NOTE}"
     return exists(spark, note) and json.loads(read_text(spark, note)) == run
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add Parquet files to a folder whose readers fold its rows, so that rows added twice do no harm."""
+    df.write.mode("append").parquet(path)
+
+
+def read_appended(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """All rows appended to ``path``, or ``empty`` if there are none yet."""
+    return spark.read.parquet(path) if exists(spark, path) else empty
+
+
+def fold_files(spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], most_files: int) -> None:
+    """Replace the rows of a folder with more than ``most_files`` files by their fold.
+
+    Rows that another writer appends meanwhile would be set aside, so call it
+    only while nothing else writes to ``path``.
+    """
+    if len(list_names(spark, path)) > most_files:
+        replace_table(fold(spark.read.parquet(path)), path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tabprep.config import DEFAULT_TERMS, PipelineConfig, default_config, flag_name, load_config
+from tabprep.config import DEFAULT_TERMS, PipelineConfig, default_config, flag_name
+from tabprep.plans.configured import read_settings
 from tabprep.tables import load_config as load_table_config
 
 
@@ -23,7 +24,7 @@ def test_flag_names_are_sql_safe():
     assert "CD_MP3_Bluetooth" in PipelineConfig().boolean_columns
 
 
-def test_mapping_and_yaml_read_as_utf8(tmp_path):
+def test_mapping_and_yaml_read_as_utf8(spark, tmp_path):
     text = (
         "preprocessing:\n"
         "  useless_columns: [id, title]\n"
@@ -36,7 +37,7 @@ def test_mapping_and_yaml_read_as_utf8(tmp_path):
     )
     path = tmp_path / "config.yaml"
     path.write_bytes(text.encode("utf-8"))
-    cfg = load_config(str(path))
+    cfg = PipelineConfig.from_mapping(read_settings(spark, str(path)))
     assert [(t.keyword, t.slug, t.flag, t.misdecoded_alias) for t in cfg.terms] == [
         ("Sièges cuir", "sieges_cuir", "Leather_seats", "sia_ges_cuir"), ("ABS", "abs", "ABS", None)]
     assert cfg.drop_columns == ("id", "title") and cfg.categorical_columns == ("brand",)

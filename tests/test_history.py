@@ -155,18 +155,14 @@ def test_consecutive_pairs_split_a_hot_key(spark):
     assert got == sorted(expected)
 
 
-def test_current_state_compacts_and_keeps_the_view(spark, small_tables, tmp_path, monkeypatch):
-    from tabprep.sources.snapshots import all_commits
-
-    monkeypatch.setattr(H, "COMPACT_VERSIONS", 3)
+def test_current_state_is_folded_now_and_then(spark, small_tables, tmp_path, monkeypatch):
     root = str(tmp_path / "state")
     first = normalized_rows(H.upsert_current_listings(spark, small_tables, root).collect())
+    monkeypatch.setattr(H, "MOST_STATE_FILES", 3)
     revs = spark.read.parquet(f"{small_tables}/listing_revisions.parquet")
     for _ in range(6):
         state = H.merge_into_current(spark, root, listing_state.revision_events(revs))
-    commits = all_commits(spark, root)
-    compactions = sum("compacts_through" in r["meta"] for r in commits)
-    assert compactions == (len(commits) - compactions) // 3 > 1
+    assert spark.read.parquet(root).count() < 3 * state.count()
     assert normalized_rows(listing_state.current_view(state).collect()) == first
 
 

@@ -25,6 +25,10 @@ def test_rerun_replaces_output(spark, small_tables, tmp_path):
     first = P.preprocess_listings(spark, small_tables, root).collect()
     second = P.preprocess_listings(spark, small_tables, root).collect()
     assert normalized_rows(first) == normalized_rows(second)
+    # Any reader finds just the latest rows at the paths themselves.
+    assert spark.read.parquet(f"{root}/encoded").count() == len(second)
+    assert spark.read.parquet(f"{root}/featured").count() == len(second)
+    assert spark.read.option("header", True).csv(f"{root}/final.csv").count() == len(second)
 
 
 def test_encoded_matches_reference_sql(spark, tables, duck):
@@ -40,6 +44,27 @@ def test_snapshot_and_partitioned_export_round_trip(spark, tables, tmp_path):
     assert normalized_rows(part.collect()) == feat
 
 
+@pytest.mark.parametrize("job, fmt", [(P.stage_snapshot_job, "parquet"), (P.partitioned_feature_export, "parquet"), (P.csv_sink, "csv")])
+def test_a_second_run_replaces_the_first(spark, small_tables, odd_tables, tmp_path, job, fmt):
+    """Plain readers, of the path or of the folder around it, see only the second run's rows."""
+    path = str(tmp_path / "out" / "table")
+    job(spark, odd_tables, path)
+    again = job(spark, small_tables, path)
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"')
+    assert reader.format(fmt).load(path).count() == again.count() > 0
+    assert reader.option("recursiveFileLookup", True).format(fmt).load(str(tmp_path / "out")).count() == again.count()
+    kept = [name for name in (tmp_path / "out").iterdir() if ".replaced-" in name.name]
+    assert len(kept) == 1
+
+
+def test_a_job_may_replace_the_table_it_reads(spark, tmp_path):
+    from tabprep.sources.outputs import replace_table
+
+    path = str(tmp_path / "t")
+    rows = replace_table(spark.range(5).toDF("x"), path)
+    assert [r.x for r in replace_table(rows.filter("x > 3"), path).collect()] == [4]
+
+
 def test_csv_sink_round_trip(spark, odd_tables, tmp_path):
     back = P.csv_sink(spark, odd_tables, str(tmp_path / "csv"))
     prepared = J.prepare_stage(spark, odd_tables)
@@ -68,15 +93,28 @@ def test_csv_keeps_all_rows_of_one_column(spark, tmp_path, kind, values):
     assert normalized_rows(read_written_csv(spark, path, df.schema).collect()) == normalized_rows(df.collect())
 
 
-def test_incremental_load_once_per_batch(spark, tables, tmp_path, duck):
-    root = str(tmp_path / "inc")
-    first = P.load_new_batches(spark, tables, root)
-    assert first and P.load_new_batches(spark, tables, root) == []
-    out = P.read_featured_batches(spark, tables, root)
-    eligible = [r[0] for r in duck.execute(
-        "SELECT batch_id FROM scrape_batches WHERE format = 'rows' AND status = 'complete'").fetchall()]
-    expected = J.featured(spark, tables, carry=["batch_id"]).filter(F.col("batch_id").isin(eligible))
-    assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
+def eligible_rows(spark, folder):
+    batches = spark.read.parquet(f"{folder}/scrape_batches.parquet").filter("format = 'rows' AND status = 'complete'")
+    rows = J.featured(spark, folder, carry=["batch_id"]).join(batches.select("batch_id"), "batch_id", "left_semi")
+    return normalized_rows(rows.collect())
+
+
+def test_incremental_load_once_per_batch(spark, tables, tmp_path):
+    path = str(tmp_path / "inc")
+    assert P.load_new_batches(spark, tables, path) and P.load_new_batches(spark, tables, path) == []
+    out = P.read_featured_batches(spark, tables, path)
+    assert normalized_rows(out.collect()) == eligible_rows(spark, tables)
+    assert spark.read.parquet(path).count() == out.count()
+
+
+def test_two_loads_at_once_add_each_batch_once(spark, small_tables, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    path = str(tmp_path / "inc")
+    with ThreadPoolExecutor(3) as pool:
+        added = [b for f in [pool.submit(P.load_new_batches, spark, small_tables, path) for _ in range(3)] for b in f.result()]
+    assert len(added) == len(set(added)) > 0
+    assert normalized_rows(P.read_featured_batches(spark, small_tables, path).collect()) == eligible_rows(spark, small_tables)
 
 
 def test_price_model_beats_median(spark, tables, tmp_path):
@@ -95,12 +133,11 @@ def test_command_line_runs_a_yaml_config(spark, small_tables, tmp_path):
     import yaml
 
     from tabprep.__main__ import main
-    from tabprep.plans.preprocess import read_final
-    from tabprep.sources.snapshots import read_committed
 
     cfg = {
-        "paths": {"raw_data": f"{small_tables}/car_listings.parquet", "processed_data": str(tmp_path / "out"),
-                  "interim_data": {"feature_engineering": str(tmp_path / "features")}},
+        "paths": {"raw_data": f"{small_tables}/car_listings.parquet", "processed_data": str(tmp_path / "out.csv"),
+                  "interim_data": {"feature_engineering": str(tmp_path / "features"),
+                                   "variable_encoding": str(tmp_path / "codes.csv")}},
         "preprocessing": {
             "useless_columns": ["creator", "source", "image_folder", "id", "title", "batch_id", "scraped_at"],
             "equipment_types": ["Airbags", "ABS", "Sièges cuir"],
@@ -113,37 +150,24 @@ def test_command_line_runs_a_yaml_config(spark, small_tables, tmp_path):
     path = tmp_path / "config.yaml"
     path.write_text(yaml.safe_dump(cfg, allow_unicode=True), encoding="utf-8")
     assert main(["--config", str(path), "--as-of", "2026-01-01"]) == 0
-    out = read_final(spark, str(tmp_path / "out" / "final"))
+    out = spark.read.option("header", True).csv(str(tmp_path / "out.csv"))
     assert out.columns[-2:] == ["brand", "condition"] and "Leather_seats" in out.columns
-    assert out.count() == read_committed(spark, str(tmp_path / "features")).count() > 0
-    assert read_committed(spark, str(tmp_path / "out" / "encoded")).columns == out.columns
+    assert out.count() == spark.read.parquet(str(tmp_path / "features")).count() > 0
+    assert spark.read.option("header", True).csv(str(tmp_path / "codes.csv")).columns == out.columns
 
 
-def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path, duck):
-    from tabprep.session import new_version
+def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path):
+    from tabprep.sources.outputs import beside
 
-    root = str(tmp_path / "inc")
-    # A load that wrote data but stopped before recording its batches.
-    J.featured(spark, small_tables, carry=["batch_id"]).limit(50).write.parquet(f"{root}/data/{new_version()}")
-    assert P.read_all_committed(spark, root) is None
-    P.load_new_batches(spark, small_tables, root)
-    P.load_new_batches(spark, small_tables, root)
-    out = P.read_featured_batches(spark, small_tables, root)
-    eligible = [r.batch_id for r in spark.read.parquet(f"{small_tables}/scrape_batches.parquet")
-                .filter("format = 'rows' AND status = 'complete'").collect()]
-    expected = J.featured(spark, small_tables, carry=["batch_id"]).filter(F.col("batch_id").isin(eligible))
-    assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
-
-
-def test_cut_short_commit_record_is_ignored(spark, tmp_path):
-    from tabprep.sources.snapshots import publish, read_committed
-    from tabprep.session import write_text
-
-    root = str(tmp_path / "t")
-    publish(spark.createDataFrame([(1,)], "x int"), root)
-    # A commit record cut short by a stopped writer (made up for the test).
-    write_text(spark, f"{root}/_commits/99999999999999999999-deadbeef.json", '{"version": "9999')
-    assert [r.x for r in read_committed(spark, root).collect()] == [1]
+    path = str(tmp_path / "inc")
+    # As after a load that stopped when it had written its rows but moved none into the table.
+    J.featured(spark, small_tables, carry=["batch_id"]).write.partitionBy("batch_id").parquet(beside(path, "loading"))
+    # And after one that stopped when it had moved some of its batches.
+    P.load_new_batches(spark, small_tables, path)
+    some = sorted((tmp_path / "inc").iterdir())[0]
+    some.rename(tmp_path / "not-moved-yet")
+    assert P.load_new_batches(spark, small_tables, path) == [some.name]
+    assert normalized_rows(P.read_featured_batches(spark, small_tables, path).collect()) == eligible_rows(spark, small_tables)
 
 
 def test_encoded_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck):
@@ -151,31 +175,25 @@ def test_encoded_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck):
 
 
 def test_restart_reuses_the_featured_snapshot(spark, small_tables, tmp_path):
-    from tabprep.config import RAW_COLUMNS
     from tabprep.plans import stages
-    from tabprep.session import new_version
-    from tabprep.sources.snapshots import all_commits, stage_snapshot
-    from tabprep.tables import read_table
-
-    cfg = J.config_for(spark, small_tables)
-    raw = read_table(spark, small_tables, "car_listings").select(*RAW_COLUMNS)
-    root = str(tmp_path / "run")
-    meta = P.run_key(raw, cfg)
-    stage_snapshot(stages.feature_stage(stages.prepare_stage(raw, cfg), cfg), f"{root}/featured", meta=meta)
-    # A final output left half-written by a stopped run: data without a commit record.
-    spark.createDataFrame([(1.0,)], "x double").write.parquet(f"{root}/final/data/{new_version()}")
-    out = P.run_pipeline(spark, raw, cfg, root)
-    assert len(all_commits(spark, f"{root}/featured")) == 1
-    assert len(all_commits(spark, f"{root}/final")) == 1
-    assert normalized_rows(out.collect()) == normalized_rows(J.encode_stage(spark, small_tables).collect())
-
-
-def test_replaced_input_is_read_again_and_a_lost_version_is_an_error(spark, tmp_path, small_tables):
-    import shutil
-
+    from tabprep.sources.outputs import replace_table
+    from tabprep.tables import raw_listings
+
+    cfg, raw, paths = J.config_for(spark, small_tables), raw_listings(spark, small_tables), P.OutputPaths.below(str(tmp_path))
+    features = stages.feature_stage(stages.prepare_stage(raw, cfg), cfg)
+    expected = normalized_rows(J.encode_stage(spark, small_tables).collect())
+    # A snapshot that another input or a stopped writer left there is not used.
+    features.limit(3).write.parquet(paths.featured)
+    assert normalized_rows(P.run_pipeline(spark, raw, cfg, paths).collect()) == expected
+    # A finished one is: this one lacks rows on purpose, to tell it from a new one.
+    replace_table(features.limit(7), paths.featured, run=P.run_key(raw, cfg))
+    assert P.run_pipeline(spark, raw, cfg, paths).count() == 7
+    assert normalized_rows(P.run_pipeline(spark, raw, cfg, paths, resume=False).collect()) == expected
+
+
+def test_replaced_input_is_read_again(spark, tmp_path):
     from tabprep.config import default_config
     from tabprep.plans.preprocess import run_key
-    from tabprep.sources.snapshots import publish, read_all_committed
 
     source, config = str(tmp_path / "in.parquet"), default_config("2025-01-01")
     spark.range(3).coalesce(1).write.parquet(source)
@@ -183,10 +201,3 @@ def test_replaced_input_is_read_again_and_a_lost_version_is_an_error(spark, tmp_
     assert run_key(spark.read.parquet(source), config) == first
     spark.range(9).coalesce(1).write.mode("overwrite").parquet(source)
     assert run_key(spark.read.parquet(source), config) != first
-
-    root = str(tmp_path / "table")
-    lost = publish(spark.range(1), root)
-    publish(spark.range(2), root)
-    shutil.rmtree(lost.removeprefix("file:"))
-    with pytest.raises(FileNotFoundError):
-        read_all_committed(spark, root)

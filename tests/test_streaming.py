@@ -11,7 +11,6 @@ import pytest
 
 from tabprep.plans import analytics, exports, history, listing_jobs, reports
 from tabprep.streaming import jobs as SJ
-from tabprep.streaming import listings as S
 from tests.compare import normalized_rows
 
 
@@ -93,7 +92,7 @@ def test_stream_equals_batch(spark, small_tables, landing, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", [SJ.stream_feature_listings, SJ.stream_current_listings, SJ.stream_category_counts,
-                                 SJ.stream_dedup_listings, SJ.stream_csv_ingest],
+                                 SJ.stream_dedup_listings, SJ.stream_csv_ingest, SJ.stream_quarantine],
                          ids=lambda j: j.__name__)
 def test_stream_restart_neither_loses_nor_repeats(spark, small_tables, tmp_path, job):
     src = str(tmp_path / "src")
@@ -121,14 +120,15 @@ def test_vocabulary_counts_helper_consistency(spark, small_tables):
 
 @pytest.mark.parametrize("job", [SJ.stream_current_listings, SJ.stream_daily_listing_counts, SJ.stream_dedup_listings],
                          ids=lambda j: j.__name__)
-def test_compacted_state_gives_the_same_result(spark, small_tables, landing, tmp_path, job, monkeypatch):
-    from tabprep.sources.snapshots import all_commits
+def test_folded_state_gives_the_same_result(spark, small_tables, landing, tmp_path, job, monkeypatch):
     from tabprep.streaming import listings as S
 
-    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(S, "MOST_STATE_FILES", 2)
     root = str(tmp_path / "out")
     out = job(spark, small_tables, output_root=root, source_dir=landing, max_files=1)
-    assert any("compacts_through" in r["meta"] for r in all_commits(spark, f"{root}/state"))
+    before = len(spark.read.parquet(f"{root}/state").inputFiles())
+    out = job(spark, small_tables, output_root=root, source_dir=landing, max_files=1)
+    assert len(spark.read.parquet(f"{root}/state").inputFiles()) < before
     expected = expected_of(job, spark, small_tables)
     assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
 
@@ -161,15 +161,11 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_tables, odd_landing, tmp_pat
     assert normalized_rows(out.collect()) == normalized_rows(expected.collect())
 
 
-def test_split_sink_skips_a_replayed_batch(spark, small_tables, tmp_path):
-    from tabprep.sources.snapshots import publish, read_all_committed
-
-    stream = S.listing_stream(spark, small_tables)
-    low, high = str(tmp_path / "low"), str(tmp_path / "high")
-    parts = {low: lambda rows: rows.filter("id % 2 = 0"), high: lambda rows: rows.filter("id % 2 != 0")}
-    rows = spark.read.parquet(f"{small_tables}/car_listings.parquet")
-    # As if an earlier run had stopped between the two tables of its first batch.
-    publish(parts[low](rows), low, meta={"epoch": 0})
-    S.run_to_completion(S.start_split_sink(stream, parts, str(tmp_path / "checkpoint")))
-    for root, select in parts.items():
-        assert read_all_committed(spark, root).count() == select(rows).count() > 0
+def test_every_row_is_featured_or_quarantined(spark, small_tables, landing, tmp_path):
+    root = str(tmp_path / "out")
+    quarantined = SJ.stream_quarantine(spark, small_tables, output_root=root, source_dir=landing, max_files=1)
+    rows = spark.read.parquet(f"{root}/sink")
+    featured = rows.filter("outcome = 'featured'")
+    assert featured.count() + quarantined.count() == listing_jobs.listings(spark, small_tables).count()
+    expected = listing_jobs.featured(spark, small_tables, carry=["batch_id"])
+    assert normalized_rows(featured.select(*expected.columns).collect()) == normalized_rows(expected.collect())
