@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm import (
-    byte_pairs, exact_copies, neighbours, packing, personal_data, quality, repeated_passages as passages, secrets,
-    similar_documents as similar, toxicity,
+    byte_pairs, collocations, exact_copies, fill_in_middle, main_text, neighbours, packing, personal_data, quality,
+    repeated_passages as passages, secrets, similar_documents as similar, toxicity,
 )
 from tabprep.llm.corpus import read_corpus, tokenizer_file
 from tabprep.llm.spans import count_kind, spell
@@ -92,3 +92,21 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that several documents share, and where they lie."""
     return passages.find_repeated_passages(read_corpus(spark, tables_dir))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is reordered to fill in its middle, with digests of the output and of the text rebuilt from it."""
+    arranged = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(read_corpus(spark, tables_dir)))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           *[F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")])
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.find_collocations(read_corpus(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = main_text.extract_main_text(read_corpus(spark, tables_dir, "pages"), "page_id", "html", "url")
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
