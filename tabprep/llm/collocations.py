@@ -3,28 +3,31 @@
 The documents lie in a few shards that are scanned in a circle.  Words are counted
 from the start.  A phrase is counted from the scan on at which both phrases that it
 consists of but for one word have reached the threshold, and until each shard has
-been scanned once; so phrases of all lengths are counted side by side, and hardly
-any rare ones.
+been scanned once; so phrases of all lengths are counted side by side, and few
+rare ones.
 
-Tasks know the frequent phrases by one bit in a table of fixed size.  If a rare
-phrase shares the bit of a frequent one, some more phrases are counted, also over one
-full circle, so every count is exact.
+While the circle runs, phrases are numbers made of their hashes, and tasks know the
+frequent ones by one bit in a table of fixed size.  A last scan counts the phrases
+with such a bit by their text.  Phrases that share a number or a bit with a frequent
+one are counted in vain but change nothing, so all counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.session import Scratch, work_dir
 
-SHARDS = 3
-# Bits for the frequent words, and as many for the frequent pairs.
+SHARDS = 2
+LENGTHS = (1, 2, 3)
+# Bits of the table of frequent phrases, one table for each length.
 SLOTS = 1 << 25
 BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
 # Texts of a language are counted in groups of about this many bytes.
@@ -32,7 +35,10 @@ GROUP_BYTES = 1 << 23
 # Ranking a language first takes the best of this many parts of its phrases.
 RANK_PARTS = 128
 
-COUNT_FIELDS = "lang string, words int, phrase string, n long, slot long"
+COUNT_FIELDS = "lang string, words int, phrase string, n long"
+# A phrase's number: a hash, above it the number of words, above that the scan that first counted it.
+HASH_BITS = 40
+SCAN_BITS = HASH_BITS + 2
 
 # Pieces end at punctuation and line breaks; tabs are blanks.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -40,128 +46,133 @@ _FOLD = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class FrequentPhrases:
-    """Which phrases of one length have reached the threshold: one bit for each slot."""
+class PhraseText:
+    """Some texts of one language as numbered words, and where phrases of each length start."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        joined = b"\n " + b"\n".join(texts).lower().translate(_FOLD).replace(b"\n", b" \n ") + b" "
+        ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32) + 1
+        offsets = np.concatenate([[0], ends]).astype(np.int64)
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
+        self.words = [w[:-1] for w in encoded.dictionary.to_pylist()]
+        numbers = encoded.indices.to_numpy()
+        if b"" in self.words:
+            numbers = numbers[numbers != self.words.index(b"")]
+        self.numbers = numbers.astype(np.int64)
+        # Number 0 stands for the end of a piece.
+        is_word = self.numbers != 0
+        names = np.array([xxhash.xxh64_intdigest(w, 7) for w in self.words], dtype=np.uint64)
+        hashes = (names ^ np.uint64(xxhash.xxh64_intdigest(lang)))[self.numbers]
+        size = len(self.numbers)
+        self.starts = [is_word, is_word[:-1] & is_word[1:], is_word[:-2] & is_word[1:-1] & is_word[2:]]
+        pairs = (hashes[:-1] * _MIX + hashes[1:]) * _MIX
+        triples = (pairs[: max(0, size - 2)] + hashes[2:]) * _MIX
+        self.hashes = [(h >> np.uint64(64 - HASH_BITS)).astype(np.int64) for h in (hashes, pairs, triples)]
+
+    def frequent(self, length: int, bits: np.ndarray) -> np.ndarray:
+        """For each place whether the phrase of this length that starts there has its bit set."""
+        slots = self.hashes[length - 1] & (SLOTS - 1)
+        return (bits[length - 1][slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+    def scan(self, step: int, known: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Numbers of all phrases that are due; ``known`` holds the tables of the last circle, latest last.
+
+        A phrase is due if both its parts are frequent now, unless they already
+        were a full circle ago.
+        """
+        for length in LENGTHS:
+            since = np.full(len(self.hashes[length - 1]), -1)
+            for age, bits in enumerate(reversed(known)):
+                if length == 1:
+                    active = np.full(len(since), step - age >= 0)
+                else:
+                    parts = self.frequent(length - 1, bits)
+                    active = parts[:-1] & parts[1:]
+                since[active] = step - age
+            due = self.starts[length - 1] & (since > step - len(known) + 1)
+            yield self.hashes[length - 1][due] + (length << HASH_BITS) + (since[due] << SCAN_BITS)
+
+    def phrases(self, bits: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
+        """By length, the distinct phrases with their bit set and how often each occurs."""
+        for length in LENGTHS:
+            at = np.flatnonzero(self.starts[length - 1] & self.frequent(length, bits))
+            parts = [self.numbers[at + i] for i in range(length)]
+            keys = parts[0]
+            for part in parts[1:]:
+                keys = np.unique(keys, return_inverse=True)[1] * len(self.words) + part
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            yield length, [b" ".join([self.words[i] for i in p]).decode("utf-8") for p in zip(*[p[first] for p in parts])], n
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseText]]:
+    """The texts of each language in groups."""
+    waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            waiting.setdefault(lang, []).append(text)
+            sizes[lang] = sizes.get(lang, 0) + len(text)
+            if sizes[lang] >= GROUP_BYTES:
+                yield lang, PhraseText(lang, waiting.pop(lang))
+                del sizes[lang]
+    for lang, texts in waiting.items():
+        yield lang, PhraseText(lang, texts)
+
+
+def _scan(shard: DataFrame, step: int, known: list[np.ndarray]) -> DataFrame:
+    """Counts of all phrases that are due in one shard, by number."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    @classmethod
-    def none(cls) -> "FrequentPhrases":
-        return cls(np.zeros(SLOTS // 8, dtype=np.uint8))
-
-    @classmethod
-    def of(cls, counts: DataFrame, words: int, least: int) -> "FrequentPhrases":
-        """From counts of phrases; a few bitmaps of fixed size reach the driver."""
-        frequent = counts.filter(F.col("words") == words).groupBy("lang", "phrase").agg(
-            F.sum("n").alias("n"), F.first("slot").alias("slot")).filter(F.col("n") >= least)
-        maps = frequent.groupBy(F.floor(F.col("slot") / BITMAP_BITS).alias("part")).agg(
-            F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits"))
-        found = cls.none()
-        for row in maps.collect():
-            part = np.frombuffer(row["bits"], dtype=np.uint8)
-            found.bits[row["part"] * BITMAP_BITS // 8 :][: len(part)] = part
-        return found
-
-    def has(self, slots: np.ndarray) -> np.ndarray:
-        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
-
-
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-    """Numbers of the words in a row, and the words; number 0 stands for the end of a piece."""
-    joined = b"\n " + b"\n".join(texts).lower().translate(_FOLD).replace(b"\n", b" \n ") + b" "
-    ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32) + 1
-    offsets = np.concatenate([[0], ends]).astype(np.int64)
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
-    numbers, words = encoded.indices.to_numpy(), [w[:-1] for w in encoded.dictionary.to_pylist()]
-    if b"" in words:
-        numbers = numbers[numbers != words.index(b"")]
-    return numbers.astype(np.int64), words
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in _texts(batches):
+            for due in text.scan(step, known):
+                numbers, n = np.unique(due, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(n)], names=["number", "n"])
 
+    return shard.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
 
-def count_phrases(lang: str, texts: list[bytes], count_words: bool, now: tuple[FrequentPhrases, FrequentPhrases],
-                  before: tuple[FrequentPhrases, FrequentPhrases]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words (if asked), pairs and triples of some texts that are due.
 
-    A longer phrase is due if both its parts are frequent ``now``, unless they
-    already were a full circle ``before``.
-    """
-    numbers, words = _tokens(texts)
-    hashes = np.array([xxhash.xxh64_intdigest(w, 7) for w in words], dtype=np.uint64) ^ np.uint64(xxhash.xxh64_intdigest(lang))
-    names = COUNT_FIELDS.replace(",", "").split()[::2]
-
-    def batch(parts: list[np.ndarray], slots: np.ndarray) -> pa.RecordBatch:
-        """The distinct phrases of the words ``parts[0][i]``, ``parts[1][i]``, ... with their counts."""
-        keys = parts[0]
-        for part in parts[1:]:
-            keys = np.unique(keys, return_inverse=True)[1] * len(words) + part
-        _, first, n = np.unique(keys, return_index=True, return_counts=True)
-        phrases = [b" ".join([words[i] for i in phrase]).decode("utf-8") for phrase in zip(*[part[first] for part in parts])]
-        return pa.RecordBatch.from_arrays([
-            pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), len(parts), np.int32)),
-            pa.array(phrases, pa.string()), pa.array(n.astype(np.int64)), pa.array(slots[first])], names=names)
-
-    is_word = numbers != 0
-    word_slots = _slots(hashes)
-    if count_words:
-        yield batch([numbers[is_word]], word_slots[numbers[is_word]])
-
-    def due(parts, known: FrequentPhrases, earlier: FrequentPhrases) -> np.ndarray:
-        return known.has(parts[:-1]) & known.has(parts[1:]) & ~(earlier.has(parts[:-1]) & earlier.has(parts[1:]))
-
-    together = is_word[:-1] & is_word[1:]
-    pair_slots = _slots((hashes[numbers[:-1]] * _MIX + hashes[numbers[1:]]) * _MIX)
-    chosen = together & due(word_slots[numbers], now[0], before[0])
-    yield batch([numbers[:-1][chosen], numbers[1:][chosen]], pair_slots[chosen])
-    chosen = together[:-1] & together[1:] & due(pair_slots, now[1], before[1])
-    # Triples are part of nothing longer, so their slots are not used.
-    yield batch([numbers[i : len(numbers) - 2 + i][chosen] for i in range(3)], pair_slots[:-1][chosen])
-
-
-def _scan(shard: DataFrame, count_words: bool, now, before) -> DataFrame:
-    """Counts of all phrases that are due in one shard."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = {}
-        sizes: dict[str, int] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                waiting.setdefault(lang, []).append(text)
-                sizes[lang] = sizes.get(lang, 0) + len(text)
-                if sizes[lang] >= GROUP_BYTES:
-                    yield from count_phrases(lang, waiting.pop(lang), count_words, now, before)
-                    del sizes[lang]
-        for lang, texts in waiting.items():
-            yield from count_phrases(lang, texts, count_words, now, before)
-
-    counts = shard.select("lang", "text").mapInArrow(count, COUNT_FIELDS)
-    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.first("slot").alias("slot"))
+def _mark_frequent(counts: DataFrame, bits: np.ndarray, least: int) -> np.ndarray:
+    """``bits`` with those of the phrases that have reached the threshold; bitmaps of fixed size reach the driver."""
+    slot = F.col("number").bitwiseAND(SLOTS - 1)
+    frequent = counts.groupBy("number").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    maps = frequent.groupBy(F.shiftright("number", HASH_BITS).bitwiseAND(3).alias("words"), F.floor(slot / BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits"))
+    bits = bits.copy()
+    for row in maps.collect():
+        found = np.frombuffer(row["bits"], dtype=np.uint8)
+        bits[row["words"] - 1, row["part"] * BITMAP_BITS // 8 :][: len(found)] |= found
+    return bits
 
 
 def phrase_counts(texts: DataFrame, least: int, shards: int = SHARDS) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and partial counts ``n`` of all words and of all frequent pairs and triples.
+    """``lang``, ``words``, ``phrase`` and ``n`` of all phrases that occur ``least`` times; the number of words under ``words = 0``.
 
-    ``texts`` has columns ``lang`` and ``text``.  The counts of a phrase have to be added up.
+    ``texts`` has columns ``lang`` and ``text``.
     """
-    spark: SparkSession = texts.sparkSession
+    spark = texts.sparkSession
     scratch, folder = Scratch(spark, "phrase-counts"), work_dir(spark, "phrase-shards")
     texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").option(
         "compression", "zstd").parquet(folder)
     source = spark.read.schema("lang string, text string, shard long").parquet(folder)
-    counts = None
-    known = [(FrequentPhrases.none(), FrequentPhrases.none())]
-    while True:
-        step = len(known) - 1
-        now, before = known[step], known[max(0, step - shards)]
-        if step >= shards and all(np.array_equal(a.bits, b.bits) for a, b in zip(now, before)):
-            return counts
-        found = scratch.keep(_scan(source.filter(F.col("shard") == step % shards), step < shards, now, before))
-        counts = found if counts is None else counts.unionByName(found)
-        known.append(tuple(FrequentPhrases.of(counts, words, least) for words in (1, 2)))
+    step, scans = 0, []
+    known = [np.zeros((len(LENGTHS), SLOTS // 8), dtype=np.uint8)] * (shards + 1)
+    while step < shards or not np.array_equal(known[0][:2], known[-1][:2]):
+        scans.append(scratch.keep(_scan(source.filter(F.col("shard") == step % shards).drop("shard"), step, known)))
+        # Only phrases that were counted in this scan can reach the threshold now.
+        recent = reduce(DataFrame.unionByName, scans[-shards:]).filter(F.shiftright("number", SCAN_BITS) > step - shards)
+        known = [*known[1:], _mark_frequent(recent, known[-1], least)]
+        step += 1
+    bits = known[-1]
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in _texts(batches):
+            for length, phrases, n in [(0, [""], np.array([text.starts[0].sum()])), *text.phrases(bits)]:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), length, np.int32)),
+                    pa.array(phrases, pa.string()), pa.array(n.astype(np.int64))], names=["lang", "words", "phrase", "n"])
+
+    named = source.drop("shard").mapInArrow(name, COUNT_FIELDS).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return scratch.keep(named.filter((F.col("n") >= least) | (F.col("words") == 0)))
 
 
 def _part(phrase: Column, first: int, words: int) -> Column:
@@ -185,10 +196,9 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     is empty.  Other columns have no effect.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    scratch = Scratch(docs.sparkSession, "collocations")
-    partial = phrase_counts(texts, least, shards)
-    totals = scratch.keep(partial.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a")).filter(F.col("a") >= least))
-    sizes = partial.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = phrase_counts(texts, least, shards)
+    totals = counts.filter("words > 0").withColumnRenamed("n", "a")
+    sizes = counts.filter("words = 0").select("lang", "n")
 
     phrases = totals.filter("words > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     phrases = phrases.select("lang", "words", "phrase", "a", "k", _part(F.col("phrase"), F.lit(1), F.col("k")).alias("left"),
