@@ -14,6 +14,7 @@ one are counted in vain but change nothing, so all counts are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -119,10 +120,21 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseText]
         yield lang, PhraseText(lang, texts)
 
 
-def _scan(shard: DataFrame, step: int, known: list[np.ndarray]) -> DataFrame:
+def _pack(tables: list[np.ndarray]) -> bytes:
+    """Tables of frequent phrases for the way to the tasks; most bits are zeros or as in the table before."""
+    return zlib.compress(np.stack(tables).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(-1, len(LENGTHS), SLOTS // 8)
+
+
+def _scan(shard: DataFrame, step: int, tables: list[np.ndarray]) -> DataFrame:
     """Counts of all phrases that are due in one shard, by number."""
+    packed = _pack(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = list(_unpack(packed))
         for _, text in _texts(batches):
             for due in text.scan(step, known):
                 numbers, n = np.unique(due, return_counts=True)
@@ -162,9 +174,10 @@ def phrase_counts(texts: DataFrame, least: int, shards: int = SHARDS) -> DataFra
         recent = reduce(DataFrame.unionByName, scans[-shards:]).filter(F.shiftright("number", SCAN_BITS) > step - shards)
         known = [*known[1:], _mark_frequent(recent, known[-1], least)]
         step += 1
-    bits = known[-1]
+    packed = _pack(known[-1:])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = _unpack(packed)[0]
         for lang, text in _texts(batches):
             for length, phrases, n in [(0, [""], np.array([text.starts[0].sum()])), *text.phrases(bits)]:
                 yield pa.RecordBatch.from_arrays([
