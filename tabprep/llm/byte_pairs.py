@@ -12,6 +12,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -119,6 +120,18 @@ class BytePairEncoder(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def encoder_for(rank_file: bytes) -> BytePairEncoder:
+    """The encoder of a rank file; a Python worker keeps it, with the words it remembers, from task to task."""
+    return BytePairEncoder(parse_ranks(rank_file))
+
+
+@lru_cache(maxsize=1)
+def tokens_of(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each id, kept like the encoder."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column and ``token_ids``: each text's ids as little-endian uint32 numbers.
 
@@ -129,7 +142,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
     schema = with_id(docs, id_col, "token_ids binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(parse_ranks(rank_file))
+        encoder = encoder_for(rank_file)
         for batch in batches:
             found = [encoder.encode(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=schema.fieldNames())
@@ -145,7 +158,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes, ids_col: str = "token
 
     @F.pandas_udf("binary")
     def decode(ids):
-        tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
+        tokens = tokens_of(rank_file)
         return ids.map(lambda found: None if found is None else b"".join(map(tokens.__getitem__, array("I", found))))
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))

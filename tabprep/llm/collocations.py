@@ -32,7 +32,7 @@ LENGTHS = (1, 2, 3)
 SLOTS = 1 << 25
 BITMAP_BITS = 1 << 15  # of one of Spark's bitmaps
 # Texts of a language are counted in groups of about this many bytes.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 21
 # Ranking a language first takes the best of this many parts of its phrases.
 RANK_PARTS = 128
 
@@ -125,16 +125,17 @@ def _pack(tables: list[np.ndarray]) -> bytes:
     return zlib.compress(np.stack(tables).tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(-1, len(LENGTHS), SLOTS // 8)
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(count, -1, SLOTS // 8)
 
 
 def _scan(shard: DataFrame, step: int, tables: list[np.ndarray]) -> DataFrame:
     """Counts of all phrases that are due in one shard, by number."""
-    packed = _pack(tables)
+    # What triples are frequent does not matter to a scan.
+    packed, kept = _pack([table[:2] for table in tables]), len(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = list(_unpack(packed))
+        known = list(_unpack(packed, kept))
         for _, text in _texts(batches):
             for due in text.scan(step, known):
                 numbers, n = np.unique(due, return_counts=True)
@@ -177,7 +178,7 @@ def phrase_counts(texts: DataFrame, least: int, shards: int = SHARDS) -> DataFra
     packed = _pack(known[-1:])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _unpack(packed)[0]
+        bits = _unpack(packed, 1)[0]
         for lang, text in _texts(batches):
             for length, phrases, n in [(0, [""], np.array([text.starts[0].sum()])), *text.phrases(bits)]:
                 yield pa.RecordBatch.from_arrays([
