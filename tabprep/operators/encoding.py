@@ -45,6 +45,20 @@ def fit_vocabulary(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rank_codes(category_counts(df, columns))
 
 
+def compare_vocabularies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every value of either vocabulary with both codes, its rows in ``new``, and what changed.
+
+    ``change`` is ``added`` or ``removed`` for a value that one vocabulary lacks,
+    ``moved`` when its codes differ, else ``same``.
+    """
+    keys = ["column_name", "value"]
+    both = old.select(*keys, F.col("code").alias("old_code")).join(
+        new.select(*keys, F.col("code").alias("new_code"), "n_rows"), keys, "full_outer")
+    change = (F.when(F.col("old_code").isNull(), "added").when(F.col("new_code").isNull(), "removed")
+              .when(F.col("old_code") != F.col("new_code"), "moved").otherwise("same"))
+    return both.select(*keys, "old_code", "new_code", "n_rows", change.alias("change"))
+
+
 def _vocab_sizes(vocabulary: DataFrame) -> dict[str, int]:
     # One row per encoded column: a handful of numbers on the driver.
     rows = vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.config import RAW_COLUMNS
 from tabprep.functions.numeric import to_double
 from tabprep.plans.listing_jobs import config_for
+from tabprep.plans.sqlgen import strict_double
+from tabprep.session import work_dir
 from tabprep.sources import export_lines
+from tabprep.sources.outputs import replace_table
 from tabprep.tables import read_table
 
 
@@ -44,40 +47,55 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (actual - F.col("reported_rows")).alias("diff"))
 
 
-def typed_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed export rows cast to the raw listing types; malformed cells become NULL."""
-    parsed = csv_scan(spark, tables_dir)
-    batches = read_table(spark, tables_dir, "scrape_batches").filter(F.col("format") == "csv").select("batch_id")
-    parsed = parsed.join(batches, "batch_id", "left_semi")
-    ints = {"door_count", "fiscal_power", "year"}
-    cols = []
-    for c in RAW_COLUMNS:
-        if c in ints:
-            cols.append(F.trim(F.col(c)).try_cast("int").alias(c))
-        elif c == "price":
-            cols.append(to_double(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return parsed.select("batch_id", *cols)
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+
+
+def typed_cell(name: str) -> Column:
+    """A scanned cell with the raw listing type of its column; text that does not fit gives NULL."""
+    if name in ("door_count", "fiscal_power", "year"):
+        text = F.trim(F.col(name))
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))
+    return to_double(F.col(name)) if name == "price" else F.col(name)
+
+
+def typed_rows(scanned: DataFrame, *carry: str) -> DataFrame:
+    """Scanned CSV rows with the raw listing types, every row kept; ``carry`` columns follow."""
+    return scanned.select(*[typed_cell(c).alias(c) for c in RAW_COLUMNS], *carry)
+
+
+def cells_lost_by_typing(scanned: DataFrame) -> DataFrame:
+    """Texts of number columns that typing turns into NULL, with their column and number of rows."""
+    numbers = ["door_count", "fiscal_power", "price", "year"]
+    cells = scanned.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), typed_cell(c).isNull().alias("lost"))
+                                               for c in numbers])).alias("cell")).select("cell.*")
+    return cells.filter("lost AND value != ''").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def combine_deliveries(spark: SparkSession, tables_dir: str, path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Structured listings and CSV exports as one typed raw table with the delivering batch; written.
+
+    A second table, beside the first unless ``report_path`` says otherwise, holds
+    the CSV cells that typing turned into NULL.
+    """
+    path = path or work_dir(spark, "combined_deliveries")
+    scanned = csv_scan(spark, tables_dir)
+    delivered = read_table(spark, tables_dir, "car_listings").select(*RAW_COLUMNS, "batch_id")
+    replace_table(cells_lost_by_typing(scanned), report_path or f"{path}_lost_cells")
+    return replace_table(delivered.unionByName(typed_rows(scanned, "batch_id")), path)
 
 
 def preprocess_csv_exports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """The whole preprocessing job on the rows of the CSV exports.
 
-    Export rows of the batches logged as CSV deliveries are parsed, converted
-    to the raw listing types with the strict rules (malformed numbers become
-    NULL and so drop their row like a missing value) and written once as a
-    raw snapshot; the standard job then runs on that snapshot with its own
-    featured, vocabulary, encoded and final outputs.
+    All export rows are converted to the raw listing types with the strict rules
+    (malformed numbers become NULL and so drop their row like a missing value) and
+    written once; the standard job then runs on them with its own outputs.
     """
     from tabprep.plans.preprocess import OutputPaths, run_pipeline
-    from tabprep.session import work_dir
-    from tabprep.sources.outputs import replace_table
 
-    cfg = config_for(spark, tables_dir)
     root = output_root or work_dir(spark, "preprocess_csv_exports")
-    raw = replace_table(typed_export_rows(spark, tables_dir).drop("batch_id"), f"{root}/raw")
-    return run_pipeline(spark, raw, cfg, OutputPaths.below(root))
+    raw = replace_table(typed_rows(csv_scan(spark, tables_dir)), f"{root}/raw")
+    return run_pipeline(spark, raw, config_for(spark, tables_dir), OutputPaths.below(root))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -116,3 +134,10 @@ LINE_STATUS_SQL = (
     "WHEN n.line_no > fr.first_no THEN 'repeat' WHEN n.n_fields < hd.header_fields THEN 'short' "
     "WHEN n.n_fields > hd.header_fields THEN 'extra' ELSE 'ok' END AS status FROM n JOIN hd USING (batch_id) "
     "LEFT JOIN fr ON fr.batch_id = n.batch_id AND fr.line = n.line")
+
+_TYPED_INT = ("CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}) AS INTEGER) END AS {0}")
+
+COMBINED_DELIVERIES_SQL = (
+    f"SELECT {', '.join(RAW_COLUMNS)}, batch_id FROM car_listings UNION ALL SELECT " + ", ".join(
+        _TYPED_INT.format(c) if c in ("door_count", "fiscal_power", "year") else f"{strict_double(c)} AS {c}" if c == "price" else c
+        for c in RAW_COLUMNS) + f", batch_id FROM ({CSV_ROWS_SQL})")

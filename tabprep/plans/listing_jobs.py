@@ -209,6 +209,26 @@ def category_vocabulary(spark: SparkSession, tables_dir: str, path: str | None =
     return replace_table(vocab, path or work_dir(spark, "category_vocabulary"))
 
 
+def vocabulary_version(store: str, name: str) -> str:
+    """Where a store of vocabularies keeps one version: a Parquet folder of its own."""
+    return f"{store.rstrip('/')}/version={name}"
+
+
+def vocabulary_versioning(spark: SparkSession, tables_dir: str, store: str | None = None, split: str = "2025-01-01") -> DataFrame:
+    """Code changes between the vocabulary of listings scraped before ``split`` (UTC) and one refitted on all.
+
+    Each fit is saved as a version that is never rewritten; the comparison reads
+    both as stored.  A version that the store already holds is not fitted again.
+    """
+    cfg, store = config_for(spark, tables_dir), store or work_dir(spark, "vocabularies")
+    rows = featured(spark, tables_dir, carry=["scraped_at"])
+    fits = {f"before-{split}": rows.filter(F.col("scraped_at") < F.lit(f"{split} 00:00:00+00:00").cast("timestamp")), "all": rows}
+    for name, fitted_on in fits.items():
+        if not exists(spark, vocabulary_version(store, name)):
+            replace_table(encoding.fit_vocabulary(fitted_on, cfg.categorical_columns), vocabulary_version(store, name))
+    return encoding.compare_vocabularies(*[spark.read.parquet(vocabulary_version(store, name)) for name in fits])
+
+
 def apply_saved_vocabulary(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode the condition of edited listings with the saved dictionary.
 
@@ -301,6 +321,14 @@ ENCODED_LISTINGS_SQL = (
                 for c in CATEGORICAL)
     + " FROM featured f")
 
+_EARLY_VOCABULARY_SQL = CATEGORY_VOCABULARY_SQL.replace(
+    "FROM car_listings", "FROM (SELECT * FROM car_listings WHERE scraped_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')")
+
+VOCABULARY_CHANGES_SQL = (
+    "SELECT column_name, value, o.code AS old_code, v.code AS new_code, v.n_rows AS n_rows, CASE WHEN o.code IS NULL THEN "
+    "'added' WHEN v.code IS NULL THEN 'removed' WHEN o.code <> v.code THEN 'moved' ELSE 'same' END AS change FROM "
+    f"({_EARLY_VOCABULARY_SQL}) o FULL JOIN ({CATEGORY_VOCABULARY_SQL}) v USING (column_name, value)")
+
 _BLANK = "[ \u00a0\u202f]"
 _AMOUNT = f"([0-9]{{1,3}}({_BLANK}[0-9]{{3}})+|[0-9]+)({_BLANK}*[kK][mM])?"
 

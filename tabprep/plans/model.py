@@ -8,18 +8,23 @@ jobs; the fitted model and the held-out predictions are written out.
 
 from __future__ import annotations
 
+from typing import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators.encoding import fit_vocabulary
+from tabprep.config import PipelineConfig
+from tabprep.operators.casting import cast_to_double, flags_to_int
+from tabprep.operators.encoding import fit_vocabulary, label_encode
 from tabprep.plans import stages
+from tabprep.plans.exports import csv_scan, typed_rows
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.preprocess import ENCODED_TYPES
 from tabprep.session import materialize, new_version, work_dir
-from tabprep.sources.outputs import replace_table
+from tabprep.sources.outputs import beside, put_in_place, replace_table
 
 # Rows whose listing id is a multiple of this are held out for scoring.
 HOLDOUT_MODULUS = 5
@@ -46,15 +51,19 @@ def fit_price_model(train: DataFrame, features: list[str], seed: int = 7) -> Pip
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
+def model_rows(encoded: DataFrame, features: list[str], carry: Iterable[str] = ()) -> DataFrame:
+    """``carry`` columns, the features as doubles with a stand-in for missing ones, and the label if there is a price."""
+    cells = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(MISSING)).alias(c) for c in features]
+    label = [F.log(F.greatest(F.col("price"), F.lit(MIN_PRICE))).alias("label")] if "price" in encoded.columns else []
+    return encoded.select(*carry, *cells, *label)
+
+
 def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Train on listings whose id is not a multiple of 5; score the others."""
     root = output_root or work_dir(spark, "price_model")
     enc = encoded_with_ids(spark, tables_dir)
     features = [c for c in enc.columns if c not in ("id", "price")]
-    filled = enc.select("id", "price", *[
-        F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), F.lit(MISSING)).otherwise(F.col(c).cast("double")).alias(c)
-        for c in features])
-    labelled = filled.withColumn("label", F.log(F.greatest(F.col("price"), F.lit(MIN_PRICE))))
+    labelled = model_rows(enc, features, ["id", "price"])
     held = (F.col("id") % HOLDOUT_MODULUS) == 0
     train = materialize(labelled.filter(~held))
     model = fit_price_model(train, features)
@@ -64,6 +73,45 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     return replace_table(scored, f"{root}/predictions")
 
 
+def save_price_estimator(featured_rows: DataFrame, config: PipelineConfig, path: str) -> None:
+    """Fit category codes and a price model on featured listings and save both in one folder.
+
+    The folder gets its name when it is complete, so a reader never pairs a model
+    with the codes of another.
+    """
+    spark = featured_rows.sparkSession
+    written = beside(path, "writing")
+    vocabulary = replace_table(fit_vocabulary(featured_rows, config.categorical_columns), f"{written}/vocabulary")
+    encoded = stages.encode_stage(featured_rows, config, vocabulary)
+    features = [c for c in encoded.columns if c != "price"]
+    fit_price_model(materialize(model_rows(encoded, features)), features).write().save(f"{written}/model")
+    put_in_place(spark, written, path)
+
+
+def estimate_prices(raw: DataFrame, config: PipelineConfig, path: str, carry: Iterable[str] = ()) -> DataFrame:
+    """``carry`` columns and ``predicted_price`` for raw listings, by a saved estimator and its codes.
+
+    No row is dropped: missing cells and unseen categories have codes of their own.
+    """
+    spark, carry = raw.sparkSession, list(carry)
+    rows = stages.feature_stage(stages.prepare_stage(raw, config, carry), config, carry, keep_incomplete=True)
+    rows = cast_to_double(flags_to_int(rows, config.boolean_columns), config.numeric_columns).drop("price")
+    rows = label_encode(rows, config.categorical_columns, spark.read.parquet(f"{path}/vocabulary"), on_missing="reserve")
+    model = PipelineModel.load(f"{path}/model")
+    scored = model.transform(model_rows(rows, [c for c in rows.columns if c not in carry], carry))
+    return scored.select(*carry, F.exp("prediction").alias("predicted_price"))
+
+
+def score_new_listings(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Fair prices for newly exported listings, by a model and codes saved from the earlier ones; written as a table."""
+    root, cfg = output_root or work_dir(spark, "new_listings"), config_for(spark, tables_dir)
+    save_price_estimator(materialize(featured(spark, tables_dir)), cfg, f"{root}/estimator")
+    rows = typed_rows(csv_scan(spark, tables_dir), "batch_id", "line_no")
+    keys = ["batch_id", "line_no", "id", "asked"]
+    estimates = estimate_prices(rows.withColumn("asked", F.col("price")), cfg, f"{root}/estimator", keys)
+    return replace_table(estimates.withColumnRenamed("asked", "price"), f"{root}/estimates")
+
+
 def price_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every encoded feature with the price and its log.
 
