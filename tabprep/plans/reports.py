@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.config import DATE_FEATURES, DEFAULT_TERMS, RAW_COLUMNS
+from tabprep.config import DATE_FEATURES, DEFAULT_TERMS, RAW_COLUMNS, PipelineConfig
 from tabprep.functions.columns import as_text, qcol, string_columns
 from tabprep.functions.dates import parse_date_text, parse_utc_text
 from tabprep.functions.numeric import to_double
@@ -131,15 +131,13 @@ def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str, output_root
     return replace_table(quarantined(spark, tables_dir), output_root or work_dir(spark, "quarantine"))
 
 
-def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivered batch: rows, kept rows, rows with sentinels, bad and late dates.
+def batch_quality(df: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """Per delivered batch of raw listings, a table or a stream, the counts of the quality report.
 
     One projection flags every row and one aggregation counts the flags, so
     the listings are read once.  A cell is missing after cleaning when it is
     NULL, holds the sentinel (strings) or is NaN (floating columns).
     """
-    cfg = config_for(spark, tables_dir)
-    df = listings(spark, tables_dir)
     types = {f.name: f.dataType.typeName() for f in df.schema.fields}
     prepared_cols = [c for c in RAW_COLUMNS if c not in set(cfg.drop_columns)]
     strings = [c for c in RAW_COLUMNS if types[c] == "string"]
@@ -167,6 +165,11 @@ def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered batch: rows, kept rows, rows with sentinels, bad and late dates."""
+    return batch_quality(listings(spark, tables_dir), config_for(spark, tables_dir))
+
+
 def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing ids delivered more than once, with scrape span and price range.
 

@@ -53,6 +53,7 @@ PAIRS = [
     (SJ.stream_category_counts, None),
     (SJ.stream_daily_listing_counts, None),
     (SJ.stream_null_profile, None),
+    (SJ.stream_batch_quality, reports.batch_quality_report),
     (SJ.stream_current_listings, history.upsert_current_listings),
     (SJ.stream_csv_ingest, exports.csv_scan),
 ]
@@ -92,7 +93,7 @@ def test_stream_equals_batch(spark, small_tables, landing, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", [SJ.stream_feature_listings, SJ.stream_current_listings, SJ.stream_category_counts,
-                                 SJ.stream_dedup_listings, SJ.stream_csv_ingest, SJ.stream_quarantine],
+                                 SJ.stream_dedup_listings, SJ.stream_csv_ingest, SJ.stream_quarantine, SJ.stream_batch_quality],
                          ids=lambda j: j.__name__)
 def test_stream_restart_neither_loses_nor_repeats(spark, small_tables, tmp_path, job):
     src = str(tmp_path / "src")
