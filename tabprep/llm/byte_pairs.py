@@ -44,36 +44,46 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size = len(piece)
     after = list(range(1, size + 2))  # where the part that starts here ends
     before = list(range(-1, size))  # where the part before the one that starts here starts
-    none = len(ranks) * size + size
-    # Leaf `size + i` is for the pair whose left part starts at byte i: its rank, then i.
-    tree = [none] * (2 * size)
+    width = 1 << (size - 1).bit_length()
+    none = len(ranks) * width + width
+    # Leaf `width + i` is for the pair whose left part starts at byte i: its rank, then i.
+    tree = [none] * (2 * width)
+    find = ranks.get
     for i in range(size - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = find(piece[i : i + 2])
         if rank is not None:
-            tree[size + i] = rank * size + i
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(start: int, end: int) -> None:
-        rank = ranks.get(piece[start:end]) if end else None
-        node, value = size + start, none if rank is None else rank * size + start
-        while node and tree[node] != value:
-            tree[node] = value
-            value = min(value, tree[node ^ 1]) if node > 1 else value
-            node >>= 1
+            tree[width + i] = rank * width + i
+    for node in range(width - 1, 0, -1):
+        a, b = tree[2 * node], tree[2 * node + 1]
+        tree[node] = a if a < b else b
 
     while tree[1] < none:
-        start = tree[1] % size
+        start = tree[1] & (width - 1)
         right = after[start]
         end = after[start] = after[right]
-        update(right, 0)
+        # The pairs of the merged part change, and the right part's pair goes.
+        left = before[start] if start else start
+        tree[width + right] = tree[width + start] = none
         if end < size:
             before[end] = start
-            update(start, after[end])
-        else:
-            update(start, 0)
+            rank = find(piece[start : after[end]])
+            if rank is not None:
+                tree[width + start] = rank * width + start
         if start:
-            update(before[start], end)
+            rank = find(piece[left:end])
+            tree[width + left] = none if rank is None else rank * width + left
+        # The three leaves climb to the root together and soon share their way.
+        x, y, z = (width + left) >> 1, (width + start) >> 1, (width + right) >> 1
+        while x:
+            a, b = tree[2 * x], tree[2 * x + 1]
+            tree[x] = a if a < b else b
+            if y != x:
+                a, b = tree[2 * y], tree[2 * y + 1]
+                tree[y] = a if a < b else b
+            if z != y:
+                a, b = tree[2 * z], tree[2 * z + 1]
+                tree[z] = a if a < b else b
+            x, y, z = x >> 1, y >> 1, z >> 1
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start : after[start]]])
