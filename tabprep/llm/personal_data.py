@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.llm.corpus import id_and_text
-from tabprep.llm.spans import match_spans, no_spans
+from tabprep.llm.spans import cut, match_spans, no_spans, with_code_points
 
 # Characters before a span in which context words count, and what one of them adds to the score.
 CONTEXT_CHARS = 60
@@ -74,22 +75,29 @@ RULES = (
 )
 
 
+def _weigh_context(text: Column, spans: Column, rules: tuple[PersonalDataRule, ...]) -> Column:
+    """The spans with a higher score where a word that goes with their kind stands shortly before them."""
+    def weigh(points: Column, span: Column) -> Column:
+        before = cut(points, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        near = reduce(Column.__or__, [(span["kind"] == rule.kind) & before.rlike(rule.context) for rule in rules])
+        return span.withField("score", span["score"] + F.when(near, CONTEXT_SCORE).otherwise(0.0))
+
+    weighed = with_code_points(text, lambda points: F.transform(spans, lambda span: weigh(points, span)))
+    return F.when(F.size(spans) > 0, weighed).otherwise(spans)
+
+
 def find_personal_data(docs: DataFrame, rules: tuple[PersonalDataRule, ...] = RULES, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """The id column and ``spans``, an array of kind, start, end and score, for every row.
 
-    The score is that of the kind, and more if a word that goes with it stands
-    shortly before the span.  A null or empty text has no spans; repeated rows are
-    scanned each.
+    The score is that of the kind, and more if a word that goes with it stands in
+    the ``CONTEXT_CHARS`` characters before the span.  A null or empty text has no
+    spans; repeated rows are scanned each; an empty table gives an empty one.
     """
     text = F.col("text")
     found = []
     for rank, rule in enumerate(rules):
-        def score(match: Column, before: Column, rule=rule) -> Column:
-            near = F.right(before, F.lit(CONTEXT_CHARS)).rlike(rule.context)
-            return F.when(near, rule.score + CONTEXT_SCORE).otherwise(F.lit(rule.score))
-
-        spans = match_spans(text, rule.pattern, rule.kind, rank, rule.check, 0, score)
+        spans = match_spans(text, rule.pattern, rule.kind, rank, rule.check, 0, rule.score)
         found.append(F.when(F.contains(text, F.lit(rule.holds)), spans).otherwise(no_spans()) if rule.holds else spans)
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.select(F.col("id").alias(id_col), F.array_sort(F.concat(*found)).alias("spans"))
+    rows = id_and_text(docs, id_col, text_col).withColumn("spans", F.array_sort(F.concat(*found)))
+    return rows.select(F.col("id").alias(id_col), _weigh_context(text, F.col("spans"), rules).alias("spans"))

@@ -14,6 +14,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabprep.llm.corpus import id_and_text, with_id
 
@@ -72,12 +73,29 @@ class GradeModel:
         return float(self.grades[0] + np.diff(self.grades) @ tails)
 
 
-def fit_grades(texts: list[str], ratings: list[int], steps: int = STEPS, penalty: float = 1e-5) -> GradeModel:
-    """Maximum likelihood for the ratings, by gradient steps with momentum over all given texts."""
+def rated_features(rated: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[int]]:
+    """Features and ratings of the rows of ``rated``, with columns ``text`` and ``label``, for ``fit_grades``.
+
+    Texts stay with the tasks; a row's features are at most 2 ** (FEATURE_BITS + 1).
+    """
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [text_features(text or "") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("label"), pa.array([f.astype("<i4").tobytes() for f, _ in pairs], pa.binary()),
+                pa.array([v.astype("<f8").tobytes() for _, v in pairs], pa.binary())], names=["label", "features", "shares"])
+
+    labelled = rated.select(F.col("label").cast("int").alias("label"), "text").filter("label is not null")
+    rows = labelled.mapInArrow(extract, "label int, features binary, shares binary").collect()
+    return [(np.frombuffer(r["features"], "<i4"), np.frombuffer(r["shares"], "<f8")) for r in rows], [r["label"] for r in rows]
+
+
+def fit_grades(pairs: list[tuple[np.ndarray, np.ndarray]], ratings: list[int], steps: int = STEPS,
+               penalty: float = 1e-5) -> GradeModel:
+    """Maximum likelihood for the ratings of texts with these features, by gradient steps with momentum over all of them."""
     grades = sorted(set(ratings))
     if len(grades) < 2:
         return GradeModel(grades or [0], np.zeros(1 << FEATURE_BITS), np.zeros(0))
-    pairs = [text_features(t) for t in texts]
     row = np.repeat(np.arange(len(pairs)), [len(f) for f, _ in pairs])
     feature, value = np.concatenate([f for f, _ in pairs]), np.concatenate([v for _, v in pairs])
     level = np.searchsorted(grades, ratings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm import (
@@ -42,11 +42,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+def _span_report(found: DataFrame, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts of the given kinds, a digest of their spans, and all spans spelled out."""
     base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in kinds],
-                        F.sha2(spell(base).cast("binary"), 256).alias("base_sha256"), spell(F.col("spans")).alias("spans"))
+                        F.sha2(spell(base).cast("binary"), 256).alias("base_sha256"), spell(F.col("spans")).alias("spans"), *more)
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +55,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document holds addresses, phone, card and account numbers."""
-    return _span_report(personal_data.find_personal_data(read_corpus(spark, tables_dir)), ("email", "ip", "card", "phone"))
+    """Where every document holds addresses, phone, card and account numbers, and how sure each find is."""
+    found = personal_data.find_personal_data(read_corpus(spark, tables_dir))
+    return _span_report(found, ("email", "ip", "card", "phone"), F.col("spans.score").alias("scores"))
 
 
 def exact_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +73,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to train on.
 
-    Grades are 0 for poor texts, 1 for good ones that are toxic and 2 for the others.
+    Grades are 0 for poor texts, 1 for good ones that are toxic and 2 for the others;
+    a document without the labels that decide this is not rated.
     """
     docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
-    graded = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2))
-    rated = toxicity.labelled_texts(docs, graded, "grade", ~_held_out(), quality.TRAINING_ROWS).collect()
-    model = quality.fit_grades([r["text"] for r in rated], [r["label"] for r in rated])
+    good_grade = F.when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    graded = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("quality") > 0, good_grade))
+    rated = toxicity.labelled_texts(docs, graded, "grade", ~_held_out(), quality.TRAINING_ROWS)
+    model = quality.fit_grades(*quality.rated_features(rated))
     grades = quality.grade_documents(docs, model)
     good = F.get("at_least", F.lit(0))
     return grades.select("doc_id", "expected_grade", good.alias("p_good"), F.get("at_least", F.lit(1)).alias("p_clean"),

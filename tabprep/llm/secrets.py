@@ -140,7 +140,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col:
                  text_col: str = "text") -> DataFrame:
     """The id column and ``spans``, an array of kind, start and end, for every row.
 
-    A null or empty text has none.  Rows that share an id are scanned each.
+    A null or empty text has none.  Rows that share an id are scanned each; an
+    empty table gives an empty one.
     """
     return _scanned(docs, rules, id_col, text_col).select(F.col(f"row.`{id_col}`").alias(id_col), "spans")
 

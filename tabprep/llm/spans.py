@@ -16,11 +16,35 @@ def no_spans() -> Column:
     return F.array().cast(SPAN_TYPE)
 
 
-def match_spans(text: Column, pattern: str, kind: str, rank: int, keep=None, group: int = 0, score=None) -> Column:
-    """Spans of the leftmost non-overlapping matches of ``pattern``.
+def running(values: Column, combine) -> Column:
+    """Every element combined with all before it.
 
-    ``keep`` gets what ``group`` matched and says whether the match counts;
-    ``score`` gets the match and the text before it.  Matches must not be empty.
+    Each pass doubles the stretch that an element covers, so n elements take
+    n log n steps.  Appending to an array in a fold would copy it every time.
+    """
+    def widen(done: Column, width: Column) -> Column:
+        wider = F.transform(done, lambda value, i: F.when(i >= width, combine(F.get(done, i - width), value)).otherwise(value))
+        return F.when(F.size(done) > width, wider).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << bit) for bit in range(31)]), values, widen)
+
+
+def with_code_points(text: Column, use) -> Column:
+    """What ``use`` makes of the text in a form that ``cut`` can slice without reading it from the start."""
+    return F.get(F.transform(F.array(F.encode(text, "UTF-32")), use), 0)
+
+
+def cut(code_points: Column, start: Column, end: Column) -> Column:
+    # Decoding drops a byte order mark in front; with this one there, those of the text stay.
+    mark = F.lit(bytes([0, 0, 0xFE, 0xFF]))
+    return F.decode(F.concat(mark, code_points.substr(start * 4 + 1, (end - start) * 4)), "UTF-32")
+
+
+def match_spans(text: Column, pattern: str, kind: str, rank: int, keep=None, group: int = 0, score: float = 1.0) -> Column:
+    """Spans of the leftmost non-overlapping matches of ``pattern``, in time n log n for n matches.
+
+    ``keep`` gets what ``group`` matched and says whether the match counts.
+    Matches must not be empty.
     """
     found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
@@ -28,19 +52,14 @@ def match_spans(text: Column, pattern: str, kind: str, rank: int, keep=None, gro
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
     # The text after the last match has no match beside it.
     found = F.filter(found, lambda m: m["match"].isNotNull())
-
-    def step(done: Column, m: Column) -> Column:
-        start = done["at"] + F.char_length(m["gap"])
-        end = start + F.char_length(m["match"])
-        value = score(m["match"], m["gap"]) if score else F.lit(1.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                        value.alias("score"))
-        kept = F.concat(done["spans"], F.array(span)) if keep is None else F.when(
-            keep(m["part"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), kept.cast(SPAN_TYPE).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda done: done["spans"])).otherwise(no_spans())
+    sizes = F.transform(found, lambda m: F.struct(
+        (F.char_length(m["gap"]) + F.char_length(m["match"])).alias("end"), F.char_length(m["match"]).alias("size"),
+        (F.lit(True) if keep is None else keep(m["part"])).alias("kept")))
+    ends = running(sizes, lambda before, m: F.struct((before["end"] + m["end"]).alias("end"), m["size"].alias("size"), m["kept"].alias("kept")))
+    spans = F.transform(F.filter(ends, lambda m: m["kept"]), lambda m: F.struct(
+        (m["end"] - m["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end"),
+        F.lit(score).alias("score")))
+    return F.when(text.rlike(pattern), spans.cast(SPAN_TYPE)).otherwise(no_spans())
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -54,12 +73,11 @@ def spell(spans: Column) -> Column:
 
 def mask(text: Column, spans: Column, instead: str) -> Column:
     """The text with each run of overlapping spans, which must be sorted, replaced by ``instead``."""
-    def step(done: Column, span: Column) -> Column:
-        apart = span["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(apart, F.concat(done["text"], before, F.lit(instead))).otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
+    between = F.arrays_zip(F.concat(F.array(F.lit(0)), spans["end"]).alias("start"),
+                           F.concat(spans["start"], F.array(F.char_length(text))).alias("end"))
+    # What lies between two spans starts where the spans so far reach, and is none if they reach past the next one.
+    between = running(between, lambda before, gap: F.struct(F.greatest(before["start"], gap["start"]).alias("start"), gap["end"].alias("end")))
+    between = F.filter(between, lambda gap: gap["start"] <= gap["end"])
+    masked = with_code_points(text, lambda points: F.array_join(
+        F.transform(between, lambda gap: cut(points, gap["start"], gap["end"])), instead))
     return F.when(F.size(spans) > 0, masked).otherwise(text)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.corpus import id_and_text, with_id
 
-# Lengths in bytes of the n-grams, and the logarithm of the number of hashed features.
+# Lengths in characters of the n-grams, and the logarithm of the number of hashed features.
 NGRAM_SIZES = (4, 5, 6)
 FEATURE_BITS = 20
 # Features that the regression weighs: those whose counts differ most between the classes.
@@ -27,16 +27,18 @@ KEPT_FEATURES = 20_000
 # The most labelled texts that a model is fitted on.
 TRAINING_ROWS = 12_000
 
+# An n-gram is a number in this base, modulo 2 ** 64, with its characters as digits.
+_BASE = np.uint64(0x110001)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ngram_features(text: str) -> np.ndarray:
     """Hashed n-grams of the lower-cased text, between blanks, in text order and with repeats."""
-    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint64)
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     found = []
     window = np.zeros(len(data), np.uint64)
     for size in range(1, min(max(NGRAM_SIZES), len(data)) + 1):
-        window = (window[: len(data) - size + 1] << np.uint64(8)) | data[size - 1 :]
+        window = window[: len(data) - size + 1] * _BASE + data[size - 1 :]
         if size in NGRAM_SIZES:
             found.append(((window + np.uint64(size)) * _MIX) >> np.uint64(64 - FEATURE_BITS))
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)

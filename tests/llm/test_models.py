@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.llm import neighbours, quality, repeated_passages, toxicity
+from tabprep.llm import neighbours, quality, queries, repeated_passages, toxicity
 from tabprep.llm.similar_runs import similar_pairs
 
 
@@ -42,15 +42,28 @@ def test_grades_are_ordered():
         noisy = i % 3 * 15
         texts.append(" ".join(w + "###" * (k < noisy) for k, w in enumerate(words)))
         ratings.append(2 - i % 3)
-    model = quality.fit_grades(texts[:240], ratings[:240])
+    model = quality.fit_grades([quality.text_features(t) for t in texts[:240]], ratings[:240])
     assert (np.diff(model.thresholds) > 0).all()
     tails = [model.tails(t) for t in texts[240:]]
     assert all(a >= b for a, b in tails)
     assert np.mean([round(model.expected(t)) == r for t, r in zip(tails, ratings[240:])]) >= 0.9
-    assert quality.fit_grades(["a"], [1]).expected(quality.fit_grades(["a"], [1]).tails("")) == 1
+    one_grade = quality.fit_grades([quality.text_features("a")], [1])
+    assert one_grade.expected(one_grade.tails("")) == 1
     assert model.tails("").shape == (2,)
 
 
+def test_unrated_documents_teach_no_grade(spark, tmp_path):
+    """Clean words mark the rated documents' grades; the unrated ones would turn them round."""
+    texts = {0: "murk " * 20, 1: "sour " * 20, 2: "fine " * 20}
+    docs = [(i, texts[i % 3]) for i in range(300)]
+    labels = [(i, i % 3 > 0, i % 3 == 1) if i < 90 else (i, None, i % 3 == 1) for i in range(300)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, None if q is None else int(q), int(t)) for i, q, t in labels],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    graded = {r.doc_id % 3: round(r.expected_grade) for r in queries.quality_grades(spark, str(tmp_path)).collect()}
+    assert graded == {0: 0, 1: 1, 2: 2}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16))
