@@ -127,6 +127,9 @@ class PipelineConfig:
     missing_pattern: str | None = None
     # Read mileage texts with units, blanks or ranges as kilometres.
     mileage_in_km: bool = False
+    # Give the spellings of one category a common value, and fill missing cells from similar cars.
+    merge_categories: bool = False
+    fill_missing: bool = False
     as_of: _dt.date | None = None
 
     def with_as_of(self, as_of: _dt.date | str | None) -> "PipelineConfig":
@@ -145,7 +148,8 @@ class PipelineConfig:
         ``equipment_types``, ``equipment_mapping`` and ``column_types`` with
         ``boolean_columns``, ``numeric_columns`` and ``categorical_columns``, and
         ``date_format``, ``weekend_days`` (Sunday is 1), ``sentinel`` or
-        ``missing_pattern`` (a regular expression), ``mileage_in_km`` and ``as_of``.
+        ``missing_pattern`` (a regular expression), ``mileage_in_km``,
+        ``merge_categories``, ``fill_missing`` and ``as_of``.
         """
         pre = conf.get("preprocessing", conf)
         keywords = list(pre.get("equipment_types", [t.keyword for t in DEFAULT_TERMS]))
@@ -167,6 +171,8 @@ class PipelineConfig:
             sentinel=pre.get("sentinel", SENTINEL),
             missing_pattern=pre.get("missing_pattern"),
             mileage_in_km=bool(pre.get("mileage_in_km", False)),
+            merge_categories=bool(pre.get("merge_categories", False)),
+            fill_missing=bool(pre.get("fill_missing", False)),
             as_of=resolve_as_of(pre["as_of"]) if "as_of" in pre else None,
         )
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.config import RAW_COLUMNS
 from tabprep.operators import listing_state
+from tabprep.operators.cleaning import nullify_sentinel
 from tabprep.operators.components import connected_components
 from tabprep.operators.listing_history import listing_history as states_over_time
 from tabprep.operators.sequences import consecutive_pairs
+from tabprep.plans.sqlgen import clean
 from tabprep.session import Scratch, work_dir
 from tabprep.sources.outputs import append_rows, fold_files, replace_table
 from tabprep.tables import read_table
@@ -45,6 +47,29 @@ def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("id", "first_seen", "sold_at", days.alias("days"))
 
 
+def sale_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand and number of days after which some listing was sold, the share of listings still unsold.
+
+    Listings not sold yet count as long as they were watched: from their first
+    scrape to the last time in both tables.  Listings without a brand, or with
+    several, are left out.
+    """
+    brands = nullify_sentinel(_listings(spark, tables_dir).select("id", "scraped_at", "brand"))
+    seen = brands.groupBy("id").agg(F.min("brand").alias("brand"), F.max("brand").alias("other"), F.min("scraped_at").alias("first_seen"))
+    seen = seen.filter("brand = other").drop("other")
+    last = _listings(spark, tables_dir).select(F.col("scraped_at").alias("at")).unionByName(
+        _revisions(spark, tables_dir).select(F.col("revised_at").alias("at"))).agg(F.max(F.unix_micros("at"))).first()[0]
+    watched = F.floor((F.lit(last) - F.unix_micros("first_seen")) / F.lit(DAY_MICROS)).cast("bigint")
+    times = seen.join(days_on_market(spark, tables_dir).select("id", F.col("days").alias("sold_after")), "id", "left")
+    counts = times.groupBy("brand", F.coalesce("sold_after", watched).alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("sold_after").alias("n_sold"))
+    # The windows hold one row per brand and day.
+    at_least, up_to = Window.partitionBy("brand").orderBy(F.desc("days")), Window.partitionBy("brand").orderBy("days")
+    curve = counts.withColumn("n_at_risk", F.sum("n").over(at_least))
+    share = F.product(1 - F.col("n_sold") / F.col("n_at_risk")).over(up_to)
+    return curve.withColumn("share_unsold", share).filter("n_sold > 0").select("brand", "days", "n_at_risk", "n_sold", "share_unsold")
+
+
 def orphan_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revision ids never scraped, with their distinct revisions and time span."""
     ids = _listings(spark, tables_dir).select("id").distinct()
@@ -134,6 +159,15 @@ DAYS_ON_MARKET_SQL = (
     "car_listings GROUP BY id) f JOIN listing_revisions r ON r.id = f.id AND r.change = 'sold' AND "
     "r.revised_at >= f.first_seen GROUP BY f.id, f.first_seen")
 
+SALE_TIMES_SQL = (
+    f"WITH b AS (SELECT id, min(scraped_at) AS first_seen, min({clean('brand')}) AS brand FROM car_listings GROUP BY id HAVING "
+    f"count(DISTINCT {clean('brand')}) = 1), t AS (SELECT brand, coalesce(s.days, CAST(floor((epoch_us(greatest((SELECT max(scraped_at) "
+    "FROM car_listings), (SELECT max(revised_at) FROM listing_revisions))) - epoch_us(b.first_seen)) / 86400000000) AS BIGINT)) AS days, "
+    f"s.days IS NOT NULL AS sold FROM b LEFT JOIN ({DAYS_ON_MARKET_SQL}) s ON s.id = b.id), d AS (SELECT brand, days, count(*) FILTER "
+    "(WHERE sold) AS n_sold FROM t GROUP BY ALL HAVING n_sold > 0), r AS (SELECT *, (SELECT count(*) FROM t WHERE t.brand = d.brand AND "
+    "t.days >= d.days) AS n_at_risk FROM d) SELECT brand, days, n_at_risk, n_sold, product(1 - n_sold / n_at_risk) OVER (PARTITION BY "
+    "brand ORDER BY days) AS share_unsold FROM r")
+
 ORPHAN_REVISIONS_SQL = (
     "SELECT id, count(*) AS n_revisions, min(revised_at) AS first_at, max(revised_at) AS last_at FROM "
     "(SELECT DISTINCT * FROM listing_revisions WHERE id NOT IN (SELECT id FROM car_listings)) GROUP BY id")

@@ -24,6 +24,7 @@ from tabprep.operators.encoding import fit_vocabulary
 from tabprep.operators.profiling import missing_counts
 from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
+from tabprep.plans.repairs import repair_cells
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
 from tabprep.session import Scratch, file_stamp, list_names, make_folder, new_version, rename, work_dir
 from tabprep.sources.outputs import beside, read_table_at, replace_table, written_by
@@ -68,14 +69,21 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, pa
                  resume: bool = True) -> DataFrame:
     """Prepare, featurise, encode and write; returns the written final table.
 
+    On request of the configuration, spellings are merged and missing cells
+    filled before incomplete rows are dropped.
+
     With ``resume``, a finished featured snapshot of the same input and
     configuration is read instead of ``raw``.
     """
     run = run_key(raw, config)
-    features = stages.feature_stage(stages.prepare_stage(raw, config), config)
+    prepared = stages.prepare_stage(raw, config)
+    features = stages.feature_stage(prepared, config)
     if resume and written_by(spark, paths.featured, run):
         features = read_table_at(spark, paths.featured, features.schema, path_format(paths.featured))
     else:
+        if config.merge_categories or config.fill_missing:
+            repaired = repair_cells(prepared, config, Scratch(spark, "repairs"), merge=config.merge_categories, fill=config.fill_missing)
+            features = stages.feature_stage(repaired, config)
         features = replace_table(features, paths.featured, path_format(paths.featured), run=run)
     vocabulary = Scratch(spark, "vocabulary").keep(fit_vocabulary(features, config.categorical_columns))
     encoded = stages.encode_stage(features, config, vocabulary)

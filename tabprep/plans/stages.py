@@ -85,17 +85,19 @@ def encode_stage(
     config: PipelineConfig,
     vocabulary: DataFrame | None = None,
     carry: Iterable[str] = (),
+    on_missing: str = "error",
 ) -> DataFrame:
     """Flags to 0/1, numeric columns to double, categories to rank codes.
 
     Codes replace the categorical columns and move to the end in configured
     order.  A fitted ``vocabulary`` may be passed in; otherwise it is fitted on
-    ``df`` and checkpointed once.
+    ``df`` and checkpointed once.  ``on_missing`` says what becomes of NULL and
+    unseen categories (see ``label_encode``).
     """
     out = flags_to_int(df, config.boolean_columns)
     out = cast_to_double(out, config.numeric_columns)
     cats = names_in(out.columns, config.categorical_columns)
-    out = label_encode(out, cats, vocabulary)
+    out = label_encode(out, cats, vocabulary, on_missing=on_missing)
     carried = [c for c in carry if c in out.columns]
     if carried:
         out = out.select(*[qcol(c) for c in carried], *[qcol(c) for c in out.columns if c not in carried])
