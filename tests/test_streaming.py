@@ -170,3 +170,20 @@ def test_every_row_is_featured_or_quarantined(spark, small_tables, landing, tmp_
     assert featured.count() + quarantined.count() == listing_jobs.listings(spark, small_tables).count()
     expected = listing_jobs.featured(spark, small_tables, carry=["batch_id"])
     assert normalized_rows(featured.select(*expected.columns).collect()) == normalized_rows(expected.collect())
+
+
+def test_bargains_once_each_across_restarts(spark, tables, duck, tmp_path):
+    """Files arrive in two lots with a stop between them; the second lot repeats the first."""
+    source, root = str(tmp_path / "source"), str(tmp_path / "out")
+    land(tables, source, "car_listings", "id", 3, reverse=True)
+    first = SJ.stream_bargain_alerts(spark, tables, root, source, max_files=1)
+    seen = normalized_rows(first.collect())
+    assert seen == normalized_rows(duck.execute(SJ.BARGAINS_SQL).fetchall()) and seen
+    again = pq.read_table(os.path.join(tables, "car_listings.parquet"))
+    pq.write_table(again, os.path.join(source, "car_listings-again.parquet"))
+    assert normalized_rows(SJ.stream_bargain_alerts(spark, tables, root, source).collect()) == seen
+
+
+def test_bargains_of_odd_listings(spark, odd_tables, odd_duck):
+    got = SJ.stream_bargain_alerts(spark, odd_tables)
+    assert normalized_rows(got.collect()) == normalized_rows(odd_duck.execute(SJ.BARGAINS_SQL).fetchall())
