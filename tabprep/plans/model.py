@@ -8,6 +8,7 @@ jobs; the fitted model and the held-out predictions are written out.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +24,7 @@ from tabprep.plans import stages
 from tabprep.plans.exports import csv_scan, typed_rows
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.preprocess import ENCODED_TYPES
-from tabprep.session import materialize, new_version, work_dir
+from tabprep.session import Scratch, materialize, new_version, work_dir
 from tabprep.sources.outputs import beside, put_in_place, replace_table
 
 # Rows whose listing id is a multiple of this are held out for scoring.
@@ -44,9 +45,9 @@ def encoded_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.encode_stage(feat, cfg, vocab, carry=["id"])
 
 
-def fit_price_model(train: DataFrame, features: list[str], seed: int = 7) -> PipelineModel:
+def fit_price_model(train: DataFrame, features: list[str], seed: int = 7, trees: int = 60) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=6, stepSize=0.1,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=6, stepSize=0.1,
                        subsamplingRate=0.8, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
@@ -73,7 +74,7 @@ def train_price_model(spark: SparkSession, tables_dir: str, output_root: str | N
     return replace_table(scored, f"{root}/predictions")
 
 
-def save_price_estimator(featured_rows: DataFrame, config: PipelineConfig, path: str) -> None:
+def save_price_estimator(featured_rows: DataFrame, config: PipelineConfig, path: str, trees: int = 60) -> None:
     """Fit category codes and a price model on featured listings and save both in one folder.
 
     The folder gets its name when it is complete, so a reader never pairs a model
@@ -84,7 +85,7 @@ def save_price_estimator(featured_rows: DataFrame, config: PipelineConfig, path:
     vocabulary = replace_table(fit_vocabulary(featured_rows, config.categorical_columns), f"{written}/vocabulary")
     encoded = stages.encode_stage(featured_rows, config, vocabulary)
     features = [c for c in encoded.columns if c != "price"]
-    fit_price_model(materialize(model_rows(encoded, features)), features).write().save(f"{written}/model")
+    fit_price_model(materialize(model_rows(encoded, features)), features, trees=trees).write().save(f"{written}/model")
     put_in_place(spark, written, path)
 
 
@@ -93,8 +94,14 @@ def estimate_prices(raw: DataFrame, config: PipelineConfig, path: str, carry: It
 
     No row is dropped: missing cells and unseen categories have codes of their own.
     """
-    spark, carry = raw.sparkSession, list(carry)
+    carry = list(carry)
     rows = stages.feature_stage(stages.prepare_stage(raw, config, carry), config, carry, keep_incomplete=True)
+    return estimate_featured(rows, config, path, carry)
+
+
+def estimate_featured(rows: DataFrame, config: PipelineConfig, path: str, carry: list[str]) -> DataFrame:
+    """``estimate_prices`` for rows that have their features already."""
+    spark = rows.sparkSession
     rows = cast_to_double(flags_to_int(rows, config.boolean_columns), config.numeric_columns).drop("price")
     rows = label_encode(rows, config.categorical_columns, spark.read.parquet(f"{path}/vocabulary"), on_missing="reserve")
     model = PipelineModel.load(f"{path}/model")
@@ -112,6 +119,33 @@ def score_new_listings(spark: SparkSession, tables_dir: str, output_root: str |
     return replace_table(estimates.withColumnRenamed("asked", "price"), f"{root}/estimates")
 
 
+def price_model_backtest(spark: SparkSession, tables_dir: str, year: int = 2025, trees: int = 20) -> DataFrame:
+    """For each quarter of the year (UTC), how well a model trained on all earlier listings prices the new cars of the quarter.
+
+    Errors are medians of the absolute difference of log prices; the baseline
+    gives every car the median price of the training rows.  Category codes come
+    from the training rows too.
+    """
+    cfg, scratch, root = config_for(spark, tables_dir), Scratch(spark, "backtest_rows"), work_dir(spark, "price_model_backtest")
+    rows = scratch.keep(featured(spark, tables_dir, carry=["id", "scraped_at"]).filter("price > 0 and price < double('infinity')"))
+    results = []
+    for month in (1, 4, 7, 10):
+        start = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
+        end = dt.datetime(year + month // 10, (month + 3) % 12, 1, tzinfo=dt.timezone.utc)
+        past = rows.filter(F.col("scraped_at") < F.lit(start))
+        new = rows.filter((F.col("scraped_at") >= F.lit(start)) & (F.col("scraped_at") < F.lit(end))).join(
+            past.select("id").distinct(), "id", "left_anti")
+        usual = past.agg(F.count(F.lit(1)).alias("n"), F.median("price").alias("price")).first()
+        if not usual["n"] or new.isEmpty():
+            continue
+        save_price_estimator(past.drop("id", "scraped_at"), cfg, f"{root}/{start.date()}", trees)
+        priced = new.drop("id", "scraped_at").withColumn("asked", F.col("price"))
+        scored = estimate_featured(priced, cfg, f"{root}/{start.date()}", ["asked"])
+        errors = [F.median(F.abs(F.log(m) - F.log("asked"))) for m in (F.lit(usual["price"]), F.col("predicted_price"))]
+        results.append((start.date(), usual["n"], *scored.agg(F.count(F.lit(1)), *errors).first()))
+    return spark.createDataFrame(results, "quarter_start date, n_train long, n_scored long, baseline_error double, model_error double")
+
+
 def price_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every encoded feature with the price and its log.
 

@@ -12,7 +12,9 @@ from tabprep.config import default_config
 from tabprep.operators.filling import fit_spellings, merge_spellings
 from tabprep.plans import datasets as D
 from tabprep.plans import history as H
+from tabprep.plans.model import price_model_backtest
 from tabprep.plans.preprocess import OutputPaths, run_pipeline
+from tabprep.plans.sqlgen import featured_select
 from tabprep.tables import raw_listings
 from tests.compare import assert_same_rows, normalized_rows
 
@@ -89,3 +91,15 @@ def test_test_rows_teach_nothing(spark, small_tables, tmp_path):
     after = D.train_test_dataset(spark, str(tmp_path))
     train = [normalized_rows(d.filter("split = 'train'").collect()) for d in (before, after)]
     assert train[0] == train[1] and normalized_rows(before.collect()) != normalized_rows(after.collect())
+
+
+def test_backtest_beats_the_median_price(spark, tables, duck):
+    rows = price_model_backtest(spark, tables).collect()
+    known = f"SELECT * FROM ({featured_select(carry=('id', 'scraped_at'))}) WHERE price > 0 AND isfinite(price)"
+    for r in rows:
+        past, new = (f"scraped_at < TIMESTAMPTZ '{r.quarter_start} 00:00:00+00'", f"date_trunc('quarter', timezone('UTC', scraped_at)) = '{r.quarter_start}'")
+        want = duck.execute(
+            f"WITH k AS ({known}), p AS (SELECT * FROM k WHERE {past}), n AS (SELECT * FROM k WHERE {new} AND id NOT IN (SELECT id FROM p)) "
+            "SELECT (SELECT count(*) FROM p), count(*), median(abs(ln((SELECT median(price) FROM p)) - ln(price))) FROM n").fetchone()
+        assert (r.n_train, r.n_scored) == want[:2] and r.baseline_error == pytest.approx(want[2])
+    assert rows and sum(r.n_scored * r.model_error for r in rows) <= 0.75 * sum(r.n_scored * r.baseline_error for r in rows)
