@@ -4,43 +4,60 @@ A window ``partitionBy(key).orderBy(order)`` sorts every key in a single task,
 so one key holding a large share of the rows would overload it.  The rows are
 range-partitioned and sorted by (key, order) instead: the range partitioner
 samples the data and splits even a single key across partitions by its order
-column.  Each row then gets ``monotonically_increasing_id`` (partition index in
-the high bits, position in the low bits), the numbered rows are checkpointed,
-and a row's predecessor is found by joining on that unique number.  The first
-row of a partition looks back to the last row of the previous non-empty
-partition through a table with one row per partition.
+column.  Each task then pairs neighbours as they pass by, so the rows are
+shuffled once and only pairs are written.  The first row of a partition meets the
+last row of the previous non-empty partition through a table with one row per
+partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabprep.functions.columns import qcol
-from tabprep.session import materialize
-
-_LOW_BITS = 33
-_LOW_MASK = (1 << _LOW_BITS) - 1
+from tabprep.session import Scratch
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: str, partitions: int | None = None) -> DataFrame:
     """Pairs of consecutive rows of the same key, in ``order``.
 
     Output columns: ``prev`` and ``cur``, structs holding all input columns.
-    Rows of one key must have distinct ``order`` values.
+    Rows of one key with equal ``order`` values are neighbours in any order.
     """
-    cols = [qcol(c) for c in df.columns]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("prev", row), T.StructField("cur", row)])
+    at = df.columns.index(key)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs without a part number, then one row with the partition's number, its last and its first row."""
+        def paired(part: int | None, prev: pa.RecordBatch, cur: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([part] * len(cur), pa.int32()), prev.to_struct_array(), cur.to_struct_array()],
+                                              names=schema.fieldNames())
+
+        first = last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            first = batch.slice(0, 1) if first is None else first
+            rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            prev, cur = rows.slice(0, len(rows) - 1), rows.slice(1)
+            same = pc.equal(prev.column(at), cur.column(at))
+            yield paired(None, prev.filter(same), cur.filter(same))
+            last = batch.slice(len(batch) - 1)
+        if first is not None:
+            yield paired(TaskContext.get().partitionId(), last, first)
+
     ranged = df.repartitionByRange(n, qcol(key), qcol(order)).sortWithinPartitions(qcol(key), qcol(order))
-    numbered = materialize(ranged.select(F.monotonically_increasing_id().alias("__k"), F.struct(*cols).alias("row")))
-    pid = F.shiftright("__k", _LOW_BITS)
-    ends = numbered.groupBy(pid.alias("__pid")).agg(F.max("__k").alias("__last"))
-    ends = ends.select("__pid", F.lag("__last").over(Window.orderBy("__pid")).alias("__before"))
+    found = Scratch(spark, "consecutive_pairs").keep(ranged.mapInArrow(pair_up, schema))
     # One row per partition: a bounded table.
-    heads = numbered.join(F.broadcast(ends), pid == F.col("__pid")).select(
-        "__k", "row",
-        F.when((F.col("__k").bitwiseAND(F.lit(_LOW_MASK))) > 0, F.col("__k") - 1).otherwise(F.col("__before"))
-        .alias("__prev_k"))
-    prev = numbered.select(F.col("__k").alias("__pk"), F.col("row").alias("prev"))
-    pairs = heads.join(prev, F.col("__prev_k") == F.col("__pk"))
-    return pairs.filter(F.col("prev")[key] == F.col("row")[key]).select("prev", F.col("row").alias("cur"))
+    ends = found.filter("part is not null").select(F.lag("prev").over(Window.orderBy("part")).alias("prev"), "cur")
+    return found.filter("part is null").select("prev", "cur").unionByName(ends.filter(F.col("prev")[key] == F.col("cur")[key]))

@@ -10,6 +10,7 @@ from tabprep.operators import listing_state
 from tabprep.operators.cleaning import nullify_sentinel
 from tabprep.operators.components import connected_components
 from tabprep.operators.listing_history import listing_history as states_over_time
+from tabprep.operators.listing_history import tied_rows
 from tabprep.operators.sequences import consecutive_pairs
 from tabprep.plans.sqlgen import clean
 from tabprep.session import Scratch, work_dir
@@ -85,13 +86,15 @@ def rescrape_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     left out.  NULL equals NULL and NaN equals NaN.  Consecutive pairs come
     from ``consecutive_pairs``, which never gathers one listing in one task.
     """
-    rows = _listings(spark, tables_dir).distinct()
-    ambiguous = rows.groupBy("id", "scraped_at").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("id")
-    rows = rows.join(ambiguous.distinct(), "id", "left_anti")
+    rows = _listings(spark, tables_dir)
     compared = [c for c in rows.columns if c not in ("id", "batch_id", "scraped_at")]
     pairs = consecutive_pairs(rows, "id", "scraped_at")
-    one = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), *[
-        F.count_if(~F.col("prev")[c].eqNullSafe(F.col("cur")[c])).alias(f"n__{i}") for i, c in enumerate(compared)])
+    # Of the ids that stay, rows of one scrape time are copies, and only the step to another time is a pair.
+    changes = pairs.filter(~F.col("prev.scraped_at").eqNullSafe(F.col("cur.scraped_at"))).select(
+        "cur.id", *[(~F.col("prev")[c].eqNullSafe(F.col("cur")[c])).alias(f"changed_{i}") for i, c in enumerate(compared)])
+    ambiguous = tied_rows(rows, "id", "scraped_at").select("id").distinct()
+    one = changes.join(ambiguous, "id", "left_anti").agg(
+        F.count(F.lit(1)).alias("n_pairs"), *[F.count_if(f"changed_{i}").alias(f"n__{i}") for i in range(len(compared))])
     structs = [F.struct(F.lit(c).alias("column_name"), F.col("n_pairs"), F.col(f"n__{i}").alias("n_changed"))
                for i, c in enumerate(compared)]
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")

@@ -155,6 +155,33 @@ def test_consecutive_pairs_split_a_hot_key(spark):
     assert got == sorted(expected)
 
 
+def test_consecutive_pairs_are_found_without_a_join(spark):
+    from tabprep.operators.sequences import consecutive_pairs
+
+    df = spark.createDataFrame([(k, t, "text") for k in range(20) for t in range(3)], "id int, at int, v string")
+    pairs = consecutive_pairs(df, "id", "at", partitions=5)
+    assert pairs.count() == 40
+    # Whole rows are written as pairs; a join would shuffle them again.
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rescrape_changes_skip_copies_and_tied_scrapes(spark, tmp_path):
+    import datetime as dt
+
+    from tabprep.tables import LISTINGS_SCHEMA
+
+    def row(id, day, **cells):
+        values = {"id": id, "scraped_at": dt.datetime(2025, 1, day), "batch_id": 1, **cells}
+        return tuple(values.get(c) for c in LISTINGS_SCHEMA.fieldNames())
+
+    nan = float("nan")
+    rows = [row(1, 1, brand="A", price=nan), row(1, 1, brand="A", price=nan), row(1, 2, price=nan), row(1, 3, brand="B", price=1.0),
+            row(2, 1, brand="A"), row(2, 2, brand="A"), row(2, 2, brand="B"), row(3, 1, brand="A"), row(None, 1), row(None, 2)]
+    spark.createDataFrame(rows, LISTINGS_SCHEMA).write.parquet(str(tmp_path / "car_listings.parquet"))
+    got = {r.column_name: (r.n_pairs, r.n_changed) for r in H.rescrape_change_counts(spark, str(tmp_path)).collect()}
+    assert (got["brand"], got["price"], got["model"]) == ((2, 2), (2, 1), (2, 0))
+
+
 def test_current_state_is_folded_now_and_then(spark, small_tables, tmp_path, monkeypatch):
     root = str(tmp_path / "state")
     first = normalized_rows(H.upsert_current_listings(spark, small_tables, root).collect())
