@@ -46,11 +46,23 @@ def fill_missing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_cells(rows, cfg, Scratch(spark, "fill_missing_cells"), count="n_filled").withColumnRenamed("mileage", "km")
 
 
-def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest scrape of each listing; listings whose latest scrape has differing rows are left out."""
-    scraped = listings(spark, tables_dir)
-    latest = latest_per_key(scraped.select(*RAW_COLUMNS, "scraped_at"), "id", "scraped_at")
-    return latest.join(tied_rows(scraped, "id", "scraped_at"), ["id", "scraped_at"], "left_anti").select(*RAW_COLUMNS)
+# What tells the scrapes of all listings apart.
+SCRAPE = ("id", "scraped_at")
+
+
+def _prepared_scrapes(scraped: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    return stages.prepare_stage(scraped.select("scraped_at", *RAW_COLUMNS), cfg, SCRAPE)
+
+
+def latest_scrapes(rows: DataFrame, scraped: DataFrame) -> DataFrame:
+    """Of rows made from scrapes, those of each listing's latest one; listings whose latest scrape has differing rows are left out.
+
+    All joins are by the id alone, by which the latest rows are spread already,
+    so whole rows are shuffled once.
+    """
+    tied = tied_rows(scraped, "id", "scraped_at").groupBy("id").agg(F.max("scraped_at").alias("__tied_at"))
+    latest = latest_per_key(rows, "id", "scraped_at").join(tied, "id", "left")
+    return latest.filter("__tied_at is null or __tied_at < scraped_at").drop("__tied_at", "scraped_at")
 
 
 def train_test_dataset(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -60,12 +72,13 @@ def train_test_dataset(spark: SparkSession, tables_dir: str, output_path: str |
     learned from the training rows alone, so nothing in a test row changes them.
     """
     cfg, scratch, carry = _with_km(spark, tables_dir), Scratch(spark, "train_test_dataset"), ["id", "split"]
-    rows = stages.prepare_stage(latest_listings(spark, tables_dir), cfg, carry=["id"])
+    scraped = listings(spark, tables_dir)
+    # Flags and dates are derived before anything is shuffled, as the texts are much longer.
+    rows = latest_scrapes(stages.feature_stage(_prepared_scrapes(scraped, cfg), cfg, SCRAPE, keep_incomplete=True), scraped)
     rows = rows.filter("brand is not null and model is not null and price > 0 and price < double('infinity')")
     split = F.when(F.col("cluster_id") % 5 == 0, "test").otherwise("train").alias("split")
     rows = rows.join(repost_clusters(spark, tables_dir).select("id", split), "id")
-    features = stages.feature_stage(repair_cells(rows, cfg, scratch, F.col("split") == "train"), cfg, carry, keep_incomplete=True)
-    features = scratch.keep(features)
+    features = scratch.keep(repair_cells(rows, cfg, scratch, F.col("split") == "train"))
     counts = category_counts(features.filter("split = 'train'"), cfg.categorical_columns).filter("value is not null")
     encoded = stages.encode_stage(features, cfg, scratch.keep(rank_codes(counts)), carry, on_missing="reserve")
     written = replace_table(encoded, output_path or work_dir(spark, "train_test_table"), partition_by=["split"])
@@ -116,7 +129,8 @@ def equipment_price_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete listings with a price.
     """
     cfg = _with_km(spark, tables_dir)
-    rows = stages.feature_stage(stages.prepare_stage(latest_listings(spark, tables_dir), cfg), cfg)
+    scraped = listings(spark, tables_dir)
+    rows = stages.feature_stage(latest_scrapes(_prepared_scrapes(scraped, cfg), scraped).drop("id"), cfg)
     finite = "price > 0 and price < double('infinity') and abs(mileage) < double('infinity')"
     flags = [t.flag for t in cfg.terms]
     rows = Scratch(spark, "equipment_price_effects").keep(rows.filter(finite).select(

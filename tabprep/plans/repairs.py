@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 
 from tabprep.config import PipelineConfig
@@ -29,5 +31,8 @@ def repair_cells(rows: DataFrame, cfg: PipelineConfig, scratch: Scratch, learn_f
         rows = scratch.keep(merge_spellings(rows, cfg.categorical_columns, spellings))
     if fill:
         numbers = [c for c in FILLED_NUMBERS if c not in string_columns(rows)]
-        rows = fill_missing(rows, fit_fills(teachers(rows), cfg.categorical_columns, numbers), count)
+        fills = fit_fills(teachers(rows), cfg.categorical_columns, numbers)
+        # Written, these small tables have a known size, and joining them needs no shuffle of the rows.
+        fills = replace(fills, by_both=scratch.keep(fills.by_both), by_first=scratch.keep(fills.by_first))
+        rows = fill_missing(rows, fills, count)
     return rows

@@ -45,6 +45,26 @@ def test_whole_job_repairs_on_request(spark, small_tables, tmp_path):
     assert again.exceptAll(features["repaired"]).count() == 0
 
 
+def test_latest_scrapes_shuffle_whole_rows_once(spark):
+    rows = [(1, 1, "old"), (1, 2, "new"), (1, 2, "new"), (2, 1, "a"), (2, 2, "b"), (2, 2, "c"), (3, 1, "d"), (3, 1, "e"), (3, 2, "f")]
+    scraped = spark.createDataFrame(rows, "id long, scraped_at int, v string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        latest = D.latest_scrapes(scraped, scraped)
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, latest.collect())) == [(1, "new"), (3, "f")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows; two for the tied scrapes, which are ids and times alone.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_filling_cells_does_not_shuffle_the_rows(spark, small_tables):
+    plan = D.fill_missing_cells(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan, plan
+
+
 def test_blanks_and_ties_of_spellings(spark):
     values = ["\u00a0Bon", "bon ", "\u202fBON\u00a0", "", " ", None, "b on"]
     df = spark.createDataFrame([(v,) for v in values], "c string")
