@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -26,11 +28,15 @@ from tabprep.plans import stages
 from tabprep.plans.listing_jobs import ENCODED_LISTINGS_SQL, config_for, featured
 from tabprep.plans.repairs import repair_cells
 from tabprep.plans.sqlgen import featured_select, prepared_select, q
-from tabprep.session import Scratch, file_stamp, list_names, make_folder, new_version, rename, work_dir
+from tabprep.session import Scratch, file_stamp, list_names, make_folder, new_version, renamer, work_dir
 from tabprep.sources.outputs import beside, read_table_at, replace_table, written_by
 from tabprep.tables import read_table
 
 
+# Folders of batches that move into their table at the same time, as each waits for the file system.
+MOVES_AT_ONCE = 16
+
+
 @dataclass(frozen=True)
 class OutputPaths:
     """Where a run writes its two snapshots and its result.
@@ -65,7 +71,7 @@ def run_key(raw: DataFrame, config: PipelineConfig) -> dict:
     return {"key": digest, "as_of": str(config.as_of)}
 
 
-def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, paths: OutputPaths,
+def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, paths: OutputPaths | str,
                  resume: bool = True) -> DataFrame:
     """Prepare, featurise, encode and write; returns the written final table.
 
@@ -73,8 +79,9 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, pa
     filled before incomplete rows are dropped.
 
     With ``resume``, a finished featured snapshot of the same input and
-    configuration is read instead of ``raw``.
+    configuration is read instead of ``raw``.  One folder as ``paths`` holds all outputs.
     """
+    paths = OutputPaths.below(paths) if isinstance(paths, str) else paths
     run = run_key(raw, config)
     prepared = stages.prepare_stage(raw, config)
     features = stages.feature_stage(prepared, config)
@@ -146,14 +153,16 @@ def load_new_batches(spark: SparkSession, tables_dir: str, path: str) -> list[st
     rows = featured(spark, tables_dir, carry=["batch_id"]).join(new, "batch_id", "left_semi")
     written = beside(path, "loading")
     rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(written)
-    return [name for name in list_names(spark, written)
-            if name.startswith("batch_id=") and _move_new(spark, f"{written}/{name}", f"{path}/{name}")]
+    names, move = [name for name in list_names(spark, written) if name.startswith("batch_id=")], renamer(spark, path)
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        moved = list(pool.map(lambda name: _move_new(move, f"{written}/{name}", f"{path}/{name}"), names))
+    return [name for name, done in zip(names, moved) if done]
 
 
-def _move_new(spark: SparkSession, folder: str, target: str) -> bool:
+def _move_new(move: Callable[[str, str], None], folder: str, target: str) -> bool:
     """Move a folder to a name unless that is taken; says whether it was moved."""
     try:
-        rename(spark, folder, target)
+        move(folder, target)
     except Py4JJavaError as error:
         if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
             raise

@@ -170,6 +170,24 @@ def test_incremental_load_survives_a_stopped_load(spark, small_tables, tmp_path)
     assert normalized_rows(P.read_featured_batches(spark, small_tables, path).collect()) == eligible_rows(spark, small_tables)
 
 
+def test_incremental_load_looks_up_the_file_system_once(spark, small_tables, tmp_path, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(P, "renamer", lambda *args, found=P.renamer: lookups.append(args) or found(*args))
+    assert len(P.load_new_batches(spark, small_tables, str(tmp_path / "inc"))) > 1
+    assert len(lookups) == 1
+
+
+def test_dates_are_parsed_once(spark):
+    from tabprep.functions.dates import parse_date_text
+
+    rows = spark.createDataFrame([("05/03/2024 10:30",), ("5/3/2024 10:30",), (None,)], "t string").repartition(1)
+    ts = parse_date_text(F.col("t"), "dd/MM/yyyy HH:mm")
+    years = rows.select(F.year(ts).alias("y"), F.month(ts).alias("m"))
+    assert sorted(map(str, (r.y for r in years.collect()))) == ["2024", "None", "None"]
+    # A condition around the parser would keep Spark from sharing its result.
+    assert "THEN year(" not in years._jdf.queryExecution().executedPlan().toString()
+
+
 def test_encoded_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck):
     assert_same_rows(J.encode_stage(spark, odd_tables), odd_duck, J.ENCODED_LISTINGS_SQL)
 
