@@ -83,12 +83,12 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, config: PipelineConfig, pa
     """
     paths = OutputPaths.below(paths) if isinstance(paths, str) else paths
     run = run_key(raw, config)
-    prepared = stages.prepare_stage(raw, config)
-    features = stages.feature_stage(prepared, config)
+    features = stages.feature_stage(stages.prepare_stage(raw, config, complete_only=True), config)
     if resume and written_by(spark, paths.featured, run):
         features = read_table_at(spark, paths.featured, features.schema, path_format(paths.featured))
     else:
         if config.merge_categories or config.fill_missing:
+            prepared = stages.prepare_stage(raw, config)
             repaired = repair_cells(prepared, config, Scratch(spark, "repairs"), merge=config.merge_categories, fill=config.fill_missing)
             features = stages.feature_stage(repaired, config)
         features = replace_table(features, paths.featured, path_format(paths.featured), run=run)

@@ -188,6 +188,24 @@ def test_dates_are_parsed_once(spark):
     assert "THEN year(" not in years._jdf.queryExecution().executedPlan().toString()
 
 
+def test_run_tests_each_text_for_missing_values_once(spark, tmp_path, monkeypatch):
+    from tabprep.config import PipelineConfig
+    from tabprep.plans import stages
+
+    # Made up for the test: markers of missing values, NULLs, empty texts, NaN and a row that comes twice.
+    raw = spark.createDataFrame([
+        (1, "Dacia", "12 000", 9.0), (2, "Dacia", "12 000", 9.0), (3, '\\"NaN\\"', "5", 1.0), (4, "NaN", "5", 1.0), (5, "", "", 0.0),
+        (6, None, "5", 1.0), (7, "Seat", 'x \\"nan\\"', 1.0), (8, "Seat", "NaN km", math.nan), (9, "Seat", "NaN km", None),
+        (10, "Seat", "NaN km", -1.0)], "id int, brand string, mileage string, price double")
+    cfg = PipelineConfig(categorical_columns=("brand",), missing_pattern=r'(?i:\\"nan\\")|\ANaN\z').with_as_of("2026-01-01")
+    written, write = [], P.replace_table
+    monkeypatch.setattr(P, "replace_table", lambda df, *args, **options: written.append(df) or write(df, *args, **options))
+    assert P.run_pipeline(spark, raw, cfg, str(tmp_path / "out")).count() == 4
+    features = stages.feature_stage(stages.prepare_stage(raw, cfg), cfg)
+    assert normalized_rows(written[0].collect()) == normalized_rows(features.collect())
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(brand") == 1
+
+
 def test_encoded_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck):
     assert_same_rows(J.encode_stage(spark, odd_tables), odd_duck, J.ENCODED_LISTINGS_SQL)
 
