listing_profile: count each value once for both stages

Symptom: The profile shuffles twice what it reads and writes all distinct texts to disk.
Evidence: Each cell of a kept listing was counted under both stages, so long texts were shuffled twice. All distinct values were then checkpointed and dealt by stage and column, so that a column's values met in one task.
Fix: Cells are grouped once by column and value, with a count per stage. After that only the values of numeric columns stay apart, and the means they are compared with, one row per stage and column, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 417 s, shuffle 1.12 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 3173 -> 1184 s, shuffle 5.03 -> 3.30 GB, spill 2.06 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 80 -> 29 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 687 -> 408 s, shuffle 1.12 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -7,7 +7,7 @@ scan with map-side partial aggregation.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,51 +101,58 @@ def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] = ()) -> DataFra
     return (df.orderBy(*[qcol(c) for c in order]) if order else df).limit(n)
 
 
-def profile(df: DataFrame, stage: Column, numeric: Iterable[str]) -> DataFrame:
+def profile(df: DataFrame, stages: Mapping[str, Column], numeric: Iterable[str]) -> DataFrame:
     """Per (stage, column): rows, NULLs, distinct values and numeric statistics.
 
-    ``stage`` is an array<string> expression naming the stages a row belongs
-    to (a row can count in several).  The data is scanned once: cells are
-    counted per (stage, column, value) with map-side partial aggregation, and
-    every figure comes from that table of distinct values.  Numeric columns
-    are converted with the strict double rule; the mean is a count-weighted
-    sum and the sample deviation a second, exact pass over the distinct
-    values, so no statistic needs the raw rows again.
+    ``stages`` gives, by name, the condition for a row to belong to a stage (a
+    row can count in several).  The data is scanned once: cells are counted per
+    (column, value), for all stages together, with map-side partial
+    aggregation, and every figure comes from these counts.  Numeric columns are
+    converted with the strict double rule; the mean is a count-weighted sum and
+    the sample deviation a second, exact pass over the distinct numbers, so no
+    statistic needs the raw rows again.
     """
-    names = list(df.columns)
-    numeric = set(names_in(names, numeric))
-    staged = df.select(F.explode(stage).alias("stage"), F.explode(unpivot_pairs(df, names, lambda n: as_text(df, n))).alias("p"))
-    per_value = staged.groupBy("stage", F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"))
     from tabprep.session import materialize
 
-    per_value = materialize(per_value)
-    is_num = F.col("column_name").isin(sorted(numeric)) if numeric else F.lit(False)
-    v = F.when(is_num, to_double(F.col("value")))
-    valued = per_value.withColumn("v", v)
-    first = valued.groupBy("stage", "column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
-        F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("num_n"),
-        F.sum(F.col("v") * F.col("n")).alias("num_sum"),
+    names = list(df.columns)
+    is_num = F.col("column_name").isin(names_in(names, numeric))
+    cells = df.select(F.explode(unpivot_pairs(df, names, lambda n: as_text(df, n))).alias("p"),
+                      *[member.alias(f"in__{i}") for i, member in enumerate(stages.values())])
+    per_value = cells.groupBy(F.col("p.column_name").alias("column_name"), F.col("p.value").alias("value")).agg(
+        *[F.count_if(f"in__{i}").alias(f"n__{i}") for i in range(len(stages))])
+    # Only numbers are needed one by one from here on; other values are added up.
+    counts = []
+    for i in range(len(stages)):
+        n = F.col(f"n__{i}")
+        counts += [F.sum(n).alias(f"rows__{i}"), F.count_if(n > 0).alias(f"distinct__{i}"),
+                   F.sum(F.when(F.col("value").isNull(), n).otherwise(0)).alias(f"nulls__{i}")]
+    per_number = per_value.groupBy("column_name", F.when(is_num, F.col("value")).alias("number")).agg(*counts)
+    by_stage = F.array(*[F.struct(F.lit(stage).alias("stage"), *[F.col(f"{c}__{i}").alias(c) for c in ("rows", "distinct", "nulls")])
+                         for i, stage in enumerate(stages)])
+    valued = materialize(per_number.select("column_name", to_double(F.col("number")).alias("v"), F.inline(by_stage)).filter("rows > 0"))
+
+    keys = ["stage", "column_name"]
+    first = valued.groupBy(*keys).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("nulls").alias("null_count"),
+        F.sum("distinct").alias("distinct_count"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("rows"))).alias("n"),
+        F.sum(F.col("v") * F.col("rows")).alias("total"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-    ).withColumn("mean", F.col("num_sum") / F.col("num_n"))
-    spread = valued.join(first.select("stage", "column_name", "mean"), ["stage", "column_name"]).groupBy(
-        "stage", "column_name").agg(F.sum(F.col("n") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean")))
-                                    .alias("m2"))
-    out = first.join(spread, ["stage", "column_name"])
-    numeric_col = F.col("column_name").isin(sorted(numeric)) if numeric else F.lit(False)
-    n = F.coalesce(F.col("num_n"), F.lit(0))
-    return out.select(
-        "stage", "column_name", F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-        F.when(numeric_col, n).cast("bigint").alias("n"),
-        F.when(numeric_col & (n > 0), F.col("mean")).cast("double").alias("mean"),
-        F.when(numeric_col & (n > 1), F.sqrt(F.col("m2") / (n - 1))).cast("double").alias("stddev"),
-        F.when(numeric_col, F.col("min")).cast("double").alias("min"),
-        F.when(numeric_col, F.col("max")).cast("double").alias("max"),
+    ).withColumn("mean", F.col("total") / F.col("n"))
+    # One row per stage and column.
+    means = F.broadcast(first.select(*keys, "mean"))
+    away = F.col("v") - F.col("mean")
+    spread = valued.join(means, keys).groupBy(*keys).agg(F.sum(F.col("rows") * away * away).alias("m2"))
+    n = F.coalesce("n", F.lit(0))
+    return first.join(spread, keys).select(
+        *keys, "row_count", "null_count", "distinct_count",
+        F.when(is_num, n).alias("n"),
+        F.when(is_num & (n > 0), F.col("mean")).alias("mean"),
+        F.when(is_num & (n > 1), F.sqrt(F.col("m2") / (n - 1))).alias("stddev"),
+        F.when(is_num, F.col("min")).alias("min"),
+        F.when(is_num, F.col("max")).alias("max"),
     )
 
 

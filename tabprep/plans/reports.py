@@ -63,8 +63,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 def listing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the prepared listings and of the kept ones, in one job."""
     p = prepared(spark, tables_dir)
-    stage = F.array_compact(F.array(F.lit("prepared"), F.when(cleaning.complete_row(p), F.lit("kept"))))
-    return profiling.profile(p, stage, NUMERIC_RAW)
+    return profiling.profile(p, {"prepared": F.lit(True), "kept": cleaning.complete_row(p)}, NUMERIC_RAW)
 
 
 def missing_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

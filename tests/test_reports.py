@@ -45,6 +45,28 @@ def test_listing_profile_on_odd_rows(spark, odd_tables, odd_duck):
     assert_same_rows(R.listing_profile(spark, odd_tables), odd_duck, R.LISTING_PROFILE_SQL)
 
 
+def test_profile_keeps_only_numbers_one_by_one(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tabprep import session
+    from tabprep.operators.profiling import profile
+
+    # Made up for the test: NULLs, an empty text, texts that are no numbers, and a row that comes twice.
+    rows = spark.createDataFrame([("a", "1"), ("a", "1"), ("", "1.0"), (None, "4"), ("b", None), ("c", "much"), ("d", "NaN")],
+                                 "name string, size string")
+    kept, materialize = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    stages = {"all": F.lit(True), "few": F.col("name").isin("a", "b"), "none": F.lit(False)}
+    got = {(r.stage, r.column_name): tuple(map(str, r[2:])) for r in profile(rows, stages, ["size"]).collect()}
+    assert got == {
+        ("all", "name"): ("7", "1", "6", "None", "None", "None", "None", "None"),
+        ("all", "size"): ("7", "1", "6", "5", "nan", "nan", "1.0", "nan"),
+        ("few", "name"): ("3", "0", "2", "None", "None", "None", "None", "None"),
+        ("few", "size"): ("3", "1", "2", "2", "1.0", "0.0", "1.0", "1.0")}
+    assert kept[0].filter("column_name = 'name'").count() == 2
+    assert profile(rows.limit(0), stages, ["size"]).count() == 0
+
+
 def _price_as_number(rows):
     out = []
     for column_name, value, n in rows:
