@@ -87,7 +87,7 @@ def label_encode(
         from tabprep.session import materialize
 
         vocabulary = materialize(fit_vocabulary(df, cols))
-    sizes = _vocab_sizes(vocabulary)
+    sizes = _vocab_sizes(vocabulary) if on_missing == "reserve" else {}
 
     out = df
     code_exprs: dict[str, Column] = {}

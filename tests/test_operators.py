@@ -168,6 +168,16 @@ def test_saved_vocabulary_reserves_a_code(spark):
     assert [r.v_code for r in encoding.apply_vocabulary(df, ["v"], vocab).collect()] == [1.0, 2.0, 2.0]
 
 
+def test_vocabulary_is_counted_only_for_reserved_codes(spark, monkeypatch):
+    df = spark.createDataFrame([("a",), ("b",), ("b",)], "v string")
+    counted, count = [], encoding._vocab_sizes
+    monkeypatch.setattr(encoding, "_vocab_sizes", lambda vocabulary: counted.append(1) or count(vocabulary))
+    assert sorted(r.v for r in encoding.label_encode(df, ["v"]).collect()) == [0.0, 0.0, 1.0]
+    assert not counted
+    assert sorted(r.v for r in encoding.label_encode(df, ["v"], on_missing="reserve").collect()) == [0.0, 0.0, 1.0]
+    assert counted
+
+
 def test_rename_exact_in_order(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert naming.rename_exact(df, [("a", "b"), ("b", "c"), ("zz", "q")]).columns == ["c", "c"]
